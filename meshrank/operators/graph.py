@@ -154,23 +154,25 @@ def end_counts(tables: NetworkTables, relations=RELATIONS, checked: bool = True)
     return _union(parts)
 
 
-def listed_counts(tables: NetworkTables) -> DataFrame:
+def listed_counts(tables: NetworkTables, vertex_types=None) -> DataFrame:
     """One row per vertex table row: ``vt, local_id, rows = 1``."""
     return _union([
         tables.table(v.table).select(F.lit(TYPE_CODE[v.vtype]).alias("vt"), "local_id", F.lit(1).alias("rows"))
-        for v in VERTEX_TABLES
+        for v in VERTEX_TABLES if vertex_types is None or v.vtype in vertex_types
     ])
 
 
-def vertex_stats(tables: NetworkTables, relations=RELATIONS, checked: bool = True) -> DataFrame:
+def vertex_stats(tables: NetworkTables, relations=RELATIONS, checked: bool = True,
+                 vertex_types=None) -> DataFrame:
     """The complete vertex set with its counts, in one aggregation.
 
     One row per distinct ``(vt, local_id)`` among the vertex tables and the relation
     ends: ``rows`` (rows in its vertex table, 0 if it is known only from relations),
     ``in_edges`` and ``out_edges`` (directed edges, repeats and self-loops counted).
+    ``vertex_types`` limits the vertex tables read (default: all four).
     The aggregation is partial before the shuffle, so a hot id costs one row per task.
     """
-    listed = listed_counts(tables).select("vt", "local_id", "rows", F.lit(0).alias("in_edges"),
+    listed = listed_counts(tables, vertex_types).select("vt", "local_id", "rows", F.lit(0).alias("in_edges"),
                                           F.lit(0).alias("out_edges"))
     ends = end_counts(tables, relations, checked).select("vt", "local_id", F.lit(0).alias("rows"),
                                                          "in_edges", "out_edges")

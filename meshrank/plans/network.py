@@ -58,7 +58,7 @@ def default_buckets(spark: SparkSession) -> int:
 
 def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None = None,
                  buckets: int | None = None, relations=RELATIONS,
-                 min_hot_edges: int = MIN_HOT_EDGES) -> Network:
+                 min_hot_edges: int = MIN_HOT_EDGES, vertex_types=None) -> Network:
     """Validate the tables and store the vertex and edge tables of the network.
 
     ``folder`` must not exist yet; by default a new folder under the shared
@@ -72,7 +72,7 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
     buckets = buckets or default_buckets(spark)
 
     # Vertex set and degrees; relation rows are validated in this first pass.
-    vertex_stats(tables, relations).write.mode("errorifexists").parquet(f"{folder}/vertices")
+    vertex_stats(tables, relations, vertex_types=vertex_types).write.mode("errorifexists").parquet(f"{folder}/vertices")
     vertices = spark.read.parquet(f"{folder}/vertices")
 
     stats = vertices.agg(F.sum("out_edges").alias("edges"), F.max("out_edges").alias("max_out")).first()

@@ -12,6 +12,7 @@ Run folders hold one snapshot per round, ``<run>/round=<r>``.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,18 @@ def attach_scores(net: Network, snapshot: DataFrame) -> DataFrame:
     return joined.select("vt", "local_id", score.alias("score"))
 
 
+def _set_aside_incomplete(spark: SparkSession, run_dir: str, path: str) -> None:
+    """Move an uncommitted folder at a round's place out of the way, keeping it.
+
+    A writer that stopped part way may leave a round folder without its commit
+    marker. It is never read; it is kept under ``_incomplete`` for inspection,
+    and the round is written anew.
+    """
+    if fs.exists(spark, path) and not fs.is_complete(spark, path):
+        name = path.rstrip("/").rsplit("/", 1)[1]
+        fs.rename(spark, path, f"{run_dir.rstrip('/')}/_incomplete/{name}-{uuid.uuid4().hex[:12]}")
+
+
 @dataclass(frozen=True)
 class RunResult:
     run_dir: str
@@ -135,6 +148,7 @@ def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None
     last = first_round - 1
     for r in range(first_round, first_round + rounds):
         path = round_path(run_dir, r)
+        _set_aside_incomplete(spark, run_dir, path)
         publish_scores(spark, with_type_name(round_scores(net, scores, reference_bounds)), path, layout)
         scores = read_snapshot(spark, path)
         last = r
