@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshrank.functions.ties import descending, tie_magnitude, tie_sign
 from meshrank.functions.topk import top_k
 from meshrank.operators.graph import with_type_name
 from meshrank.operators.places import with_places
@@ -41,7 +42,7 @@ def top_vertices_per_type(spark: SparkSession, folder: str, k: int = 10) -> Data
     """The ``k`` highest-scored vertices of each type after the flagship run, named."""
     tables = load_tables(spark, folder)
     scores = _final_scores(spark, tables)
-    top = top_k(scores, ["vtype"], [F.col("score").desc(), F.col("local_id").asc()], k, "rank")
+    top = top_k(scores, ["vtype"], [*descending(F.col("score")), F.col("local_id").asc()], k, "rank")
     labels = build_graph_of(tables).select("vtype", "local_id", "label")
     # At most k rows per type: broadcast them to the labels instead of shuffling labels.
     return (labels.join(F.broadcast(top), ["vtype", "local_id"], "right")
@@ -79,7 +80,8 @@ def org_author_influence(spark: SparkSession, folder: str) -> DataFrame:
     orgs = scores.where(F.col("vtype") == "org").select(F.col("local_id").alias("org"),
                                                         F.col("score").alias("org_score"))
     links = tables.affiliations.select("org", "author").distinct().join(authors, "author", "left")
-    best = F.min(F.struct((-F.col("a_score")).alias("neg"), F.col("author").alias("author")))
+    best = F.min(F.struct((-tie_sign(F.col("a_score"))).alias("s"), (-tie_magnitude(F.col("a_score"))).alias("m"),
+                          F.col("author").alias("author")))
     per_org = links.groupBy("org").agg(
         F.count(F.lit(1)).alias("authors"), F.sum("a_score").alias("author_score_sum"),
         best.alias("_best"))

@@ -1,7 +1,8 @@
-"""Reference SQL for the library's queries, for checking results in another engine.
+"""Reference SQL shipped beside the query code, for checking results in another
+engine (the statements read the delivered tables as views under their names).
 
-Each query with a statement has a file ``<query>.sql`` in ``meshrank/sqlfiles/``; the
-statements read the delivered tables as views under their table names.
+Each file ``meshrank/plans/<query>.sql`` states what the query of that name
+returns.
 """
 
 from __future__ import annotations
@@ -11,7 +12,5 @@ from importlib import resources
 
 def library_sql() -> dict[str, str]:
     """Query name to SQL text for every statement shipped with the library."""
-    folder = resources.files("meshrank") / "sqlfiles"
-    if not folder.is_dir():
-        return {}
+    folder = resources.files("meshrank") / "plans"
     return {f.name[:-4]: f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
