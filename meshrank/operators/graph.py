@@ -76,11 +76,13 @@ def vertex_rows(tables: NetworkTables) -> DataFrame:
     ])
 
 
-def directed_edges(tables: NetworkTables, relations=RELATIONS, checked: bool = False) -> DataFrame:
+def directed_edges(tables: NetworkTables, relations=RELATIONS, checked: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """The directed edge sets of the given relations, forward and reversed.
 
-    Columns ``rel, is_reverse, src, dst, weight`` with local ids. With ``checked``,
-    a row that cannot be ranked fails the job.
+    Columns ``rel, is_reverse, src, dst, weight`` with local ids, plus the relation
+    table columns named in ``carry``. With ``checked``, a row that cannot be
+    ranked fails the job.
     """
     parts = []
     for rel in relations:
@@ -91,10 +93,10 @@ def directed_edges(tables: NetworkTables, relations=RELATIONS, checked: bool = F
         fwd = F.struct(F.lit(False).alias("is_reverse"), src.alias("src"), dst.alias("dst"), w.alias("weight"))
         if rel.both_ways:
             rev = F.struct(F.lit(True).alias("is_reverse"), dst.alias("src"), src.alias("dst"), w.alias("weight"))
-            sel = df.select(F.lit(rel.name).alias("rel"), F.inline(F.array(fwd, rev)))
+            sel = df.select(F.lit(rel.name).alias("rel"), *carry, F.inline(F.array(fwd, rev)))
         else:
-            sel = df.select(F.lit(rel.name).alias("rel"), fwd.alias("e")).select("rel", "e.*")
-        parts.append(sel)
+            sel = df.select(F.lit(rel.name).alias("rel"), *carry, fwd.alias("e")).select("rel", *carry, "e.*")
+        parts.append(sel.select("rel", "is_reverse", "src", "dst", "weight", *carry))
     return _union(parts)
 
 
