@@ -53,7 +53,7 @@ def _label_rows(tables: NetworkTables, vtype: str, label: str, extra: str) -> Da
     """Per id, ``extra`` from the row holding the smallest non-null label."""
     df = tables.table({"author": "authors", "paper": "papers"}[vtype])
     pick = F.min(F.struct(F.col(label).isNull().alias("_no_label"), F.col(label).alias("_label"),
-                          F.col(extra).alias("_extra")))
+                          F.col(extra).isNull().alias("_no_extra"), F.col(extra).alias("_extra")))
     return (df.groupBy("local_id").agg(pick.alias("_p"))
             .select(F.lit(vtype).alias("vtype"), "local_id", F.col("_p._extra").alias(extra)))
 
