@@ -157,11 +157,12 @@ def heaviest_endpoints(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     tables = load_tables(spark, folder)
     ends = _relation_ends(tables)
     counts = ends.groupBy("rel", "end_column", "local_id").agg(F.count(F.lit(1)).alias("rows"))
-    sizes = [tables.table(r.table).select(F.lit(r.table).alias("rel")) for r in RELATIONS]
-    sized = sizes[0]
-    for p in sizes[1:]:
-        sized = sized.unionByName(p)
-    totals = sized.groupBy("rel").agg(F.count(F.lit(1)).alias("table_rows"))
+    # Every row has one value per end column, so a column's counts sum to the
+    # table's row count; no second scan of the tables is needed.
+    first_end = F.lit(False)
+    for r in RELATIONS:
+        first_end = first_end | ((F.col("rel") == r.table) & (F.col("end_column") == r.src_col))
+    totals = counts.where(first_end).groupBy("rel").agg(F.sum("rows").alias("table_rows"))
     top = top_k(counts, ["rel", "end_column"], [F.col("rows").desc(), F.col("local_id").asc()], k, "place")
     return (top.join(F.broadcast(totals), "rel")
             .select("rel", "end_column", "place", "local_id", "rows",

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from meshrank.functions.ties import descending, tie_magnitude, tie_sign
 from meshrank.functions.topk import top_k
-from meshrank.operators.graph import with_type_name
+from meshrank.operators.graph import vertex_labels, with_type_name
 from meshrank.operators.places import with_places
 from meshrank.plans.metrics import author_citation_metrics_of
 from meshrank.plans.rank_jobs import FLAGSHIP_ROUNDS, flagship_run
 from meshrank.plans.ranking import RunResult, read_snapshot, round_path
-from meshrank.plans.structure import build_graph_of
 from meshrank.sources import fs
 from meshrank.sources.tables import NetworkTables, load_tables
 
@@ -30,6 +29,11 @@ def _final_scores(spark: SparkSession, tables: NetworkTables, rounds: int = FLAG
     return with_type_name(result.scores(spark)).select("vtype", "local_id", "score")
 
 
+def _labels(tables: NetworkTables) -> DataFrame:
+    """``vtype, local_id, label`` for listed vertices (smallest non-null name)."""
+    return with_type_name(vertex_labels(tables)).select("vtype", "local_id", "label")
+
+
 def round_history(spark: SparkSession, result: RunResult, first: int = 1) -> DataFrame:
     """``round, vtype, local_id, score`` for every round of a run."""
     parts = [with_type_name(read_snapshot(spark, round_path(result.run_dir, r)))
@@ -43,7 +47,7 @@ def top_vertices_per_type(spark: SparkSession, folder: str, k: int = 10) -> Data
     tables = load_tables(spark, folder)
     scores = _final_scores(spark, tables)
     top = top_k(scores, ["vtype"], [*descending(F.col("score")), F.col("local_id").asc()], k, "rank")
-    labels = build_graph_of(tables).select("vtype", "local_id", "label")
+    labels = _labels(tables)
     # At most k rows per type: broadcast them to the labels instead of shuffling labels.
     return (labels.join(F.broadcast(top), ["vtype", "local_id"], "right")
             .select("vtype", F.col("rank").cast("int"), "local_id", "score", "label"))
@@ -61,11 +65,13 @@ def _label_rows(tables: NetworkTables, vtype: str, label: str, extra: str) -> Da
 def scores_with_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Final flagship scores joined back to each vertex's stored attributes."""
     tables = load_tables(spark, folder)
-    scores = _final_scores(spark, tables)
-    graph = build_graph_of(tables).select("vtype", "local_id", "listed", "label")
+    net, result = flagship_run(spark, tables)
+    scores = result.scores(spark).join(net.vertices.select("vt", "local_id", (F.col("rows") > 0).alias("listed")),
+                                       ["vt", "local_id"])
+    scores = with_type_name(scores).select("vtype", "local_id", "score", "listed")
     affi = _label_rows(tables, "author", "name", "author_affi")
     year = _label_rows(tables, "paper", "title", "year")
-    return (scores.join(graph, ["vtype", "local_id"], "left")
+    return (scores.join(_labels(tables), ["vtype", "local_id"], "left")
             .join(affi, ["vtype", "local_id"], "left")
             .join(year, ["vtype", "local_id"], "left")
             .select("vtype", "local_id", "score", "listed", "label", "author_affi", "year"))
@@ -121,7 +127,7 @@ def author_influence_report(spark: SparkSession, folder: str, output: str | None
     metrics = author_citation_metrics_of(tables).withColumnRenamed("author", "local_id")
     orgs = (tables.affiliations.groupBy(F.col("author").alias("local_id"))
             .agg(F.countDistinct("org").alias("orgs")))
-    names = build_graph_of(tables).where(F.col("vtype") == "author").select("local_id", F.col("label").alias("name"))
+    names = _labels(tables).where(F.col("vtype") == "author").select("local_id", F.col("label").alias("name"))
     report = (placed.join(names, "local_id", "left").join(metrics, "local_id", "left").join(orgs, "local_id", "left")
               .select("local_id", "name", "score", "place",
                       F.coalesce("paper_count", F.lit(0)).cast("long").alias("paper_count"),
