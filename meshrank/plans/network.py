@@ -16,7 +16,6 @@ vertices as buckets, which bounds the broadcast table of hot vertices.
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +24,18 @@ from pyspark.sql import functions as F
 from meshrank.operators.graph import ranking_edges, vertex_stats
 from meshrank.schema import RELATIONS
 from meshrank.sources import fs
+from meshrank.sources.buckets import open_bucketed, write_bucketed
 from meshrank.sources.tables import NetworkTables
 
 # Out-degree below which a source vertex is never split, whatever the bucket count.
 MIN_HOT_EDGES = 100_000
 
+# Vertex-keyed tables (vertices, round scores) are bucketed on these keys, with the
+# same types as the edges' source keys, so both hash alike.
+VERTEX_KEYS = ["vt", "local_id"]
+VERTEX_DDL = "vt INT, local_id BIGINT, rows BIGINT, in_edges BIGINT, out_edges BIGINT"
+EDGE_DDL = "src_vt INT, src BIGINT, salt INT, dst_vt INT, dst BIGINT, weight DOUBLE, divide BOOLEAN"
+
 
 @dataclass(frozen=True)
 class Network:
@@ -71,9 +77,13 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
         raise FileExistsError(f"network folder {folder} already exists")
     buckets = buckets or default_buckets(spark)
 
-    # Vertex set and degrees; relation rows are validated in this first pass.
-    vertex_stats(tables, relations, vertex_types=vertex_types).write.mode("errorifexists").parquet(f"{folder}/vertices")
-    vertices = spark.read.parquet(f"{folder}/vertices")
+    # Vertex set and degrees; relation rows are validated in this first pass. The
+    # vertices are bucketed like the scores of every round, so the first round's
+    # scores need no shuffle either.
+    # The aggregate is already hash-partitioned on the bucket keys.
+    write_bucketed(vertex_stats(tables, relations, vertex_types=vertex_types), f"{folder}/vertices",
+                   VERTEX_KEYS, buckets, shuffle=False)
+    vertices = open_bucketed(spark, f"{folder}/vertices", VERTEX_DDL, VERTEX_KEYS, buckets)
 
     stats = vertices.agg(F.sum("out_edges").alias("edges"), F.max("out_edges").alias("max_out")).first()
     total_edges, max_out = int(stats["edges"] or 0), int(stats["max_out"] or 0)
@@ -98,11 +108,7 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
         edges = edges.withColumn("salt", F.lit(0))
 
     keys = ["src_vt", "src", "salt"] if hot is not None else ["src_vt", "src"]
-    table = f"meshrank_edges_{uuid.uuid4().hex[:12]}"
-    # Shuffling by the bucket keys first gives one file per bucket, not one per
-    # bucket and input task.
-    (edges.select("src_vt", "src", "salt", "dst_vt", "dst", "weight", "divide")
-     .repartition(buckets, *keys)
-     .write.mode("errorifexists").bucketBy(buckets, *keys)
-     .option("path", f"{folder}/edges").saveAsTable(table))
-    return Network(spark, vertices, spark.table(table), hot, buckets, folder)
+    write_bucketed(edges.select("src_vt", "src", "salt", "dst_vt", "dst", "weight", "divide"),
+                   f"{folder}/edges", keys, buckets)
+    edge_table = open_bucketed(spark, f"{folder}/edges", EDGE_DDL, keys, buckets)
+    return Network(spark, vertices, edge_table, hot, buckets, folder)

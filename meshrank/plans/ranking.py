@@ -24,7 +24,7 @@ from meshrank.operators.rounds import message, normalize_by_type
 from meshrank.plans.network import Network
 from meshrank.schema import TYPE_CODE
 from meshrank.sources import fs
-from meshrank.sources.snapshots import publish_scores, read_scores
+from meshrank.sources.snapshots import publish_bucketed_scores, publish_scores, read_scores
 
 _ROUND_DIR = re.compile(r"^round=(\d+)$")
 
@@ -58,13 +58,14 @@ def raw_scores(net: Network, scores: DataFrame) -> DataFrame:
     src = src.select(*keys, F.col("score").alias("src_score"))
     messages = (net.edges.join(src.hint("shuffle_hash"), net.join_keys)
                 .select(F.col("dst_vt").alias("vt"), F.col("dst").alias("local_id"),
-                        message(F.col("src_score"), F.col("weight"), F.col("divide")).alias("msg"),
-                        F.lit(None).cast("double").alias("prev")))
-    own = scores.select("vt", "local_id", F.lit(None).cast("double").alias("msg"), F.col("score").alias("prev"))
-    return (messages.unionByName(own)
-            .groupBy("vt", "local_id")
-            .agg(F.sum("msg").alias("received"), F.max("prev").alias("prev"))
-            .select("vt", "local_id", F.coalesce("received", "prev").alias("raw"), "prev"))
+                        message(F.col("src_score"), F.col("weight"), F.col("divide")).alias("msg")))
+    # Partial sums before the shuffle: a vertex receiving from many edges costs
+    # one row per task.
+    sums = messages.groupBy("vt", "local_id").agg(F.sum("msg").alias("received"))
+    # Scores are bucketed by vertex and the sums are shuffled by vertex, so this
+    # join reads both in place.
+    return (scores.join(sums.hint("shuffle_hash"), ["vt", "local_id"], "left")
+            .select("vt", "local_id", F.coalesce("received", "score").alias("raw"), F.col("score").alias("prev")))
 
 
 def round_scores(net: Network, scores: DataFrame, reference_bounds: bool = False) -> DataFrame:
@@ -149,8 +150,12 @@ def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None
     for r in range(first_round, first_round + rounds):
         path = round_path(run_dir, r)
         _set_aside_incomplete(spark, run_dir, path)
-        publish_scores(spark, with_type_name(round_scores(net, scores, reference_bounds)), path, layout)
-        scores = read_snapshot(spark, path)
+        new = round_scores(net, scores, reference_bounds)
+        if layout == "parquet":
+            scores = publish_bucketed_scores(spark, new, path, net.buckets).select("vt", "local_id", "score")
+        else:
+            publish_scores(spark, with_type_name(new), path, layout)
+            scores = read_snapshot(spark, path)
         last = r
         if on_round is not None:
             on_round(r, scores)

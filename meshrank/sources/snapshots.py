@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from meshrank.functions.ids import code_of_global_id, global_id, outside_block, type_code, type_name
 from meshrank.schema import REFERENCE_BLOCK
 from meshrank.sources import fs
+from meshrank.sources.buckets import open_bucketed, write_bucketed
 
 SNAPSHOT_COLUMNS = ("vtype", "local_id", "score")
 _LINE = r"^\((-?[0-9]+),([^,()\s]+)\)$"
@@ -73,6 +74,27 @@ def publish_scores(spark: SparkSession, scores: DataFrame, path: str, layout: st
     return used
 
 
+SCORE_DDL = "vt INT, vtype STRING, local_id BIGINT, score DOUBLE"
+SCORE_KEYS = ["vt", "local_id"]
+
+
+def publish_bucketed_scores(spark: SparkSession, scores: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Publish round scores (``vt, local_id, score``) as a Parquet snapshot bucketed
+    by vertex, and return it opened with its bucketing known.
+
+    The files hold ``vt, vtype, local_id, score``; readers of plain Parquet see an
+    ordinary snapshot, while the next round reads each bucket in place.
+    """
+    if fs.exists(spark, path):
+        raise FileExistsError(f"snapshot folder {path} already exists")
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    rows = scores.select("vt", type_name("vt").alias("vtype"), "local_id", "score")
+    write_bucketed(rows, staging, SCORE_KEYS, buckets, shuffle=False)
+    fs.rename(spark, staging, path)
+    return open_bucketed(spark, path, SCORE_DDL, SCORE_KEYS, buckets)
+
+
 def scan_scores(spark: SparkSession, path: str) -> DataFrame:
     """Read a text snapshot of ``(id,score)`` lines into ``vtype, local_id, score``.
 

@@ -1,4 +1,5 @@
-"""Plan checks: no Python in the hot path, no cartesian products, edges not shuffled per round."""
+"""Plan checks: no Python in the hot path, no cartesian products, and a round that
+moves only message sums: edges and scores are read from their buckets in place."""
 
 from meshrank.plans.network import load_network
 from meshrank.plans.ranking import initial_scores, round_scores
@@ -8,11 +9,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_round_plan_is_jvm_only_and_keeps_edges_in_place(spark, golden, scratch):
+def test_round_plan_is_jvm_only_and_shuffles_only_message_sums(spark, golden, scratch):
     net = load_network(spark, golden, f"{scratch}/net")
     plan = _plan(round_scores(net, initial_scores(net)))
     for word in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert word not in plan
-    assert "Bucketed: true" in plan
-    scan_lines = [ln for ln in plan.splitlines() if "meshrank_edges" in ln]
-    assert scan_lines
+    assert plan.count("Bucketed: true") >= 2
+    shuffles = [ln.strip() for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    assert shuffles and all("Exchange hashpartitioning(vt#" in s for s in shuffles), shuffles
+    assert not any("src_vt" in s for s in shuffles)
