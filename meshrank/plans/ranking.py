@@ -130,8 +130,12 @@ def _set_aside_incomplete(spark: SparkSession, run_dir: str, path: str) -> None:
 class RunResult:
     run_dir: str
     last_round: int
+    table: DataFrame | None = None  # the last snapshot opened with its bucketing, if known
 
     def scores(self, spark: SparkSession) -> DataFrame:
+        """Scores after the last round: ``vt, local_id, score``."""
+        if self.table is not None:
+            return self.table
         return read_snapshot(spark, round_path(self.run_dir, self.last_round))
 
 
@@ -159,7 +163,7 @@ def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None
         last = r
         if on_round is not None:
             on_round(r, scores)
-    return RunResult(run_dir, last)
+    return RunResult(run_dir, last, scores if layout == "parquet" and last >= first_round else None)
 
 
 def restart_rounds(net: Network, run_dir: str, rounds: int, reference_bounds: bool = False) -> RunResult:
@@ -180,20 +184,25 @@ def restart_rounds(net: Network, run_dir: str, rounds: int, reference_bounds: bo
                       reference_bounds=reference_bounds)
 
 
-def score_change(spark: SparkSession, run_dir: str, r: int) -> float:
-    """Sum over all vertices of |score after round r - score after round r - 1|."""
-    now = read_snapshot(spark, round_path(run_dir, r))
-    before = read_snapshot(spark, round_path(run_dir, r - 1)).withColumnRenamed("score", "before")
-    row = now.join(before, ["vt", "local_id"]).agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("d")).first()
+def score_change(before: DataFrame, after: DataFrame) -> float:
+    """Sum over all vertices of |score after - score before|.
+
+    Consecutive snapshots of a run are bucketed alike, so the join reads both in
+    place.
+    """
+    joined = after.join(before.withColumnRenamed("score", "before"), ["vt", "local_id"])
+    row = joined.agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("d")).first()
     return float(row["d"] or 0.0)
 
 
 def run_until_converged(net: Network, run_dir: str, tol: float = 1e-6, cap: int = 50) -> RunResult:
     """Run rounds until the summed absolute change of a round is below ``tol``, or
     ``cap`` rounds have run; the change is measured from round 2 on."""
+    spark = net.spark
     result = run_rounds(net, run_dir, 1)
     while result.last_round < cap:
-        result = run_rounds(net, run_dir, 1, start=result.scores(net.spark), first_round=result.last_round + 1)
-        if score_change(net.spark, run_dir, result.last_round) < tol:
+        before = result.scores(spark)
+        result = run_rounds(net, run_dir, 1, start=before, first_round=result.last_round + 1)
+        if score_change(before, result.scores(spark)) < tol:
             break
     return result
