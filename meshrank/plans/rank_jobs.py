@@ -15,7 +15,7 @@ from meshrank.operators.graph import vertex_stats, with_type_name
 from meshrank.plans.network import Network, load_network
 from meshrank.plans.ranking import (RunResult, attach_scores, read_snapshot, restart_rounds, round_path,
                                     round_scores, initial_scores, run_rounds, run_until_converged)
-from meshrank.schema import REFERENCE_BLOCK, RELATION
+from meshrank.schema import ID_BLOCK, RELATION
 from meshrank.sources import fs
 from meshrank.sources.snapshots import publish_scores
 from meshrank.sources.tables import NetworkTables, load_tables
@@ -103,25 +103,25 @@ def rank_distinct_deliveries(spark: SparkSession, folder: str, rounds: int = FLA
 
 
 def rank_tables_with_global_ids(spark: SparkSession, tables: NetworkTables, rounds: int = FLAGSHIP_ROUNDS,
-                                reference_bounds: bool = False) -> DataFrame:
-    """Chained rounds with output keyed by the original global ids (``id, score``).
+                                skip_boundary_ids: bool = False) -> DataFrame:
+    """Chained rounds with output keyed by the classic global ids (``id, score``).
 
-    Fails if a local id does not fit the original 10,000,000-wide blocks, since
+    Fails if a local id does not fit the classic 10,000,000-wide blocks, since
     global ids would then clash.
     """
-    bad = vertex_stats(tables, checked=False).where(outside_block("local_id", REFERENCE_BLOCK)).select(
+    bad = vertex_stats(tables, checked=False).where(outside_block("local_id", ID_BLOCK)).select(
         type_name("vt").alias("vtype"), "local_id").limit(1).collect()
     if bad:
-        raise ValueError(f"local id outside [0, {REFERENCE_BLOCK}): {bad[0]['vtype']} {bad[0]['local_id']}")
+        raise ValueError(f"local id outside [0, {ID_BLOCK}): {bad[0]['vtype']} {bad[0]['local_id']}")
     net = load_network(spark, tables)
-    result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds, reference_bounds=reference_bounds)
-    return result.scores(spark).select(global_id("vt", "local_id", REFERENCE_BLOCK).alias("id"), "score")
+    result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds, skip_boundary_ids=skip_boundary_ids)
+    return result.scores(spark).select(global_id("vt", "local_id", ID_BLOCK).alias("id"), "score")
 
 
 def rank_reference_bounds(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
-    """The original id-range quirk: paper, org and venue vertices with local id 0
+    """The classic id-range quirk: paper, org and venue vertices with local id 0
     take part in every round but are left out of their type's rescaling."""
-    return rank_tables_with_global_ids(spark, load_tables(spark, folder), rounds, reference_bounds=True)
+    return rank_tables_with_global_ids(spark, load_tables(spark, folder), rounds, skip_boundary_ids=True)
 
 
 def snapshot_of_round(spark: SparkSession, run_dir: str, r: int) -> DataFrame:
@@ -137,7 +137,7 @@ def load_network_job(spark: SparkSession, folder: str, output: str | None = None
 
 
 def export_reference_layout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the nine tables as a folder in the original tab-separated layout."""
-    from meshrank.sources.tsv import export_reference_layout as export
+    """Write the nine tables as a folder in the classic tab-separated layout."""
+    from meshrank.sources.tsv import export_text_layout as export
 
     return export(spark, load_tables(spark, folder), output or fs.fresh_dir(spark, "export"))

@@ -34,8 +34,8 @@ def initial_scores(net: Network) -> DataFrame:
     return net.vertices.select("vt", "local_id", F.lit(1.0).alias("score"))
 
 
-def _reference_keep():
-    """False for paper, org and venue vertices with local id 0, which the original
+def _boundary_keep():
+    """False for paper, org and venue vertices with local id 0, which the classic
     id-range scheme leaves out of rescaling."""
     return ~((F.col("local_id") == 0) & (F.col("vt") != F.lit(TYPE_CODE["author"])))
 
@@ -68,15 +68,15 @@ def raw_scores(net: Network, scores: DataFrame) -> DataFrame:
             .select("vt", "local_id", F.coalesce("received", "score").alias("raw"), F.col("score").alias("prev")))
 
 
-def round_scores(net: Network, scores: DataFrame, reference_bounds: bool = False) -> DataFrame:
+def round_scores(net: Network, scores: DataFrame, skip_boundary_ids: bool = False) -> DataFrame:
     """Scores after one round, rescaled per type: ``vt, local_id, score``.
 
-    With ``reference_bounds``, paper, org and venue vertices with local id 0 send
+    With ``skip_boundary_ids``, paper, org and venue vertices with local id 0 send
     and receive as usual but are left out of their type's total and keep their raw
-    value, as the original id-range scheme did.
+    value, as the classic id-range scheme did.
     """
     raw = raw_scores(net, scores)
-    keep = _reference_keep() if reference_bounds else None
+    keep = _boundary_keep() if skip_boundary_ids else None
     return normalize_by_type(raw, "raw", keep).select("vt", "local_id", F.col("raw").alias("score"))
 
 
@@ -140,7 +140,7 @@ class RunResult:
 
 
 def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None = None,
-               first_round: int = 1, reference_bounds: bool = False, layout: str = "parquet",
+               first_round: int = 1, skip_boundary_ids: bool = False, layout: str = "parquet",
                on_round=None) -> RunResult:
     """Run ``rounds`` rounds, numbered from ``first_round``, publishing each snapshot.
 
@@ -154,7 +154,7 @@ def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None
     for r in range(first_round, first_round + rounds):
         path = round_path(run_dir, r)
         _set_aside_incomplete(spark, run_dir, path)
-        new = round_scores(net, scores, reference_bounds)
+        new = round_scores(net, scores, skip_boundary_ids)
         if layout == "parquet":
             scores = publish_bucketed_scores(spark, new, path, net.buckets).select("vt", "local_id", "score")
         else:
@@ -166,7 +166,7 @@ def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None
     return RunResult(run_dir, last, scores if layout == "parquet" and last >= first_round else None)
 
 
-def restart_rounds(net: Network, run_dir: str, rounds: int, reference_bounds: bool = False) -> RunResult:
+def restart_rounds(net: Network, run_dir: str, rounds: int, skip_boundary_ids: bool = False) -> RunResult:
     """Continue a run of ``rounds`` rounds from its last complete snapshot.
 
     Rounds with a committed snapshot are not run again. A snapshot that was being
@@ -181,7 +181,7 @@ def restart_rounds(net: Network, run_dir: str, rounds: int, reference_bounds: bo
         return RunResult(run_dir, rounds)
     start = read_snapshot(net.spark, round_path(run_dir, last)) if last else None
     return run_rounds(net, run_dir, rounds - last, start=start, first_round=last + 1,
-                      reference_bounds=reference_bounds)
+                      skip_boundary_ids=skip_boundary_ids)
 
 
 def score_change(before: DataFrame, after: DataFrame) -> float:

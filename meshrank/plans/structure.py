@@ -136,7 +136,7 @@ def type_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reference_id_range_violations(spark: SparkSession, folder: str, block: int = 10_000_000) -> DataFrame:
-    """Vertices the original id-range scheme mis-ranks.
+    """Vertices the classic id-range scheme mis-ranks.
 
     ``boundary_zero``: a paper, org or venue with local id 0 (left out of its
     type's rescaling); ``out_of_block``: local id of ``block`` or more;

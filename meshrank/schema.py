@@ -16,16 +16,16 @@ from pyspark.sql import types as T
 VERTEX_TYPES = ("author", "paper", "org", "venue")
 TYPE_CODE = {name: i + 1 for i, name in enumerate(VERTEX_TYPES)}
 
-# Block size of the original global id layout: author ids from 10,000,000, papers
+# Block size of the classic global id layout: author ids from 10,000,000, papers
 # from 20,000,000, orgs from 30,000,000 and venues from 40,000,000.
-REFERENCE_BLOCK = 10_000_000
+ID_BLOCK = 10_000_000
 
 
 @dataclass(frozen=True)
 class VertexTable:
     vtype: str
     table: str  # name of the delivered table
-    file: str  # name of the tab-separated file in the original input layout
+    file: str  # name of the tab-separated file in the classic input layout
     label: str  # the name column shown in reports
 
 

@@ -3,7 +3,7 @@
 Two layouts are supported:
 
 * ``parquet``: records ``vtype, local_id, score`` (the default; exact and typed);
-* ``text``: one ``(id,score)`` line per vertex with the global ids of the original
+* ``text``: one ``(id,score)`` line per vertex with the global ids of the classic
   layout (``local_id + k * 10,000,000``). It needs every local id in
   ``[0, 10,000,000)``. Spark writes a double as its shortest round-tripping
   decimal or exponent form (``1.234E-5``), so scores read back bit for bit.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import code_of_global_id, global_id, outside_block, type_code, type_name
-from meshrank.schema import REFERENCE_BLOCK
+from meshrank.schema import ID_BLOCK
 from meshrank.sources import fs
 from meshrank.sources.buckets import open_bucketed, write_bucketed
 
@@ -30,17 +30,17 @@ _LINE = r"^\((-?[0-9]+),([^,()\s]+)\)$"
 
 
 def fits_text_layout(scores: DataFrame) -> bool:
-    """True if every local id fits the original id blocks (one small aggregate)."""
-    row = scores.agg(F.max(outside_block("local_id", REFERENCE_BLOCK).cast("int")).alias("bad")).first()
+    """True if every local id fits the classic id blocks (one small aggregate)."""
+    row = scores.agg(F.max(outside_block("local_id", ID_BLOCK).cast("int")).alias("bad")).first()
     return not row["bad"]
 
 
 def _text_lines(scores: DataFrame) -> DataFrame:
     vt = type_code("vtype")
-    bad = outside_block("local_id", REFERENCE_BLOCK) | vt.isNull()
+    bad = outside_block("local_id", ID_BLOCK) | vt.isNull()
     gid = F.when(bad, F.raise_error(F.concat(F.lit("vertex does not fit the text layout: "),
                                              F.col("vtype"), F.lit(" "), F.col("local_id").cast("string"))))\
-        .otherwise(global_id(vt, "local_id", REFERENCE_BLOCK))
+        .otherwise(global_id(vt, "local_id", ID_BLOCK))
     return scores.select(F.concat(F.lit("("), gid.cast("string"), F.lit(","),
                                   F.col("score").cast("string"), F.lit(")")).alias("value"))
 
@@ -49,7 +49,7 @@ def write_scores(scores: DataFrame, path: str, layout: str = "parquet") -> str:
     """Write ``vtype, local_id, score`` rows to a new folder; refuses an existing one.
 
     ``layout`` is ``parquet``, ``text`` or ``auto`` (text when every local id fits
-    the original blocks, else parquet). Returns the layout used.
+    the classic blocks, else parquet). Returns the layout used.
     """
     scores = scores.select(*SNAPSHOT_COLUMNS)
     if layout == "auto":
@@ -109,11 +109,11 @@ def scan_scores(spark: SparkSession, path: str) -> DataFrame:
         F.when(ok, gid).otherwise(F.raise_error(F.concat(F.lit("not a score line: "), F.col("value"))))
         .cast("long").alias("id"),
         num.cast("double").alias("score"))
-    vt = code_of_global_id("id", REFERENCE_BLOCK)
+    vt = code_of_global_id("id", ID_BLOCK)
     checked_vt = F.when(vt.isNull(), F.raise_error(F.concat(F.lit("id outside the vertex blocks: "),
                                                             F.col("id").cast("string")))).otherwise(vt)
     return parsed.select(type_name(checked_vt).alias("vtype"),
-                         (F.col("id") - vt.cast("long") * F.lit(REFERENCE_BLOCK)).alias("local_id"),
+                         (F.col("id") - vt.cast("long") * F.lit(ID_BLOCK)).alias("local_id"),
                          "score")
 
 

@@ -1,7 +1,7 @@
 """Reading the nine delivered tables with fixed schemas.
 
 Tables come either as Parquet (``<folder>/<table>.parquet``, the default) or in the
-original tab-separated layout (files ``author``, ``paper``, ... ``wrote_vertex``),
+classic tab-separated layout (files ``author``, ``paper``, ... ``wrote_vertex``),
 see :mod:`meshrank.sources.tsv`. Columns are selected and cast to the fixed schema,
 so later plans prune down to the columns they use.
 """

@@ -1,4 +1,4 @@
-"""The original input layout: one folder of tab-separated text files without header
+"""The classic input layout: one folder of tab-separated text files without header
 or quoting, one line per row, null as the empty string.
 
 Vertex files are ``author``, ``paper``, ``org`` and ``venue``; relation files are
@@ -130,7 +130,7 @@ def scan_venues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_tsv_tables(spark: SparkSession, folder: str) -> NetworkTables:
-    """All nine tables from a folder in the original layout."""
+    """All nine tables from a folder in the classic layout."""
     tables = {t: read_typed(spark, _path(folder, FILE_OF_TABLE[t]), t,
                             extra_fields_allowed=t in {r.table for r in RELATIONS})
               for t in TABLE_SCHEMAS}
@@ -142,8 +142,8 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", *[tsv_field(F.col(c)) for c in df.columns]).alias("value"))
 
 
-def export_reference_layout(spark: SparkSession, tables: NetworkTables, output: str) -> DataFrame:
-    """Write the nine tables as one new folder in the original layout.
+def export_text_layout(spark: SparkSession, tables: NetworkTables, output: str) -> DataFrame:
+    """Write the nine tables as one new folder in the classic layout.
 
     Returns ``file, source_table, lines``, the lines counted from the written
     files. Refuses an existing folder.

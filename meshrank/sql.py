@@ -1,4 +1,4 @@
-"""Reference SQL shipped beside the query code, for checking results in another
+"""Check SQL shipped beside the query code, for checking results in another
 engine (the statements read the delivered tables as views under their names).
 
 Each file ``meshrank/plans/<query>.sql`` states what the query of that name

@@ -31,11 +31,11 @@ def test_vertex_without_in_edges_keeps_its_share(spark, scratch):
     assert s[("author", 4)] == pytest.approx(2 / 29, abs=1e-12)
 
 
-def test_local_id_zero_is_ordinary_and_reference_bounds_skip_it(spark, scratch):
+def test_local_id_zero_is_ordinary_unless_boundary_ids_are_skipped(spark, scratch):
     rows = _rows(venues=[(0, "Zero Venue")], publications=[(4, 1, 0), (5, 2, 0)])
     s = _round1(spark, scratch, rows)
     assert [s[("venue", i)] for i in (0, 1, 2)] == pytest.approx([2 / 5, 2 / 5, 1 / 5], abs=1e-12)
-    ref = rank_tables_with_global_ids(spark, make_tables(spark, rows), rounds=1, reference_bounds=True)
+    ref = rank_tables_with_global_ids(spark, make_tables(spark, rows), rounds=1, skip_boundary_ids=True)
     got = {r.id: r.score for r in ref.collect()}
     assert [got[40000000], got[40000001], got[40000002]] == pytest.approx([2, 2 / 3, 1 / 3], abs=1e-12)
 

@@ -57,7 +57,7 @@ def test_degree_quantiles_and_exact_maximum(spark, sf001):
 def test_scan_vertices_returns_every_exported_line(spark, sf001, scratch):
     tables = load_tables(spark, sf001)
     out = f"{scratch}/export"
-    tsv.export_reference_layout(spark, tables, out)
+    tsv.export_text_layout(spark, tables, out)
     rows = tsv.scan_vertices(spark, out + "/")
     counts = {r.vtype: r["count"] for r in rows.groupBy("vtype").count().collect()}
     assert counts == {"author": tables.authors.count(), "paper": tables.papers.count(),

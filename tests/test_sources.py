@@ -16,7 +16,7 @@ def _bag(df):
 
 def test_export_then_read_gives_the_same_tables(spark, golden, scratch):
     out = f"{scratch}/export"
-    counts = {r.file: r.lines for r in tsv.export_reference_layout(spark, golden, out).collect()}
+    counts = {r.file: r.lines for r in tsv.export_text_layout(spark, golden, out).collect()}
     assert counts["author"] == 4 and counts["wrote_vertex"] == 6
     back = load_tables(spark, out + "/", layout="tsv")
     for t in TABLE_SCHEMAS:
@@ -28,7 +28,7 @@ def test_export_then_read_gives_the_same_tables(spark, golden, scratch):
 
 def test_scan_vertices_keeps_whole_lines_and_fails_on_a_header(spark, golden, scratch):
     out = f"{scratch}/export"
-    tsv.export_reference_layout(spark, golden, out)
+    tsv.export_text_layout(spark, golden, out)
     rows = tsv.scan_vertices(spark, out)
     assert rows.count() == 11
     line = rows.where((F.col("vtype") == "paper") & (F.col("local_id") == 2)).first().payload
