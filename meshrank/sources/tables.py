@@ -8,7 +8,7 @@ so later plans prune down to the columns they use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +29,34 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass(frozen=True)
 class NetworkTables:
-    """The four vertex and five relation tables of one delivery."""
-
-    authors: DataFrame
-    papers: DataFrame
-    orgs: DataFrame
-    venues: DataFrame
-    coauthorships: DataFrame
-    citations: DataFrame
-    publications: DataFrame
-    affiliations: DataFrame
-    authorships: DataFrame
+    """The four vertex and five relation tables of one delivery.
+
+    Tables are given directly or read on first use by ``loader`` (a function of
+    the table name), so a job that needs one table never opens the other eight.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame | None):
+        unknown = set(tables) - set(ALL_TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._tables = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            if self._loader is None or name not in ALL_TABLE_NAMES:
+                raise KeyError(name)
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in ALL_TABLE_NAMES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def with_tables(self, **tables: DataFrame) -> "NetworkTables":
-        return replace(self, **tables)
+        return NetworkTables(self._loader, **{**self._tables, **tables})
 
     def distinct_deliveries(self) -> "NetworkTables":
         """Keep one row per row_id in every relation table.
@@ -62,7 +71,7 @@ class NetworkTables:
 def load_tables(spark: SparkSession, folder: str, layout: str = "parquet") -> NetworkTables:
     """Read the nine tables from ``folder``; ``layout`` is ``parquet`` or ``tsv``."""
     if layout == "parquet":
-        return NetworkTables(**{t: read_table(spark, folder, t) for t in ALL_TABLE_NAMES})
+        return NetworkTables(lambda t: read_table(spark, folder, t))
     if layout == "tsv":
         from meshrank.sources.tsv import read_tsv_tables
 

@@ -131,10 +131,9 @@ def scan_venues(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_tsv_tables(spark: SparkSession, folder: str) -> NetworkTables:
     """All nine tables from a folder in the classic layout."""
-    tables = {t: read_typed(spark, _path(folder, FILE_OF_TABLE[t]), t,
-                            extra_fields_allowed=t in {r.table for r in RELATIONS})
-              for t in TABLE_SCHEMAS}
-    return NetworkTables(**tables)
+    relation_tables = {r.table for r in RELATIONS}
+    return NetworkTables(lambda t: read_typed(spark, _path(folder, FILE_OF_TABLE[t]), t,
+                                              extra_fields_allowed=t in relation_tables))
 
 
 def tsv_lines(df: DataFrame) -> DataFrame:
