@@ -9,9 +9,12 @@ from meshrank.schema import TYPE_CODE, VERTEX_TYPES
 
 
 def type_name(code: Column | str) -> Column:
-    """Type code (1..4) to type name; anything else to null."""
+    """Type code (1..4) to type name; anything else, null included, to null."""
     code = F.col(code) if isinstance(code, str) else code
-    return F.element_at(F.array(*[F.lit(n) for n in VERTEX_TYPES]), code.cast("int"))
+    expr = None
+    for n, c in TYPE_CODE.items():
+        expr = F.when(code == c, F.lit(n)) if expr is None else expr.when(code == c, F.lit(n))
+    return expr
 
 
 def type_code(name: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import global_id, outside_block, type_name
-from meshrank.operators.graph import vertex_stats, with_type_name
+from meshrank.operators.graph import with_type_name
 from meshrank.plans.network import Network, load_network
 from meshrank.plans.ranking import (RunResult, attach_scores, read_snapshot, restart_rounds, round_path,
                                     round_scores, initial_scores, run_rounds, run_until_converged)
@@ -109,11 +109,11 @@ def rank_tables_with_global_ids(spark: SparkSession, tables: NetworkTables, roun
     Fails if a local id does not fit the classic 10,000,000-wide blocks, since
     global ids would then clash.
     """
-    bad = vertex_stats(tables, checked=False).where(outside_block("local_id", ID_BLOCK)).select(
+    net = load_network(spark, tables)
+    bad = net.vertices.where(outside_block("local_id", ID_BLOCK)).select(
         type_name("vt").alias("vtype"), "local_id").limit(1).collect()
     if bad:
         raise ValueError(f"local id outside [0, {ID_BLOCK}): {bad[0]['vtype']} {bad[0]['local_id']}")
-    net = load_network(spark, tables)
     result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds, skip_boundary_ids=skip_boundary_ids)
     return result.scores(spark).select(global_id("vt", "local_id", ID_BLOCK).alias("id"), "score")
 
@@ -124,11 +124,6 @@ def rank_reference_bounds(spark: SparkSession, folder: str, rounds: int = FLAGSH
     return rank_tables_with_global_ids(spark, load_tables(spark, folder), rounds, skip_boundary_ids=True)
 
 
-def snapshot_of_round(spark: SparkSession, run_dir: str, r: int) -> DataFrame:
-    """Scores of round ``r`` of a run folder: ``vtype, local_id, score``."""
-    return _named(read_snapshot(spark, round_path(run_dir, r)))
-
-
 def load_network_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest the nine tables once: validate them and write the vertex and directed
     edge tables. Returns the vertex table ``vtype, local_id, listed``."""

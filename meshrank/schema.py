@@ -54,7 +54,6 @@ VERTEX_TABLES = (
     VertexTable("org", "orgs", "org", "oname"),
     VertexTable("venue", "venues", "venue", "vname"),
 )
-VERTEX_TABLE = {v.vtype: v for v in VERTEX_TABLES}
 
 # The five delivered relations. Score flows from the first end to the second, and
 # back as well where both_ways is set; citations flow from citing to cited only.

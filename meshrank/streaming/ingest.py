@@ -150,9 +150,6 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     return spark.read.parquet(history).select("round", *SNAPSHOT_COLUMNS)
 
 
-ARRIVAL_SCHEMA = "table string, row_id bigint, a bigint, b bigint, w double"
-
-
 def _arrivals(spark: SparkSession, table: str, source: str) -> DataFrame:
     """Rows of a relation stream in one shape: ``table, row_id, a, b, w``."""
     rel = RELATION_BY_TABLE[table]
