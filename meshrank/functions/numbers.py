@@ -1,0 +1,22 @@
+"""Reported precision of sums.
+
+Scores and other sums of doubles depend in their last bits on the order in
+which partial sums are added, which differs between runs, partitionings and
+engines. Reports give such values to nine significant digits, so the same
+inputs always report the same numbers. Snapshots that feed the next round keep
+full precision.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SIGNIFICANT_DIGITS = 9
+
+
+def reported(value: Column | str) -> Column:
+    """``value`` rounded to nine significant digits (null stays null)."""
+    value = F.col(value) if isinstance(value, str) else value
+    text = F.format_string(f"%.{SIGNIFICANT_DIGITS - 1}e", value)
+    return F.when(value.isNull(), F.lit(None).cast("double")).otherwise(text.cast("double"))

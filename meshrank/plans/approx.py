@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshrank.functions.numbers import reported
 from meshrank.operators import graph
 from meshrank.plans.rank_jobs import FLAGSHIP_ROUNDS, flagship_run
 from meshrank.sources.tables import load_tables
@@ -30,7 +31,7 @@ def _quantiles(df: DataFrame, group: str, value: str, qs: tuple[float, ...]) ->
 def approx_score_quantiles(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
     """Approximate 0.5, 0.9, 0.99 and 0.999 score quantiles per vertex type."""
     _, result = flagship_run(spark, load_tables(spark, folder), rounds)
-    scores = graph.with_type_name(result.scores(spark))
+    scores = graph.with_type_name(result.scores(spark)).withColumn("score", reported("score"))
     return _quantiles(scores, "vtype", "score", SCORE_QUANTILES)
 
 

@@ -14,4 +14,4 @@ r3 AS MATERIALIZED (SELECT s.local_id, COALESCE(m.msg, s.score) AS raw FROM s2 s
     SELECT c.cited_paper AS local_id, SUM(q.score) AS msg FROM citations c JOIN s2 q ON c.citing_paper = q.local_id
     GROUP BY 1) m ON s.local_id = m.local_id),
 s3 AS MATERIALIZED (SELECT local_id, raw / SUM(raw) OVER () AS score FROM r3)
-SELECT local_id, score FROM s3
+SELECT local_id, CAST(printf('%.8e', score) AS DOUBLE) AS score FROM s3

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import global_id, outside_block, type_name
+from meshrank.functions.numbers import reported
 from meshrank.operators.graph import with_type_name
 from meshrank.plans.network import Network, load_network
 from meshrank.plans.ranking import (RunResult, attach_scores, read_snapshot, restart_rounds, round_path,
@@ -24,7 +25,7 @@ FLAGSHIP_ROUNDS = 3
 
 
 def _named(scores: DataFrame) -> DataFrame:
-    return with_type_name(scores).select("vtype", "local_id", "score")
+    return with_type_name(scores).select("vtype", "local_id", reported("score").alias("score"))
 
 
 def flagship_run(spark: SparkSession, tables: NetworkTables, rounds: int = FLAGSHIP_ROUNDS,
@@ -93,7 +94,7 @@ def rank_citations_only(spark: SparkSession, folder: str, rounds: int = FLAGSHIP
     net = load_network(spark, load_tables(spark, folder), relations=(RELATION["cites"],),
                        vertex_types=("paper",))
     result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds)
-    return result.scores(spark).select("local_id", "score")
+    return result.scores(spark).select("local_id", reported("score").alias("score"))
 
 
 def rank_distinct_deliveries(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
@@ -115,7 +116,8 @@ def rank_tables_with_global_ids(spark: SparkSession, tables: NetworkTables, roun
     if bad:
         raise ValueError(f"local id outside [0, {ID_BLOCK}): {bad[0]['vtype']} {bad[0]['local_id']}")
     result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds, skip_boundary_ids=skip_boundary_ids)
-    return result.scores(spark).select(global_id("vt", "local_id", ID_BLOCK).alias("id"), "score")
+    return result.scores(spark).select(global_id("vt", "local_id", ID_BLOCK).alias("id"),
+                                       reported("score").alias("score"))
 
 
 def rank_reference_bounds(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:

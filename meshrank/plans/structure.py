@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import code_of_global_id, type_name
+from meshrank.functions.numbers import reported
 from meshrank.operators import graph
 from meshrank.operators.rounds import apply_messages, message, sum_messages, type_totals
 from meshrank.schema import TYPE_CODE
@@ -132,7 +133,7 @@ def first_round_raw(tables: NetworkTables) -> DataFrame:
 def type_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per type, the sum of the unscaled cold-start round and the vertex count."""
     raw = first_round_raw(load_tables(spark, folder))
-    return graph.with_type_name(type_totals(raw)).select("vtype", "total", "vertices")
+    return graph.with_type_name(type_totals(raw)).select("vtype", reported("total").alias("total"), "vertices")
 
 
 def reference_id_range_violations(spark: SparkSession, folder: str, block: int = 10_000_000) -> DataFrame:

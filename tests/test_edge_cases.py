@@ -37,7 +37,8 @@ def test_local_id_zero_is_ordinary_unless_boundary_ids_are_skipped(spark, scratc
     assert [s[("venue", i)] for i in (0, 1, 2)] == pytest.approx([2 / 5, 2 / 5, 1 / 5], abs=1e-12)
     ref = rank_tables_with_global_ids(spark, make_tables(spark, rows), rounds=1, skip_boundary_ids=True)
     got = {r.id: r.score for r in ref.collect()}
-    assert [got[40000000], got[40000001], got[40000002]] == pytest.approx([2, 2 / 3, 1 / 3], abs=1e-12)
+    # Reported scores carry nine significant digits.
+    assert [got[40000000], got[40000001], got[40000002]] == pytest.approx([2, 2 / 3, 1 / 3], rel=1e-8)
 
 
 def test_ids_outside_the_original_blocks_fail_in_global_id_output(spark):
