@@ -68,6 +68,7 @@ def approx_top_cited_papers(spark: SparkSession, folder: str, share: float = 0.0
     c = load_tables(spark, folder).citations
     counts = c.groupBy(F.col("cited_paper").alias("local_id")).agg(F.count(F.lit(1)).alias("citations_est"))
     total = counts.agg(F.sum("citations_est").alias("_n"))
+    # The total is a single row, attached to every count by a broadcast.
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col("citations_est") >= F.lit(share) * F.col("_n"))
             .select("local_id", "citations_est"))
