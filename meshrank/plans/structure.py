@@ -151,3 +151,19 @@ def reference_id_range_violations(spark: SparkSession, folder: str, block: int =
         F.when(lid < 0, F.lit("negative"))))
     out = v.select("vt", "local_id", F.explode(problems).alias("problem"))
     return graph.with_type_name(out)
+
+
+def hot_sources(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Vertices sending at least ``share`` of all directed edges of a round.
+
+    These are the sources whose edges a network load spreads over several salt
+    values on a large cluster; the report shows them before a run. ``share`` is
+    the vertex's out-degree divided by the number of directed edges.
+    """
+    v = graph.vertex_stats(load_tables(spark, folder), checked=False)
+    # The total is a single row, attached to every vertex by a broadcast.
+    total = v.agg(F.sum("out_edges").alias("_edges"))
+    out = (v.crossJoin(F.broadcast(total))
+           .where(F.col("out_edges") >= F.lit(share) * F.col("_edges"))
+           .select("vt", "local_id", "out_edges", (F.col("out_edges") / F.col("_edges")).alias("share")))
+    return graph.with_type_name(out)
