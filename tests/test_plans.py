@@ -18,3 +18,14 @@ def test_round_plan_is_jvm_only_and_shuffles_only_message_sums(spark, golden, sc
     shuffles = [ln.strip() for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
     assert shuffles and all("Exchange hashpartitioning(vt#" in s for s in shuffles), shuffles
     assert not any("src_vt" in s for s in shuffles)
+
+
+def test_salted_round_keeps_edges_in_place(spark, golden, scratch):
+    net = load_network(spark, golden, f"{scratch}/net", buckets=16, min_hot_edges=1)
+    assert net.hot is not None
+    plan = _plan(round_scores(net, initial_scores(net)))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    shuffles = [ln.strip() for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    # The expanded scores go to the salted edge buckets; the edges themselves never move.
+    assert any("src_vt" in s and "salt" in s for s in shuffles), shuffles
+    assert not any("dst_vt" in s or "dst#" in s for s in shuffles), shuffles
