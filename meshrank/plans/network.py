@@ -58,8 +58,25 @@ class Network:
         return ["src_vt", "src", "salt"] if self.hot is not None else ["src_vt", "src"]
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Directed edges per bucket that a bucket count aims for.
+EDGES_PER_BUCKET = 2_000_000
+
+
+def default_buckets(spark: SparkSession, tables: NetworkTables, relations=RELATIONS) -> int:
+    """Buckets for a network: about EDGES_PER_BUCKET directed edges each, at least
+    the default parallelism and at most ``spark.sql.shuffle.partitions``.
+
+    The edge count comes from the relation tables' row counts (one job that reads
+    no column data).
+    """
+    parts = [tables.table(r.table).select(F.lit(2 if r.both_ways else 1).alias("d")) for r in relations]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    edges = union.agg(F.sum("d").alias("edges")).first()["edges"] or 0
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = spark.sparkContext.defaultParallelism
+    return max(1, min(most, max(least, math.ceil(edges / EDGES_PER_BUCKET))))
 
 
 def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None = None,
@@ -75,7 +92,7 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
     folder = (folder or fs.fresh_dir(spark, "network")).rstrip("/")
     if fs.exists(spark, folder):
         raise FileExistsError(f"network folder {folder} already exists")
-    buckets = buckets or default_buckets(spark)
+    buckets = buckets or default_buckets(spark, tables, relations)
 
     # Vertex set and degrees; relation rows are validated in this first pass. The
     # vertices are bucketed like the scores of every round, so the first round's
