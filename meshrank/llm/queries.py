@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.llm.chat import example_text, parsed_turns, reply_examples, unescaped
 from meshrank.llm.common import read_table
+from meshrank.llm.context_tree import score_texts
 from meshrank.llm.decontamination import find_benchmark
 from meshrank.llm.hamming import nearest_codes, sign_code
 from meshrank.llm.mixing import mix_sources
 from meshrank.llm.sharding import place
+from meshrank.llm.token_store import read_tokens, write_tokens
+from meshrank.llm.toxicity import learn_lexicon, score_toxicity
+from meshrank.sources import fs
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
@@ -35,6 +41,36 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("leak.items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
 
 
+def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is to a byte model learned from six sevenths of the
+    documents, beside word frequencies from the same part."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    return score_texts(docs, docs.where("not held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to a new store in the shared folder and
+    returns where each document's ids lie, with their checksum. The tokenizer file is
+    `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names."""
+    store = fs.fresh_dir(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), store)
+    return read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from the labels of three
+    quarters of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        F.when(F.col("toxicity") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "n_chars")
