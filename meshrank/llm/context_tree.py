@@ -131,11 +131,12 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Co
         parent[first[d]:first[d + 1]] = first[d - 1] + np.searchsorted(contexts[d - 1], contexts[d] >> np.uint64(8))
     inner = np.unique(parent[1:])
     nodes = kept + len(inner)  # each inner node also has a leaf for all that its kept children leave
-    counts = np.zeros((nodes, 256))
+    counts = np.zeros((nodes, 256), np.float32)
     for d, (c, byte, n) in enumerate(levels):
         counts[first[d] + np.searchsorted(contexts[d], c), byte] = n
     counts[kept:] = counts[inner]
     np.subtract.at(counts, kept + np.searchsorted(inner, parent[1:]), counts[1:kept])
+    np.maximum(counts, 0, out=counts)
     depth = np.repeat(np.arange(len(levels)), np.diff(first))
     depth, parent = np.concatenate([depth, depth[inner] + 1]), np.concatenate([parent, inner])
     leaf = np.ones(nodes, bool)
@@ -153,7 +154,7 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Co
         for start in range(0, 1 << bit, 32):  # decisions handled at once, to bound the memory
             width = 256 >> bit
             block = slice(start * width, min(start + 32, 1 << bit) * width)
-            zero, one = np.moveaxis(counts[:, block].reshape(nodes, -1, 2, width // 2).sum(3), 2, 0)
+            zero, one = np.moveaxis(counts[:, block].reshape(nodes, -1, 2, width // 2).sum(3, dtype=np.float64), 2, 0)
             found = _mixed_estimates(zero, one, parent, leaf, order)
             split = log10[:, block].reshape(nodes, -1, 2, width // 2)
             split[leaf, :, 0] += np.log10(1 - found[leaf])[:, :, None]
@@ -184,17 +185,20 @@ def _mixed_estimates(zero: np.ndarray, one: np.ndarray, parent: np.ndarray, leaf
     return found
 
 
-def _tree(grams: DataFrame) -> ContextTree:
+def _tree(work: WorkTables, grams: DataFrame) -> ContextTree:
     """The tree of the counted byte runs. What comes to the driver is bounded by SHARE
     contexts a depth."""
     total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for d in range(DEPTH + 1):
-        context = F.shiftright("key", 8 * (DEPTH + 1 - d)) if d else F.lit(0).cast("long")
-        counted = grams.groupBy(context.alias("context"), F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("n").alias("n"))
-        kept = counted.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") * SHARE >= total).select("context")
-        rows = counted.join(kept, "context").toArrow()
-        levels.append((rows["context"].to_numpy().astype(np.uint64), rows["byte"].to_numpy(), rows["n"].to_numpy()))
+    levels, context = [], F.shiftright("key", 8)
+    for d in range(DEPTH, -1, -1):
+        # Most contexts are rare; their byte counts stay where they are.
+        kept = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") * SHARE >= total)
+        rows = grams.join(F.broadcast(kept), context == F.col("context")).select("key", "n").toArrow()
+        keys = rows["key"].to_numpy().astype(np.uint64)
+        levels.insert(0, (keys >> np.uint64(8), (keys & np.uint64(255)).astype(int), rows["n"].to_numpy()))
+        if d:
+            shorter = F.shiftleft(F.shiftright("key", 16), 8).bitwiseOR(F.col("key").bitwiseAND(255))
+            grams = work.save(grams.groupBy(shorter.alias("key")).agg(F.sum("n").alias("n")))
     return weighted_tree(levels)
 
 
@@ -216,7 +220,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     usual = words.where(F.col("n") * WORD_SHARE >= tokens).toArrow()
     order = np.argsort(usual["key"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast((
-        _tree(counts.where("not word")), usual["key"].to_numpy().view(np.uint64)[order], np.log10(usual["n"].to_numpy()[order] + 1.0)))
+        _tree(work, counts.where("not word").select("key", "n")), usual["key"].to_numpy().view(np.uint64)[order], np.log10(usual["n"].to_numpy()[order] + 1.0)))
 
     @F.arrow_udf(_SCORED)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

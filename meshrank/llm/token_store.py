@@ -7,7 +7,7 @@ which a directory of counts makes a constant effort.
 
 A store is a Parquet folder. Each row is a block: a run of whole documents in ascending id
 order (ties by text, rows without an id first), with the documents' ids, the ends of their
-tokens in the block, and the codes. `START` of each partition follows from the block sizes.
+tokens in the block, the codes, and how many ids stand before the block in its partition.
 
 A null text counts as empty. Every document ends with END_ID. The tokenizer's control
 strings inside a text are ordinary text.
@@ -16,6 +16,7 @@ strings inside a text are ordinary text.
 from __future__ import annotations
 
 import itertools
+import os
 import re
 from collections.abc import Iterator
 
@@ -29,8 +30,10 @@ from meshrank.llm.words import sliced
 END_ID = 0
 #: Set bits are counted in advance for every so many bytes of a bitmap.
 _STEP = 64
+#: Text that goes into one block.
+_BLOCK_BYTES = 2 << 20
 #: Words of which a task keeps the ids at hand.
-_HELD_WORDS = 300_000
+_HELD_WORDS = 600_000
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -95,43 +98,53 @@ class _Encoder:
     _CUT = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes | None] = {}
+        # Only the first token of a word that follows a space holds that space.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.words: dict[str, bytes | None] = {}  # None: the piece touches white space
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.words]
+    def _learn(self, words: set[str]) -> None:
+        new = words - self.words.keys()
         if len(self.words) + len(new) > _HELD_WORDS:
             self.words.clear()
             new = words
-        new = list(dict.fromkeys(new))
         # Next to other white space, a space is no place to cut: such pieces have no ids.
         clean = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         self.words.update(dict.fromkeys(new))
-        self.words.update(zip(clean, self._ids([" " + w for w in clean])))
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if words and first and not first[-1].isspace():
-            self._learn(words)
+        for at in range(0, len(clean), 20_000):
+            some = clean[at:at + 20_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            starts = (np.append(np.flatnonzero(self._opens[ids]), len(ids)) * 4).tolist()
+            ids = ids.tobytes()
+            self.words.update(zip(some, (ids[a:b] for a, b in zip(starts, starts[1:])), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        cut = [t.split(" ") for t in texts]
+        self._learn(set().union(*(words[1:] for words in cut)))
+        firsts, found = self._ids([words[0] for words in cut]), []
+        for text, words, first in zip(texts, cut, firsts):
             try:
-                return self._ids([first])[0] + b"".join(map(self.words.__getitem__, words))
+                if len(words) > 1 and (not words[0] or words[0][-1].isspace()):
+                    raise TypeError
+                words[0] = ""
+                found.append(b"".join([first, *map(self.words.__getitem__, words[1:])]))
             except TypeError:
-                pass
-        first, *words = self._CUT.split(text)
-        last = words.pop() if words else None
-        self._learn(words)
-        ends = self._ids([first] if last is None else [first, " " + last])
-        return ends[0] + b"".join(map(self.words.__getitem__, words)) + b"".join(ends[1:])
+                found.append(b"".join(self._ids([w if not i else " " + w for i, w in enumerate(self._CUT.split(text))])))
+        return found
 
 
-_BLOCK = "part int, block int, doc_ids array<long>, ends array<long>, codes binary"
+_BLOCK = "part int, before long, doc_ids array<long>, ends array<long>, codes binary"
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -141,17 +154,18 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, count = _Encoder(tokenizer), itertools.count()
+        encoder, before = _Encoder(tokenizer), 0
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for part in sliced(batch, "text"):
-                coded = [encoder.encode(t or "") + end for t in part.column("text").to_pylist()]
+            for part in sliced(batch, "text", _BLOCK_BYTES):
+                coded = [ids + end for ids in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
                 ids = np.frombuffer(b"".join(coded), "<u4")
                 yield pa.record_batch([
-                    pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([next(count)], pa.int32()),
+                    pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([before], pa.int64()),
                     pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                     pa.array([np.cumsum([len(c) // 4 for c in coded])], pa.list_(pa.int64())),
-                    pa.array([pack_ids(ids)], pa.binary())], ["part", "block", "doc_ids", "ends", "codes"])
+                    pa.array([pack_ids(ids)], pa.binary())], ["part", "before", "doc_ids", "ends", "codes"])
+                before += len(ids)
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(blocks, _BLOCK).write.option("compression", "zstd").parquet(path))
@@ -160,14 +174,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
 def token_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks of a store with `start`, the number of ids before each."""
     blocks = spark.read.schema(_BLOCK).parquet(path)
-    sizes = blocks.select("part", "block", F.element_at("ends", -1).alias("n"))
-    # One number per partition comes to the driver; blocks are summed within partitions.
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()
-    before = itertools.accumulate((r.n for r in parts), initial=0)
-    shifts = spark.createDataFrame([(r.part, b) for r, b in zip(parts, before)], "part int, _before long")
-    starts = (sizes.join(F.broadcast(shifts), "part").select("part", "block", (
-        F.col("_before") + F.expr("sum(n) over (partition by part order by block)") - F.col("n")).alias("start")))
-    return blocks.join(starts, ["part", "block"])
+    # One number per partition comes to the driver.
+    parts = blocks.groupBy("part").agg(F.max(F.col("before") + F.element_at("ends", -1)).alias("n")).orderBy("part").collect()
+    shifts = spark.createDataFrame([(r.part, b) for r, b in zip(parts, itertools.accumulate((r.n for r in parts), initial=0))],
+                                   "part int, _shift long")
+    return blocks.join(F.broadcast(shifts), "part").withColumn("start", F.col("before") + F.col("_shift")).drop("_shift")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

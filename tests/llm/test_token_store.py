@@ -34,7 +34,7 @@ def plain():
 @settings(max_examples=400, deadline=None)
 @given(st.text(alphabet="ab1.'s é\n\t\r  \x1c\x85\U0001f600<|>", max_size=14))
 def test_cutting_at_spaces_changes_no_id(plain, text):
-    assert np.frombuffer(_Encoder_once().encode(text), "<u4").tolist() == plain(text)
+    assert np.frombuffer(_Encoder_once().encode([text])[0], "<u4").tolist() == plain(text)
 
 
 def _Encoder_once(held=[]):
