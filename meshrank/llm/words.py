@@ -104,9 +104,9 @@ def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.nda
     for k in range(size):
         live = k < taken
         h[live] = mixed(h[live] * _A + words[begin[live] + k] + np.uint64(k + 1))
-    order = np.lexsort((h, text))
-    h, text = h[order], text[order]
     keep = np.ones(len(h), bool)
-    keep[1:] = (h[1:] != h[:-1]) | (text[1:] != text[:-1])
-    h, text = h[keep], text[keep]
-    return h, np.searchsorted(text, np.arange(len(counts) + 1))
+    for a, b in zip(out_at[:-1].tolist(), out_at[1:].tolist()):
+        h[a:b].sort()
+    keep[1:] = h[1:] != h[:-1]
+    keep[out_at[:-1][n > 0]] = True
+    return h[keep], np.concatenate([[0], np.cumsum(keep)])[out_at]
