@@ -13,6 +13,7 @@ from meshrank.llm.context_tree import score_texts
 from meshrank.llm.decontamination import find_benchmark
 from meshrank.llm.hamming import nearest_codes, sign_code
 from meshrank.llm.mixing import mix_sources
+from meshrank.llm.near_copies import near_copy_groups
 from meshrank.llm.sharding import place
 from meshrank.llm.token_store import read_tokens, write_tokens
 from meshrank.llm.toxicity import learn_lexicon, score_toxicity
@@ -71,6 +72,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("toxicity") >= 0.3, 1).otherwise(0).alias("predicted"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_copy_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "n_chars")
