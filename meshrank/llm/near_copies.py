@@ -31,12 +31,17 @@ from meshrank.llm.words import NOT_SPACE, mixed, shingle_hashes, sliced, word_ha
 
 #: Similarity in percent, and words in a token.
 SIMILAR, WORDS = 75, 5
+#: Length of the parities that are compared before whole sets; a power of two.
+PARITY_BITS = 1 << 11
+#: 64-bit integers of the shorter parities that rule pairs out where they meet.
+_SHORT = 8
 #: Tokens in at least one of so many texts count as common.
-COMMON_SHARE = 1 << 12
+COMMON_SHARE = 1 << 14
 #: Seeds of the orders that the pairs found by the first must also pass.
 _ORDERS = (np.uint64(0x51ED270B), np.uint64(0x2545F491))
-#: Rounds in which nodes meet pivots before the rest is compared pair by pair.
-_PIVOT_ROUNDS = 3
+#: Rounds in which nodes meet pivots before the rest is compared pair by pair, and pivots
+#: that a node meets in a round.
+_PIVOT_ROUNDS, _PIVOTS = 2, 6
 #: Nodes whose texts are fetched by a broadcast of their keys; more are fetched by a shuffle.
 _BROADCAST_KEYS = 1_000_000
 
@@ -115,22 +120,43 @@ def _digests(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_s", digest.asNondeterministic()(F.col("text").cast("binary")))
 
 
+def _parities(tokens: np.ndarray) -> bytes:
+    """For each of PARITY_BITS places, whether an odd number of the tokens falls there. A
+    token that only one of two sets holds changes one bit, so two sets differ in at least
+    as many tokens as their parities in bits."""
+    counts = np.bincount((tokens & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+@F.arrow_udf(BooleanType())
+def _may_be_similar(left: pa.Array, right: pa.Array, size_left: pa.Array, size_right: pa.Array) -> pa.Array:
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (left, right))
+    apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+    m, n = (x.to_numpy().astype(np.int64) for x in (size_left, size_right))
+    return pa.array(((100 + SIMILAR) * apart <= (100 - SIMILAR) * (m + n)) & (100 * np.minimum(m, n) >= SIMILAR * np.maximum(m, n)))
+
+
 def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """`node` and all tokens of its set (`tokens`, sorted) for `nodes` (`node`, `key`: the
-    hash of one text that has the set)."""
+    """`node`, all `tokens` of its set (sorted), their number (`size`), `parities` and
+    the parities of fewer, larger places (`short`) for `nodes` (`node`, `key`: the hash of one text that has the set)."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<size:long,parities:binary,short:array<long>,tokens:binary>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = []
             for part in sliced(pa.record_batch([batch], ["text"]), "text"):
                 flat, at = _sets(part.column(0))
-                found += [flat[a:b].tobytes() for a, b in zip(at, at[1:])]
-            yield pa.array(found, pa.binary())
+                for a, b in zip(at.tolist(), at[1:].tolist()):
+                    parities = _parities(flat[a:b])
+                    short = np.bitwise_xor.reduce(np.frombuffer(parities, np.int64).reshape(-1, _SHORT))
+                    found.append((b - a, parities, short, flat[a:b].tobytes()))
+            yield pa.StructArray.from_arrays([
+                pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()))],
+                ["size", "parities", "short", "tokens"])
 
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     found = texts.join(F.broadcast(nodes) if n <= _BROADCAST_KEYS else nodes, "key")
-    return found.select("node", tokens.asNondeterministic()(F.col("text").cast("binary")).alias("tokens")).dropDuplicates(["node"])
+    return found.select("node", tokens.asNondeterministic()(F.col("text").cast("binary")).alias("_t")).select("node", "_t.*").dropDuplicates(["node"])
 
 
 @F.arrow_udf(BooleanType())
@@ -154,10 +180,13 @@ def _meet(a: np.ndarray, b: np.ndarray, seed: np.uint64) -> bool:
 
 
 def _links(work: WorkTables, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The similar ones among `pairs` (`a`, `b`)."""
-    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("_b"))
-    return work.save(pairs.join(left, "a").join(right, "b").where(_similar("_a", "_b")).select("a", "b"))
+    """The similar ones among `pairs` (`a`, `b`). Parities rule most others out before
+    whole sets move."""
+    side = lambda c, *names: sets.select(F.col("node").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in names])
+    near = work.save(pairs.join(side("a", "size", "parities"), "a").join(side("b", "size", "parities"), "b")
+                     .where(_may_be_similar("parities_a", "parities_b", "size_a", "size_b")).select("a", "b"))
+    return work.save(near.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
+                     .where(_similar("tokens_a", "tokens_b")).select("a", "b"))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -177,14 +206,23 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         member = lists.select("token", "node", F.col("node").alias("root")) if groups is None else (
             lists.join(groups, "node", "left").select("token", "node", F.coalesce("root", "node").alias("root")))
         member = work.save(member)
-        ends = member.groupBy("token").agg(F.min(F.struct("root", "node")).alias("low"), F.max("root").alias("high")).where("low.root != high")
-        if turn < _PIVOT_ROUNDS:
-            met = member.join(ends, "token").where("root != low.root").groupBy("node", F.col("low.node").alias("pivot")).count()
-            pairs = met.groupBy(F.col("node").alias("a")).agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
+        seeds = [turn * _PIVOTS + i for i in range(_PIVOTS)] if turn < _PIVOT_ROUNDS else []
+        drawn = [F.min(F.struct(F.xxhash64("node", F.lit(s)), "root", "node")).alias(f"p{s}") for s in seeds]
+        ends = member.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), *drawn).where("low != high")
+        if seeds:
+            # Texts with many tokens in common draw the same pivots at most of them.
+            pivots = F.array(*[F.struct(F.lit(s).alias("seed"), f"p{s}.root", f"p{s}.node") for s in seeds])
+            met = (member.join(ends.select("token", pivots.alias("_p")), "token").select("node", "root", F.explode("_p").alias("p"))
+                   .where("root != p.root").groupBy("node", "p.seed", F.col("p.node").alias("pivot")).count())
+            pairs = met.groupBy(F.col("node").alias("a"), "seed").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select("a", "b").distinct()
         else:
-            open_ = work.save(member.join(ends.select("token"), "token"))
-            other = open_.select("token", F.col("node").alias("b"), F.col("root").alias("_root"))
-            pairs = open_.join(other, "token").where("root < _root").select(F.col("node").alias("a"), "b").distinct()
+            short = [F.get("short", F.lit(i)).alias(f"q{i}") for i in range(_SHORT)]
+            open_ = work.save(member.join(ends.select("token"), "token").join(sets.select("node", "size", *short), "node"))
+            other = open_.select("token", *[F.col(c).alias(f"_{c}") for c in open_.columns if c != "token"])
+            apart = sum(F.bit_count(F.col(f"q{i}").bitwiseXOR(F.col(f"_q{i}"))).cast("long") for i in range(_SHORT))
+            near = ((F.col("root") < F.col("_root")) & (SIMILAR * F.greatest("size", "_size") <= 100 * F.least("size", "_size"))
+                    & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("size") + F.col("_size"))))
+            pairs = open_.join(other, (open_.token == other.token) & near).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
         new = _links(work, pairs, sets)
         if new.isEmpty():
             continue
