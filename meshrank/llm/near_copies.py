@@ -154,7 +154,7 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                 pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()))],
                 ["size", "parities", "short", "tokens"])
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    texts = docs.select(_row_key().alias("key"), "text")
     found = texts.join(F.broadcast(nodes) if n <= _BROADCAST_KEYS else nodes, "key")
     return found.select("node", tokens.asNondeterministic()(F.col("text").cast("binary")).alias("_t")).select("node", "_t.*").dropDuplicates(["node"])
 
@@ -189,12 +189,10 @@ def _links(work: WorkTables, pairs: DataFrame, sets: DataFrame) -> DataFrame:
                      .where(_similar("tokens_a", "tokens_b")).select("a", "b"))
 
 
-def near_copy_groups(docs: DataFrame) -> DataFrame:
-    """`docs` with `n_shingles`, the size of its set, and `component_id`, the smallest
-    `doc_id` that links lead to, its own included. Columns of these names are replaced."""
-    work = WorkTables(docs.sparkSession, "near-copies")
-    docs = docs.drop("n_shingles", "component_id")
-    rows = work.save(_digests(docs.select("doc_id", "text")).select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "_s.*"))
+def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
+    """Per row of `docs`: `key` (see `_row_key`), `doc_id`, `size` of its set and `root`, the
+    same for all texts of a group and null for texts without words."""
+    rows = work.save(_digests(docs.select("doc_id", "text")).select("doc_id", _row_key().alias("key"), "_s.*"))
     firsts = rows.select("node", F.explode("firsts").alias("token"))
     shared = firsts.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     lists = work.save(firsts.join(shared.select("token"), "token").distinct())
@@ -230,9 +228,29 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         groups = connected(work, links)
     if groups is None:
         groups = docs.sparkSession.createDataFrame([], "node long, root long")
-    found = rows.join(groups, "node", "left").select("key", "doc_id", "size", F.coalesce("root", "node").alias("root"))
+    return rows.join(groups, "node", "left").select("key", "doc_id", "size", F.coalesce("root", "node").alias("root"))
+
+
+def _row_key():
+    return F.xxhash64("doc_id", "text")
+
+
+def near_copy_groups(docs: DataFrame) -> DataFrame:
+    """`docs` with `n_shingles`, the size of its set, and `component_id`, the smallest
+    `doc_id` that links lead to, its own included. Columns of these names are replaced."""
+    docs = docs.drop("n_shingles", "component_id")
+    found = _grouped(WorkTables(docs.sparkSession, "near-copies"), docs)
     least = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    found = (found.join(least, "root", "left").groupBy("key")
-             .agg(F.max("size").alias("n_shingles"), F.max(F.coalesce("least", "doc_id")).alias("component_id")))
-    return (docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(found.withColumnRenamed("key", "_key"), "_key")
-            .drop("_key").withColumn("n_shingles", F.col("n_shingles").cast("long")))
+    found = (found.join(least, "root", "left").groupBy(F.col("key").alias("_key"))
+             .agg(F.max("size").cast("long").alias("n_shingles"), F.max(F.coalesce("least", "doc_id")).alias("component_id")))
+    return docs.withColumn("_key", _row_key()).join(found, "_key").drop("_key")
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """`docs` with one row of each group of near copies: that with the smallest `doc_id`.
+    Texts without words belong to no group; of their rows, only repeated ones go."""
+    found = _grouped(WorkTables(docs.sparkSession, "near-copies"), docs)
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = found.where("root is not null").groupBy("root").agg(F.min(first).alias("first")).select(F.col("first.key").alias("_key"))
+    kept = kept.unionByName(found.where("root is null").select(F.col("key").alias("_key"))).distinct()
+    return docs.withColumn("_key", _row_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -14,6 +14,7 @@ from meshrank.llm.decontamination import find_benchmark
 from meshrank.llm.hamming import nearest_codes, sign_code
 from meshrank.llm.mixing import mix_sources
 from meshrank.llm.near_copies import near_copy_groups
+from meshrank.llm.repeats import remove_repeats
 from meshrank.llm.sharding import place
 from meshrank.llm.token_store import read_tokens, write_tokens
 from meshrank.llm.toxicity import learn_lexicon, score_toxicity
@@ -78,6 +79,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copy_groups(docs).select("doc_id", "n_shingles", "component_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur elsewhere."""
+    found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.octet_length("repeats.kept").cast("long")
+    return found.select("doc_id", "repeats.n_bytes", (F.col("repeats.n_bytes") - kept).alias("n_removed"),
+                        (F.size("repeats.removed") / 2).cast("long").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "n_chars")

@@ -5,7 +5,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from meshrank.llm.near_copies import first_tokens, near_copy_groups
+from meshrank.llm.near_copies import first_tokens, near_copy_groups, without_near_copies
 from rows import documents, odd_texts, prose, words
 
 
@@ -57,6 +57,12 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(mine, key=str) == sorted(want, key=str)
     assert len({c for _, _, c in mine}) < len(mine) - 60
 
+    kept = without_near_copies(docs)
+    assert kept.columns == docs.columns
+    groups = {c for _, n, c in mine if n}
+    empty = {k for k, n, _ in mine if not n}
+    assert sorted(r.doc_id for r in kept.select("doc_id").where("doc_id is not null").collect()) == sorted((groups | empty) - {None})
+
 
 def test_nothing_to_join(spark):
     docs = documents(spark, [prose(i, 30, 9000) for i in range(5)])
