@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 def name_form(name: Column) -> Column:
     """A name folded for comparison: lower case, each run of white space (any
-    Unicode space included) turned into one space, no leading or trailing space."""
-    return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
+    Unicode space included) turned into one space, no leading or trailing space. Each letter is lowered by itself: İ gives i, and Σ gives σ
+    also at a word's end."""
+    return F.trim(F.regexp_replace(F.lower(F.translate(name, "İΣ", "iσ")), r"(?U)\s+", " "))
 
 
 def tsv_field(value: Column) -> Column:

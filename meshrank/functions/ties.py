@@ -3,7 +3,7 @@
 Scores that are equal in exact arithmetic can differ in their last bits,
 depending on the order in which partial sums were added. For places and top-k
 lists, values are compared by their sign and the base-10 logarithm of their
-magnitude rounded to 12 decimals, so values within about 1e-12 relative of each
+magnitude rounded to 13 decimals, so values within about 1e-13 relative of each
 other share a place instead of being ranked by rounding noise.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOG_DECIMALS = 12
+LOG_DECIMALS = 13
 
 
 def tie_sign(value: Column) -> Column:

@@ -97,9 +97,8 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
     # Vertex set and degrees; relation rows are validated in this first pass. The
     # vertices are bucketed like the scores of every round, so the first round's
     # scores need no shuffle either.
-    # The aggregate is already hash-partitioned on the bucket keys.
     write_bucketed(vertex_stats(tables, relations, vertex_types=vertex_types), f"{folder}/vertices",
-                   VERTEX_KEYS, buckets, shuffle=False)
+                   VERTEX_KEYS, buckets)
     vertices = open_bucketed(spark, f"{folder}/vertices", VERTEX_DDL, VERTEX_KEYS, buckets)
 
     stats = vertices.agg(F.sum("out_edges").alias("edges"), F.max("out_edges").alias("max_out")).first()
@@ -110,8 +109,7 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
     hot = None
     if max_out > threshold:
         # At most total_edges / threshold <= buckets rows: safe to broadcast. The
-        # salt is drawn over a plain file scan (no shuffle upstream), so a retried
-        # task sees the same rows in the same order and draws the same salts.
+        # salt is a hash of the edge's other end, so a retried task salts alike.
         (vertices.where(F.col("out_edges") > threshold)
          .select("vt", "local_id", F.ceil(F.col("out_edges") / threshold).cast("int").alias("fanout"))
          .write.mode("errorifexists").parquet(f"{folder}/hot"))
@@ -119,7 +117,7 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
         edges = (edges.join(F.broadcast(hot.withColumnRenamed("vt", "src_vt").withColumnRenamed("local_id", "src")),
                             ["src_vt", "src"], "left")
                  .withColumn("salt", F.when(F.col("fanout").isNull(), F.lit(0))
-                             .otherwise(F.floor(F.rand(17) * F.col("fanout")).cast("int")))
+                             .otherwise(F.pmod(F.xxhash64("dst_vt", "dst"), F.col("fanout")).cast("int")))
                  .drop("fanout"))
     else:
         edges = edges.withColumn("salt", F.lit(0))

@@ -179,7 +179,7 @@ def restart_rounds(net: Network, run_dir: str, rounds: int, skip_boundary_ids: b
         last += 1
     if last == rounds:
         return RunResult(run_dir, rounds)
-    start = read_snapshot(net.spark, round_path(run_dir, last)) if last else None
+    start = attach_scores(net, read_snapshot(net.spark, round_path(run_dir, last))) if last else None
     return run_rounds(net, run_dir, rounds - last, start=start, first_round=last + 1,
                       skip_boundary_ids=skip_boundary_ids)
 

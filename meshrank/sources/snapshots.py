@@ -26,7 +26,7 @@ from meshrank.sources import fs
 from meshrank.sources.buckets import open_bucketed, write_bucketed
 
 SNAPSHOT_COLUMNS = ("vtype", "local_id", "score")
-_LINE = r"^\((-?[0-9]+),([^,()\s]+)\)$"
+_LINE = r"^\((-?[0-9]+),([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\)$"
 
 
 def fits_text_layout(scores: DataFrame) -> bool:
@@ -90,7 +90,7 @@ def publish_bucketed_scores(spark: SparkSession, scores: DataFrame, path: str, b
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     rows = scores.select("vt", type_name("vt").alias("vtype"), "local_id", "score")
-    write_bucketed(rows, staging, SCORE_KEYS, buckets, shuffle=False)
+    write_bucketed(rows, staging, SCORE_KEYS, buckets)
     fs.rename(spark, staging, path)
     return open_bucketed(spark, path, SCORE_DDL, SCORE_KEYS, buckets)
 

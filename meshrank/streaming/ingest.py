@@ -37,6 +37,11 @@ def publish_batch(spark: SparkSession, df: DataFrame, folder: str, batch_id: int
     return True
 
 
+#: Files older than this against the newest one are skipped by Spark's file streams; far
+#: beyond any delivery delay, so that late files count.
+MAX_FILE_AGE = "36500d"
+
+
 def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     """All published batches of a folder, with their ``batch`` number; None if none."""
     if not any(n.startswith("batch=") for n in fs.list_names(spark, folder)):
@@ -46,7 +51,7 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def relation_stream(spark: SparkSession, table: str, source: str) -> DataFrame:
     """A relation table's delivery folder as a stream of rows, in file order."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", 64).parquet(source)
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(maxFilesPerTrigger=64, maxFileAge=MAX_FILE_AGE).parquet(source)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -139,7 +144,7 @@ def stream_round_snapshots(spark: SparkSession, run_dir: str, history: str, chec
     restarts. Runs until the files present have been processed.
     """
     schema = "vtype string, local_id bigint, score double"
-    snaps = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    snaps = (spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=MAX_FILE_AGE)
              .option("pathGlobFilter", "*.parquet").parquet(run_dir)
              .select(F.regexp_extract(F.col("_metadata.file_path"), r"/round=(\d+)/", 1).cast("int").alias("round"),
                      *SNAPSHOT_COLUMNS))
