@@ -13,6 +13,7 @@ Null texts count as empty. Texts shorter than LENGTH hold no such string and sta
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,11 +107,19 @@ def _repeated_starts(stretches: list[bytes], starts: list[int]) -> list[np.ndarr
 
 def _sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come landmark by landmark. Landmarks are gathered until there is enough to sort."""
-    held: list[tuple[int, int, int, bytes]] = []
+    held: list[tuple[int, int, int, bytes, int]] = []
     size, last = 0, None
 
     def out() -> pa.RecordBatch:
-        masks = _repeated_starts([h[3] for h in held], [h[1] for h in held])
+        # Strings of one stretch differ (their landmark lies elsewhere in each), so a
+        # landmark with a single stretch needs no sort.
+        alike = Counter(h[4] for h in held)
+        several = [i for i, h in enumerate(held) if alike[h[4]] > 1]
+        masks = [np.zeros(h[1], bool) for h in held]
+        if several:
+            found = _repeated_starts([held[i][3] for i in several], [held[i][1] for i in several])
+            for i, mask in zip(several, found):
+                masks[i] = mask
         packed = [np.packbits(m | (h[2] > 1)).tobytes() for m, h in zip(masks, held)]
         return pa.record_batch([pa.array([h[0] for h in held], pa.int64()), pa.array(packed, pa.binary())], ["stretch", "mask"])
 
@@ -120,7 +129,7 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if landmark != last and size > _SORT_BYTES:
                 yield out()
                 held, size = [], 0
-            held.append((stretch, starts, n, data))
+            held.append((stretch, starts, n, data, landmark))
             size, last = size + len(data), landmark
     if held:
         yield out()
