@@ -34,6 +34,8 @@ SHARE = 1 << 16
 WORD_SHARE = 1 << 20
 #: Ends a text; no UTF-8 text holds this byte.
 _END = 255
+#: Text bytes counted or scored at once; every byte takes about 50 while it is worked on.
+_SLICE_BYTES = 2 << 20
 _END_WORD = np.uint64(0)
 
 
@@ -71,7 +73,7 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], ["word", "key", "n"])
 
     for batch in batches:
-        for part in sliced(batch, "text"):
+        for part in sliced(batch, "text", _SLICE_BYTES):
             texts = part.column("text")
             data, starts = _marked(texts)
             spots = _coded(data, starts, np.diff(np.append(starts, len(data))) - DEPTH)
@@ -102,8 +104,9 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    """`child[node * 256 + byte]`: the node one byte further back (itself at a leaf);
-    `log10[leaf * 256 + byte]`: the logarithm of the byte's probability."""
+    """Inner nodes come first, then the leaves. `child[node * 256 + byte]`: the node one
+    byte further back from an inner node; `log10[leaf * 256 + byte]`: the logarithm of the
+    byte's probability, with leaves counted from 0."""
 
     child: np.ndarray
     log10: np.ndarray
@@ -113,10 +116,12 @@ class ContextTree:
         data, starts = _marked(texts)
         sizes = np.diff(np.append(starts, len(data))) - DEPTH
         spots = _coded(data, starts, sizes)
-        node = np.zeros(len(spots), np.int32)
+        node, inner = np.zeros(len(spots), np.int32), len(self.child) // 256
+        below = np.arange(len(spots))
         for back in range(1, DEPTH + 1):
-            node = self.child[node * 256 + data[spots - back]]
-        own = self.log10[node * 256 + data[spots]].astype(np.float64)
+            below = below[node[below] < inner]
+            node[below] = self.child[node[below] * 256 + data[spots[below] - back]]
+        own = self.log10[(node - inner) * 256 + data[spots]].astype(np.float64)
         return np.add.reduceat(own, np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])) if len(sizes) else np.zeros(0)
 
 
@@ -142,13 +147,13 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Co
     leaf = np.ones(nodes, bool)
     leaf[inner] = False
 
-    own = np.arange(nodes, dtype=np.int32)
-    child = np.repeat(own[:, None], 256, 1)
-    child[inner] = own[kept:, None]
+    place = np.zeros(nodes, np.int32)
+    place[inner], place[leaf] = np.arange(len(inner)), np.arange(len(inner), nodes)
+    child = np.repeat(place[kept:, None], 256, 1)
     for d in range(1, len(levels)):
-        child[parent[first[d]:first[d + 1]], (contexts[d] & np.uint64(255)).astype(int)] = own[first[d]:first[d + 1]]
+        child[place[parent[first[d]:first[d + 1]]], (contexts[d] & np.uint64(255)).astype(int)] = place[first[d]:first[d + 1]]
 
-    log10 = np.zeros((nodes, 256), np.float32)
+    log10 = np.zeros((nodes - len(inner), 256), np.float32)
     order = [np.flatnonzero(depth == d) for d in range(depth.max() + 1)]
     for bit in range(8):
         for start in range(0, 1 << bit, 32):  # decisions handled at once, to bound the memory
@@ -156,10 +161,10 @@ def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Co
             block = slice(start * width, min(start + 32, 1 << bit) * width)
             zero, one = np.moveaxis(counts[:, block].reshape(nodes, -1, 2, width // 2).sum(3, dtype=np.float64), 2, 0)
             found = _mixed_estimates(zero, one, parent, leaf, order)
-            split = log10[:, block].reshape(nodes, -1, 2, width // 2)
-            split[leaf, :, 0] += np.log10(1 - found[leaf])[:, :, None]
-            split[leaf, :, 1] += np.log10(found[leaf])[:, :, None]
-            log10[:, block] = split.reshape(nodes, -1)
+            split = log10[:, block].reshape(len(log10), -1, 2, width // 2)
+            split[:, :, 0] += np.log10(1 - found[leaf])[:, :, None]
+            split[:, :, 1] += np.log10(found[leaf])[:, :, None]
+            log10[:, block] = split.reshape(len(log10), -1)
     return ContextTree(child.ravel(), log10.ravel())
 
 
@@ -227,7 +232,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         tree, known, weight = shared.value
         for batch in batches:
             parts = []
-            for part in sliced(pa.record_batch([batch], ["text"]), "text"):
+            for part in sliced(pa.record_batch([batch], ["text"]), "text", _SLICE_BYTES):
                 texts = part.column(0)
                 hashes, at = word_hashes(texts, NOT_SPACE)
                 n = np.diff(at)
