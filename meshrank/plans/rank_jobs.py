@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import global_id, outside_block, type_name
-from meshrank.functions.numbers import reported
 from meshrank.operators.graph import with_type_name
 from meshrank.plans.network import Network, load_network
 from meshrank.plans.ranking import (RunResult, attach_scores, read_snapshot, restart_rounds, round_path,
@@ -20,12 +19,13 @@ from meshrank.schema import ID_BLOCK, RELATION
 from meshrank.sources import fs
 from meshrank.sources.snapshots import publish_scores
 from meshrank.sources.tables import NetworkTables, load_tables
+from meshrank.sources.tsv import read_ranking_tables
 
 FLAGSHIP_ROUNDS = 3
 
 
 def _named(scores: DataFrame) -> DataFrame:
-    return with_type_name(scores).select("vtype", "local_id", reported("score").alias("score"))
+    return with_type_name(scores).select("vtype", "local_id", "score")
 
 
 def flagship_run(spark: SparkSession, tables: NetworkTables, rounds: int = FLAGSHIP_ROUNDS,
@@ -37,23 +37,28 @@ def flagship_run(spark: SparkSession, tables: NetworkTables, rounds: int = FLAGS
 
 
 def launch(spark: SparkSession, table_folder: str, previous: str | None, output: str, round_number: int,
-           table_layout: str = "parquet", snapshot_layout: str = "parquet") -> DataFrame:
+           table_layout: str = "parquet", snapshot_layout: str = "parquet",
+           block: int = ID_BLOCK) -> DataFrame:
     """One round as one launch, the way chained launches run a ranking.
 
     Round 1 starts every vertex at 1.0 and ignores ``previous``; any other round
     number resumes from the snapshot folder ``previous``. The new snapshot is
-    written to ``output``, which must not exist. Returns the new scores.
+    written to ``output``, which must not exist. Text snapshots number the vertices in
+    id blocks of size ``block``. Returns the new scores.
     """
-    tables = load_tables(spark, table_folder, table_layout)
+    if fs.exists(spark, output):
+        raise FileExistsError(f"snapshot folder {output} already exists")
+    tables = (read_ranking_tables(spark, table_folder) if table_layout == "tsv"
+              else load_tables(spark, table_folder, table_layout))
     net = load_network(spark, tables)
     if round_number == 1:
         start = initial_scores(net)
     else:
         if previous is None:
             raise ValueError("a round other than 1 needs the previous snapshot folder")
-        start = attach_scores(net, read_snapshot(spark, previous))
-    publish_scores(spark, with_type_name(round_scores(net, start)), output, snapshot_layout)
-    return _named(read_snapshot(spark, output))
+        start = attach_scores(net, read_snapshot(spark, previous, block))
+    publish_scores(spark, with_type_name(round_scores(net, start)), output, snapshot_layout, block)
+    return _named(read_snapshot(spark, output, block))
 
 
 def rank_cold_start(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,6 +72,21 @@ def rank_resume(spark: SparkSession, folder: str, previous: str, output: str | N
     return launch(spark, folder, previous, output or fs.fresh_dir(spark, "snapshot"), round_number)
 
 
+def rank_text_folder(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS, block: int = ID_BLOCK,
+                     run_dir: str | None = None) -> DataFrame:
+    """Chained launches over a folder in the tab-separated layout, one round each.
+
+    Every launch writes a text snapshot, ``launch-1`` and so on in ``run_dir``, from
+    which the next one starts. Returns the last snapshot."""
+    run_dir = (run_dir or fs.fresh_dir(spark, "launches")).rstrip("/")
+    scores = previous = None
+    for r in range(1, rounds + 1):
+        output = f"{run_dir}/launch-{r}"
+        scores = launch(spark, folder, previous, output, r, "tsv", "text", block)
+        previous = output
+    return scores
+
+
 def rank_iterate(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS,
                  run_dir: str | None = None) -> DataFrame:
     """``rounds`` chained rounds from 1.0; returns the scores after the last one."""
@@ -94,7 +114,7 @@ def rank_citations_only(spark: SparkSession, folder: str, rounds: int = FLAGSHIP
     net = load_network(spark, load_tables(spark, folder), relations=(RELATION["cites"],),
                        vertex_types=("paper",))
     result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds)
-    return result.scores(spark).select("local_id", reported("score").alias("score"))
+    return result.scores(spark).select("local_id", "score")
 
 
 def rank_distinct_deliveries(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
@@ -117,7 +137,7 @@ def rank_tables_with_global_ids(spark: SparkSession, tables: NetworkTables, roun
         raise ValueError(f"local id outside [0, {ID_BLOCK}): {bad[0]['vtype']} {bad[0]['local_id']}")
     result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds, skip_boundary_ids=skip_boundary_ids)
     return result.scores(spark).select(global_id("vt", "local_id", ID_BLOCK).alias("id"),
-                                       reported("score").alias("score"))
+                                       "score")
 
 
 def rank_reference_bounds(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:

@@ -22,7 +22,7 @@ from meshrank.functions.ids import type_code
 from meshrank.operators.graph import with_type_name
 from meshrank.operators.rounds import message, normalize_by_type
 from meshrank.plans.network import Network
-from meshrank.schema import TYPE_CODE
+from meshrank.schema import ID_BLOCK, TYPE_CODE
 from meshrank.sources import fs
 from meshrank.sources.snapshots import publish_bucketed_scores, publish_scores, read_scores
 
@@ -94,9 +94,9 @@ def completed_rounds(spark: SparkSession, run_dir: str) -> list[int]:
     return sorted(rounds)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, block: int = ID_BLOCK) -> DataFrame:
     """A snapshot folder as ``vt, local_id, score``."""
-    return read_scores(spark, path).select(type_code("vtype").alias("vt"), "local_id", "score")
+    return read_scores(spark, path, block).select(type_code("vtype").alias("vt"), "local_id", "score")
 
 
 def attach_scores(net: Network, snapshot: DataFrame) -> DataFrame:

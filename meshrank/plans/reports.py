@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshrank.functions.numbers import reported
 from meshrank.functions.ties import descending, tie_magnitude, tie_sign
 from meshrank.functions.topk import top_k
 from meshrank.operators.graph import vertex_labels, with_type_name
@@ -51,7 +50,7 @@ def top_vertices_per_type(spark: SparkSession, folder: str, k: int = 10) -> Data
     labels = _labels(tables)
     # At most k rows per type: broadcast them to the labels instead of shuffling labels.
     return (labels.join(F.broadcast(top), ["vtype", "local_id"], "right")
-            .select("vtype", F.col("rank").cast("int"), "local_id", reported("score").alias("score"), "label"))
+            .select("vtype", F.col("rank").cast("int"), "local_id", "score", "label"))
 
 
 def _label_rows(tables: NetworkTables, vtype: str, label: str, extra: str) -> DataFrame:
@@ -75,7 +74,7 @@ def scores_with_payload(spark: SparkSession, folder: str) -> DataFrame:
     return (scores.join(_labels(tables), ["vtype", "local_id"], "left")
             .join(affi, ["vtype", "local_id"], "left")
             .join(year, ["vtype", "local_id"], "left")
-            .select("vtype", "local_id", reported("score").alias("score"), "listed", "label", "author_affi", "year"))
+            .select("vtype", "local_id", "score", "listed", "label", "author_affi", "year"))
 
 
 def org_author_influence(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,8 +93,8 @@ def org_author_influence(spark: SparkSession, folder: str) -> DataFrame:
         best.alias("_best"))
     otype = tables.orgs.groupBy(F.col("local_id").alias("org")).agg(F.min("otype").alias("otype"))
     return (per_org.join(otype, "org", "left").join(orgs, "org", "left")
-            .select("org", "otype", "authors", reported("author_score_sum").alias("author_score_sum"),
-                    F.col("_best.author").alias("top_author"), reported("org_score").alias("org_score")))
+            .select("org", "otype", "authors", "author_score_sum",
+                    F.col("_best.author").alias("top_author"), "org_score"))
 
 
 def venue_year_influence(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +112,8 @@ def venue_year_influence(spark: SparkSession, folder: str) -> DataFrame:
     per = pubs.groupBy("venue", "year").agg(F.count(F.lit(1)).alias("papers"),
                                             F.sum("p_score").alias("paper_score_sum"))
     return per.join(venues, "venue", "left").select("venue", "year", "papers",
-                                                    reported("paper_score_sum").alias("paper_score_sum"),
-                                                    reported("venue_score").alias("venue_score"))
+                                                    "paper_score_sum",
+                                                    "venue_score")
 
 
 def author_influence_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -132,7 +131,7 @@ def author_influence_report(spark: SparkSession, folder: str, output: str | None
             .agg(F.countDistinct("org").alias("orgs")))
     names = _labels(tables).where(F.col("vtype") == "author").select("local_id", F.col("label").alias("name"))
     report = (placed.join(names, "local_id", "left").join(metrics, "local_id", "left").join(orgs, "local_id", "left")
-              .select("local_id", "name", reported("score").alias("score"), "place",
+              .select("local_id", "name", "score", "place",
                       F.coalesce("paper_count", F.lit(0)).cast("long").alias("paper_count"),
                       F.coalesce("citation_count", F.lit(0)).cast("long").alias("citation_count"),
                       F.coalesce("h_index", F.lit(0)).cast("int").alias("h_index"),
@@ -147,7 +146,7 @@ def score_history(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUND
     _, result = flagship_run(spark, load_tables(spark, folder), rounds)
     history = round_history(spark, result)
     return with_places(spark, history, ["round", "vtype"], "score").select(
-        "round", "vtype", "local_id", reported("score").alias("score"), "place")
+        "round", "vtype", "local_id", "score", "place")
 
 
 def round_changes(spark: SparkSession, result: RunResult) -> DataFrame:
@@ -163,8 +162,8 @@ def round_changes(spark: SparkSession, result: RunResult) -> DataFrame:
         parts.append(diff.groupBy("vt").agg(F.sum("d").alias("total_change"), F.max("d").alias("max_change"))
                      .select(F.lit(r).alias("round"), "vt", "total_change", "max_change"))
     out = reduce(DataFrame.unionByName, parts)
-    return with_type_name(out).select("round", "vtype", reported("total_change").alias("total_change"),
-                                      reported("max_change").alias("max_change"))
+    return with_type_name(out).select("round", "vtype", "total_change",
+                                      "max_change")
 
 
 def round_score_changes(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
@@ -178,6 +177,6 @@ def type_score_summary(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_
     _, result = flagship_run(spark, load_tables(spark, folder), rounds)
     history = round_history(spark, result)
     return history.groupBy("round", "vtype").agg(
-        F.count(F.lit(1)).alias("vertices"), reported(F.sum("score")).alias("total"),
-        reported(F.min("score")).alias("min_score"), reported(F.max("score")).alias("max_score"))
+        F.count(F.lit(1)).alias("vertices"), F.sum("score").alias("total"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import type_code
-from meshrank.functions.numbers import reported
 from meshrank.operators import graph, rounds
 from meshrank.plans.structure import build_graph_of
 from meshrank.schema import RELATION
@@ -32,7 +31,7 @@ def sum_messages_of(tables: NetworkTables, scores: DataFrame) -> DataFrame:
     """Per destination vertex, the sum of the messages it receives under ``scores``."""
     msgs = rounds.edge_messages(graph.directed_edges(tables), _coded(scores))
     return graph.with_type_name(rounds.sum_messages(msgs)).select("vtype", "local_id",
-                                                                  reported("msg_sum").alias("msg_sum"))
+                                                                  "msg_sum")
 
 
 def apply_citation_messages(tables: NetworkTables, scores: DataFrame) -> DataFrame:
@@ -42,13 +41,13 @@ def apply_citation_messages(tables: NetworkTables, scores: DataFrame) -> DataFra
     papers = graph.vertex_stats(tables, cites, checked=False, vertex_types=("paper",)).select("vt", "local_id")
     start = papers.join(_coded(scores), ["vt", "local_id"], "left")
     msgs = rounds.edge_messages(graph.directed_edges(tables, cites), start)
-    return rounds.apply_messages(start, rounds.sum_messages(msgs)).select("local_id", reported("raw").alias("raw"))
+    return rounds.apply_messages(start, rounds.sum_messages(msgs)).select("local_id", "raw")
 
 
 def normalize_scores(scores: DataFrame) -> DataFrame:
     """``scores`` divided by their type's sum; fails if a type sums to 0."""
     out = rounds.normalize_by_type(_coded(scores), "score")
-    return graph.with_type_name(out).select("vtype", "local_id", reported("score").alias("score"))
+    return graph.with_type_name(out).select("vtype", "local_id", "score")
 
 
 def attach_snapshot(tables: NetworkTables, snapshot: DataFrame) -> DataFrame:

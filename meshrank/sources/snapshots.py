@@ -4,8 +4,8 @@ Two layouts are supported:
 
 * ``parquet``: records ``vtype, local_id, score`` (the default; exact and typed);
 * ``text``: one ``(id,score)`` line per vertex with the global ids of the classic
-  layout (``local_id + k * 10,000,000``). It needs every local id in
-  ``[0, 10,000,000)``. Spark writes a double as its shortest round-tripping
+  layout (``local_id + k * block``, by default 10,000,000). It needs every local id in
+  ``[0, block)``. Spark writes a double as its shortest round-tripping
   decimal or exponent form (``1.234E-5``), so scores read back bit for bit.
 
 A snapshot is published atomically: it is written into a hidden staging folder
@@ -29,23 +29,23 @@ SNAPSHOT_COLUMNS = ("vtype", "local_id", "score")
 _LINE = r"^\((-?[0-9]+),([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\)$"
 
 
-def fits_text_layout(scores: DataFrame) -> bool:
+def fits_text_layout(scores: DataFrame, block: int = ID_BLOCK) -> bool:
     """True if every local id fits the classic id blocks (one small aggregate)."""
-    row = scores.agg(F.max(outside_block("local_id", ID_BLOCK).cast("int")).alias("bad")).first()
+    row = scores.agg(F.max(outside_block("local_id", block).cast("int")).alias("bad")).first()
     return not row["bad"]
 
 
-def _text_lines(scores: DataFrame) -> DataFrame:
+def _text_lines(scores: DataFrame, block: int) -> DataFrame:
     vt = type_code("vtype")
-    bad = outside_block("local_id", ID_BLOCK) | vt.isNull()
+    bad = outside_block("local_id", block) | vt.isNull()
     gid = F.when(bad, F.raise_error(F.concat(F.lit("vertex does not fit the text layout: "),
                                              F.col("vtype"), F.lit(" "), F.col("local_id").cast("string"))))\
-        .otherwise(global_id(vt, "local_id", ID_BLOCK))
+        .otherwise(global_id(vt, "local_id", block))
     return scores.select(F.concat(F.lit("("), gid.cast("string"), F.lit(","),
                                   F.col("score").cast("string"), F.lit(")")).alias("value"))
 
 
-def write_scores(scores: DataFrame, path: str, layout: str = "parquet") -> str:
+def write_scores(scores: DataFrame, path: str, layout: str = "parquet", block: int = ID_BLOCK) -> str:
     """Write ``vtype, local_id, score`` rows to a new folder; refuses an existing one.
 
     ``layout`` is ``parquet``, ``text`` or ``auto`` (text when every local id fits
@@ -53,9 +53,9 @@ def write_scores(scores: DataFrame, path: str, layout: str = "parquet") -> str:
     """
     scores = scores.select(*SNAPSHOT_COLUMNS)
     if layout == "auto":
-        layout = "text" if fits_text_layout(scores) else "parquet"
+        layout = "text" if fits_text_layout(scores, block) else "parquet"
     if layout == "text":
-        _text_lines(scores).write.mode("errorifexists").text(path)
+        _text_lines(scores, block).write.mode("errorifexists").text(path)
     elif layout == "parquet":
         scores.write.mode("errorifexists").parquet(path)
     else:
@@ -63,13 +63,14 @@ def write_scores(scores: DataFrame, path: str, layout: str = "parquet") -> str:
     return layout
 
 
-def publish_scores(spark: SparkSession, scores: DataFrame, path: str, layout: str = "parquet") -> str:
+def publish_scores(spark: SparkSession, scores: DataFrame, path: str, layout: str = "parquet",
+                   block: int = ID_BLOCK) -> str:
     """Write a snapshot under a staging name, then rename it to ``path`` once committed."""
     if fs.exists(spark, path):
         raise FileExistsError(f"snapshot folder {path} already exists")
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    used = write_scores(scores, staging, layout)
+    used = write_scores(scores, staging, layout, block)
     fs.rename(spark, staging, path)
     return used
 
@@ -95,7 +96,7 @@ def publish_bucketed_scores(spark: SparkSession, scores: DataFrame, path: str, b
     return open_bucketed(spark, path, SCORE_DDL, SCORE_KEYS, buckets)
 
 
-def scan_scores(spark: SparkSession, path: str) -> DataFrame:
+def scan_scores(spark: SparkSession, path: str, block: int = ID_BLOCK) -> DataFrame:
     """Read a text snapshot of ``(id,score)`` lines into ``vtype, local_id, score``.
 
     The type comes from the id's block. A line of any other form, or an id outside
@@ -109,11 +110,11 @@ def scan_scores(spark: SparkSession, path: str) -> DataFrame:
         F.when(ok, gid).otherwise(F.raise_error(F.concat(F.lit("not a score line: "), F.col("value"))))
         .cast("long").alias("id"),
         num.cast("double").alias("score"))
-    vt = code_of_global_id("id", ID_BLOCK)
+    vt = code_of_global_id("id", block)
     checked_vt = F.when(vt.isNull(), F.raise_error(F.concat(F.lit("id outside the vertex blocks: "),
                                                             F.col("id").cast("string")))).otherwise(vt)
     return parsed.select(type_name(checked_vt).alias("vtype"),
-                         (F.col("id") - vt.cast("long") * F.lit(ID_BLOCK)).alias("local_id"),
+                         (F.col("id") - vt.cast("long") * F.lit(block)).alias("local_id"),
                          "score")
 
 
@@ -122,8 +123,8 @@ def snapshot_layout(spark: SparkSession, path: str) -> str:
     return "parquet" if any(n.endswith(".parquet") for n in names) else "text"
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
+def read_scores(spark: SparkSession, path: str, block: int = ID_BLOCK) -> DataFrame:
     """Read a snapshot in either layout as ``vtype, local_id, score``."""
     if snapshot_layout(spark, path) == "parquet":
         return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
-    return scan_scores(spark, path)
+    return scan_scores(spark, path, block)

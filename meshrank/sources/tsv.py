@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.text import tsv_field
-from meshrank.schema import RELATIONS, TABLE_SCHEMAS, VERTEX_TABLES
+from meshrank.schema import RELATION_BY_TABLE, RELATIONS, TABLE_SCHEMAS, VERTEX_TABLES
 from meshrank.sources import fs
 from meshrank.sources.tables import NetworkTables
 
@@ -136,6 +136,25 @@ def read_tsv_tables(spark: SparkSession, folder: str) -> NetworkTables:
                                               extra_fields_allowed=t in relation_tables))
 
 
+def read_ranking_tables(spark: SparkSession, folder: str) -> NetworkTables:
+    """What a ranking needs of a folder in the classic layout: field 0 of vertex lines, and
+    the ends and weights (fields 1 to 3) of relation lines. All other fields may hold
+    anything or be missing; ``row_id`` is null."""
+
+    def load(table: str) -> DataFrame:
+        file = FILE_OF_TABLE[table]
+        if table not in RELATION_BY_TABLE:
+            first = F.substring_index("value", "\t", 1)
+            return spark.read.text(_path(folder, file)).select(
+                _strict_long(first, f"{file}: field 0 is not an integer").alias("local_id"))
+        rel = RELATION_BY_TABLE[table]
+        weight = [F.col("weight").alias(rel.weight_col)] if rel.weight_col else []
+        return _edges(spark, folder, [rel]).select(F.lit(None).cast("long").alias("row_id"), F.col("src").alias(rel.src_col),
+                                                   F.col("dst").alias(rel.dst_col), *weight)
+
+    return NetworkTables(load)
+
+
 def tsv_lines(df: DataFrame) -> DataFrame:
     """Rows as tab-joined lines (``value``), fields in column order."""
     return df.select(F.concat_ws("\t", *[tsv_field(F.col(c)) for c in df.columns]).alias("value"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meshrank.functions.numbers import reported
 from meshrank.operators.graph import directed_edges, with_type_name
 from meshrank.plans.rank_jobs import flagship_run
 from meshrank.schema import RELATION_BY_TABLE, TABLE_SCHEMAS
@@ -153,7 +152,7 @@ def stream_round_snapshots(spark: SparkSession, run_dir: str, history: str, chec
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    return spark.read.parquet(history).select("round", "vtype", "local_id", reported("score").alias("score"))
+    return spark.read.parquet(history).select("round", "vtype", "local_id", "score")
 
 
 def _arrivals(spark: SparkSession, table: str, source: str) -> DataFrame:
@@ -216,4 +215,4 @@ def latest_scores(spark: SparkSession, work: str) -> DataFrame:
     scores_dir = f"{work.rstrip('/')}/scores"
     last = _next_scores_batch(spark, scores_dir) - 1
     return spark.read.parquet(f"{scores_dir}/batch={last}").select("vtype", "local_id",
-                                                                   reported("score").alias("score"))
+                                                                   "score")

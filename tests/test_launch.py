@@ -1,10 +1,12 @@
 """Chained launches from the command line over a folder in the tab-separated layout."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from meshrank.__main__ import main
+from meshrank.plans.rank_jobs import rank_text_folder
 from meshrank.sources.snapshots import read_scores
-from meshrank.sources.tsv import export_text_layout
+from meshrank.sources.tsv import FILE_OF_TABLE, export_text_layout, tsv_lines
 
 from conftest import GOLDEN_KEYS, GOLDEN_SCORES
 
@@ -23,3 +25,15 @@ def test_two_launches_reproduce_two_rounds(spark, golden, scratch):
 def test_wrong_argument_count_prints_usage(capsys):
     assert main(["only-one"]) == 2
     assert "python -m meshrank" in capsys.readouterr().err
+
+
+def test_only_ids_ends_and_weights_matter(spark, golden, scratch):
+    """Author lines have two fields, and relation lines start with a text (both made up)."""
+    for table, file in FILE_OF_TABLE.items():
+        df = golden.table(table)
+        df = df.select("local_id", "name") if table == "authors" else df
+        df = df.withColumn("row_id", F.lit("x")) if "row_id" in df.columns else df
+        tsv_lines(df).write.text(f"{scratch}/odd-lines/{file}")
+    scores = rank_text_folder(spark, f"{scratch}/odd-lines/", rounds=2, block=10**12, run_dir=f"{scratch}/launches")
+    got = {(r.vtype, r.local_id): r.score for r in scores.collect()}
+    assert got == {key: pytest.approx(want, abs=1e-9) for key, want in zip(GOLDEN_KEYS, GOLDEN_SCORES[2])}
