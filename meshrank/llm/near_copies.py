@@ -138,7 +138,8 @@ def _may_be_similar(left: pa.Array, right: pa.Array, size_left: pa.Array, size_r
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     """`node`, all `tokens` of its set (sorted), their number (`size`), `parities` and
-    the parities of fewer, larger places (`short`) for `nodes` (`node`, `key`: the hash of one text that has the set)."""
+    the parities of fewer, larger places (`short`) for `nodes` (`node`, `key`: the hash of one row whose text has the
+    set, `rows`: how often that row occurs)."""
 
     @F.arrow_udf("struct<size:long,parities:binary,short:array<long>,tokens:binary>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,8 +156,10 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                 ["size", "parities", "short", "tokens"])
 
     texts = docs.select(_row_key().alias("key"), "text")
-    found = texts.join(F.broadcast(nodes) if n <= _BROADCAST_KEYS else nodes, "key")
-    return found.select("node", tokens.asNondeterministic()(F.col("text").cast("binary")).alias("_t")).select("node", "_t.*").dropDuplicates(["node"])
+    found = texts.join(F.broadcast(nodes) if n <= _BROADCAST_KEYS else nodes, "key").select("node", "rows", "text")
+    # Only repeated rows have to meet before one of them is taken; all others stay where they are.
+    found = found.where("rows = 1").unionByName(found.where("rows > 1").dropDuplicates(["node"]))
+    return found.select("node", tokens.asNondeterministic()(F.col("text").cast("binary")).alias("_t")).select("node", "_t.*")
 
 
 @F.arrow_udf(BooleanType())
@@ -185,8 +188,11 @@ def _links(work: WorkTables, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda c, *names: sets.select(F.col("node").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in names])
     near = work.save(pairs.join(side("a", "size", "parities"), "a").join(side("b", "size", "parities"), "b")
                      .where(_may_be_similar("parities_a", "parities_b", "size_a", "size_b")).select("a", "b"))
-    return work.save(near.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
-                     .where(_similar("tokens_a", "tokens_b")).select("a", "b"))
+    # Many nodes meet the same few pivots, so only the sets of those move.
+    partners = side("b", "tokens").join(near.select("b").distinct(), "b", "left_semi")
+    links = work.save(near.join(side("a", "tokens"), "a").join(partners, "b").where(_similar("tokens_a", "tokens_b")).select("a", "b"))
+    work.drop(near)
+    return links
 
 
 def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
@@ -196,7 +202,8 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
     firsts = rows.select("node", F.explode("firsts").alias("token"))
     shared = firsts.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     lists = work.save(firsts.join(shared.select("token"), "token").distinct())
-    nodes = work.save(rows.join(lists.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
+    nodes = work.save(rows.join(lists.select("node").distinct(), "node").groupBy("node", "key").agg(F.count("*").alias("rows"))
+                      .groupBy("node").agg(F.min(F.struct("key", "rows")).alias("_first")).select("node", "_first.*"))
     sets = work.save(_whole_sets(docs, nodes, nodes.count()))
 
     links, groups = None, None
@@ -222,6 +229,7 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
                     & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("size") + F.col("_size"))))
             pairs = open_.join(other, (open_.token == other.token) & near).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
         new = _links(work, pairs, sets)
+        work.drop(member)
         if new.isEmpty():
             continue
         links = new if links is None else links.unionByName(new)
