@@ -31,18 +31,21 @@ from meshrank.llm.words import NOT_SPACE, mixed, shingle_hashes, sliced, word_ha
 
 #: Similarity in percent, and words in a token.
 SIMILAR, WORDS = 75, 5
-#: Length of the parities that are compared before whole sets; a power of two.
+#: Least length of the parities that are compared before whole sets; a power of two.
 PARITY_BITS = 1 << 11
 #: 64-bit integers of the shorter parities that rule pairs out where they meet.
 _SHORT = 8
 #: Tokens in at least one of so many texts count as common.
 COMMON_SHARE = 1 << 14
+#: Tokens that a task counts at once to find common ones.
+_RUN_TOKENS = 4_000_000
 #: Seeds of the orders that the pairs found by the first must also pass.
 _ORDERS = (np.uint64(0x51ED270B), np.uint64(0x2545F491))
 #: Rounds in which nodes meet pivots before the rest is compared pair by pair, and pivots
 #: that a node meets in a round.
 _PIVOT_ROUNDS, _PIVOTS = 2, 6
-#: Nodes whose texts are fetched by a broadcast of their keys; more are fetched by a shuffle.
+#: Nodes whose texts or sets are fetched by a broadcast of their keys; more are fetched by a
+#: shuffle.
 _BROADCAST_KEYS = 1_000_000
 
 
@@ -58,24 +61,25 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _common_tokens(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Tokens that many texts hold, sorted, with a class that grows with their number.
 
-    A token that is common in all texts is common in some task's texts; tasks leave out
-    what they meet once. At most COMMON_SHARE times the mean set size come out."""
+    A token that is common in all texts is common in some run of texts; of each run, what
+    occurs once is left out. At most COMMON_SHARE times the mean set size come out."""
+
+    def often(held: list[np.ndarray], texts: int) -> pa.RecordBatch:
+        tokens, n = np.unique(np.concatenate(held), return_counts=True)
+        keep = (n > 1) & (n * (2 * COMMON_SHARE) >= texts)
+        return pa.record_batch([pa.array(tokens[keep].view(np.int64)), pa.array(n[keep])], ["token", "n"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, texts = [], 0
         for batch in batches:
             for part in sliced(batch, "text"):
+                held.append(_sets(part.column("text"))[0])
                 texts += len(part)
-                tokens, n = np.unique(_sets(part.column("text"))[0], return_counts=True)
-                held.append((tokens, n))
+                if sum(map(len, held)) > _RUN_TOKENS:
+                    yield often(held, texts)
+                    held, texts = [], 0
         if held:
-            tokens, n = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(tokens, kind="stable")
-            tokens, n = tokens[order], n[order]
-            first = np.flatnonzero(np.concatenate([tokens[:1] == tokens[:1], tokens[1:] != tokens[:-1]]))
-            tokens, n = tokens[first], np.add.reduceat(n, first) if len(first) else n
-            often = (n > 1) & (n * (2 * COMMON_SHARE) >= texts)
-            yield pa.record_batch([pa.array(tokens[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["token", "n"])
+            yield often(held, texts)
 
     n_docs = docs.count()
     rows = (docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(repeated, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -121,17 +125,29 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 
 def _parities(tokens: np.ndarray) -> bytes:
-    """For each of PARITY_BITS places, whether an odd number of the tokens falls there. A
-    token that only one of two sets holds changes one bit, so two sets differ in at least
-    as many tokens as their parities in bits."""
-    counts = np.bincount((tokens & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    """For each place, whether an odd number of the tokens falls there. A token that only
+    one of two sets holds changes one bit, so two sets differ in at least as many tokens as
+    their parities in bits. There are at least as many places as tokens: with fewer, the
+    parities of long texts would hardly differ."""
+    places = max(PARITY_BITS, 1 << (len(tokens) - 1).bit_length())
+    counts = np.bincount((tokens & np.uint64(places - 1)).astype(np.int64), minlength=places)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
+def _folded(parities: bytes, size: int) -> bytes:
+    """The parities of the same tokens over fewer places, `size` bytes of them."""
+    return np.bitwise_xor.reduce(np.frombuffer(parities, np.uint64).reshape(-1, size // 8)).tobytes()
+
+
 @F.arrow_udf(BooleanType())
 def _may_be_similar(left: pa.Array, right: pa.Array, size_left: pa.Array, size_right: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (left, right))
-    apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+    if not len(left):
+        return pa.array([], pa.bool_())
+    pairs = [(x, y) if len(x) == len(y) else tuple(_folded(z, min(len(x), len(y))) for z in (x, y))
+             for x, y in zip(left.to_pylist(), right.to_pylist())]
+    a, b = (np.frombuffer(b"".join(x), np.uint64) for x in zip(*pairs))
+    starts = np.cumsum([0] + [len(x) // 8 for x, _ in pairs[:-1]])
+    apart = np.add.reduceat(np.bitwise_count(a ^ b), starts, dtype=np.int64)
     m, n = (x.to_numpy().astype(np.int64) for x in (size_left, size_right))
     return pa.array(((100 + SIMILAR) * apart <= (100 - SIMILAR) * (m + n)) & (100 * np.minimum(m, n) >= SIMILAR * np.maximum(m, n)))
 
@@ -182,15 +198,20 @@ def _meet(a: np.ndarray, b: np.ndarray, seed: np.uint64) -> bool:
     return len(np.intersect1d(*firsts, assume_unique=True)) > 0
 
 
-def _links(work: WorkTables, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(work: WorkTables, pairs: DataFrame, sets: DataFrame, one_each: bool) -> DataFrame:
     """The similar ones among `pairs` (`a`, `b`). Parities rule most others out before
-    whole sets move."""
+    whole sets move. `one_each`: of the partners that parities leave a node, only the
+    smallest is looked at; nodes of a group then agree on it."""
     side = lambda c, *names: sets.select(F.col("node").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in names])
-    near = work.save(pairs.join(side("a", "size", "parities"), "a").join(side("b", "size", "parities"), "b")
-                     .where(_may_be_similar("parities_a", "parities_b", "size_a", "size_b")).select("a", "b"))
+    near = (pairs.join(side("a", "size", "parities"), "a").join(side("b", "size", "parities"), "b")
+            .where(_may_be_similar("parities_a", "parities_b", "size_a", "size_b")).select("a", "b"))
+    near = work.save(near.groupBy("a").agg(F.min("b").alias("b")) if one_each else near)
+    asked, met = near, near.select("b").distinct()
+    if near.count() <= _BROADCAST_KEYS:
+        asked, met = F.broadcast(asked), F.broadcast(met)
     # Many nodes meet the same few pivots, so only the sets of those move.
-    partners = side("b", "tokens").join(near.select("b").distinct(), "b", "left_semi")
-    links = work.save(near.join(side("a", "tokens"), "a").join(partners, "b").where(_similar("tokens_a", "tokens_b")).select("a", "b"))
+    partners = side("b", "tokens").join(met, "b", "left_semi")
+    links = work.save(side("a", "tokens").join(asked, "a").join(partners, "b").where(_similar("tokens_a", "tokens_b")).select("a", "b"))
     work.drop(near)
     return links
 
@@ -228,7 +249,7 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
             near = ((F.col("root") < F.col("_root")) & (SIMILAR * F.greatest("size", "_size") <= 100 * F.least("size", "_size"))
                     & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("size") + F.col("_size"))))
             pairs = open_.join(other, (open_.token == other.token) & near).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
-        new = _links(work, pairs, sets)
+        new = _links(work, pairs, sets, one_each=turn < _PIVOT_ROUNDS)
         work.drop(member)
         if new.isEmpty():
             continue

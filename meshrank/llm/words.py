@@ -24,7 +24,7 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 #: Text bytes handled at once; bounds the memory that the arrays of a task take.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
