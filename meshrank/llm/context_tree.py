@@ -5,9 +5,12 @@ up to DEPTH of them) has a Krichevsky-Trofimov estimate, and the estimates of al
 are mixed with the weights that context-tree weighting gives them: a deeper context counts
 as far as it told the training texts better than the shallower one.
 
-Counts cover all training texts. The tree keeps a context if at least one in SHARE of all
-training bytes stands in it; the others of its parent share one node. That bounds the tree
-to SHARE contexts a depth, whatever the size of the corpus, so it can be broadcast.
+Counts cover all training texts, and every context that occurs in them is kept. A byte run
+(a context of DEPTH bytes and the next byte) has one probability. Runs whose latest
+SUBTREE context bytes agree form a subtree, and subtrees are weighed side by side in tasks;
+only the contexts shorter than that, whose number doesn't depend on the corpus, are mixed on
+the driver. Texts are scored in blocks, and each block is joined with the probabilities of
+the runs that it holds.
 
 Texts are modelled with A-Z lower-cased and with an end mark, so probabilities of all texts
 sum to 1. Null texts count as empty; an empty text costs its end mark.
@@ -16,7 +19,6 @@ sum to 1. Null texts count as empty; an empty text costs its end mark.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from meshrank.llm.common import WorkTables
 from meshrank.llm.words import NOT_SPACE, sliced, text_bytes, word_hashes
 
 DEPTH = 6
-SHARE = 1 << 16
+SUBTREE = 3
 #: Words that make up at least one in WORD_SHARE training words are looked up in the
 #: tasks; rarer ones go through a join.
 WORD_SHARE = 1 << 20
@@ -36,6 +38,10 @@ WORD_SHARE = 1 << 20
 _END = 255
 #: Text bytes counted or scored at once; every byte takes about 50 while it is worked on.
 _SLICE_BYTES = 2 << 20
+#: Text bytes that look up their byte runs together. Runs repeat, so larger blocks ask for fewer.
+_BLOCK_BYTES = 16 << 20
+#: Byte runs weighed at once; a subtree stays together.
+_WEIGHED_RUNS = 400_000
 _END_WORD = np.uint64(0)
 
 
@@ -55,9 +61,20 @@ def _coded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return np.arange(n.sum()) + np.repeat(starts - np.cumsum(n) + n, n)
 
 
+def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The byte run at every predicted position (the context from its latest byte to its
+    earliest, then the next byte), and how many each text has."""
+    data, starts = _marked(texts)
+    sizes = np.diff(np.append(starts, len(data))) - DEPTH
+    spots = _coded(data, starts, sizes)
+    runs = data[spots].astype(np.uint64)
+    for back in range(1, DEPTH + 1):
+        runs |= data[spots - back].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
+    return runs, sizes + 1
+
+
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of byte runs (the context from its latest byte to its earliest, then the next
-    byte) and of words."""
+    """Counts of byte runs and of words."""
     held = {False: [], True: []}
 
     def merged(word: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -75,11 +92,7 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in sliced(batch, "text", _SLICE_BYTES):
             texts = part.column("text")
-            data, starts = _marked(texts)
-            spots = _coded(data, starts, np.diff(np.append(starts, len(data))) - DEPTH)
-            grams = data[spots].astype(np.uint64)
-            for back in range(1, DEPTH + 1):
-                grams |= data[spots - back].astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
+            grams, _ = _runs(texts)
             words, _ = word_hashes(texts, NOT_SPACE)
             words = np.append(words, np.full(len(texts), _END_WORD))
             for word, keys in ((False, grams), (True, words)):
@@ -102,118 +115,182 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
-@dataclass
-class ContextTree:
-    """Inner nodes come first, then the leaves. `child[node * 256 + byte]`: the node one
-    byte further back from an inner node; `log10[leaf * 256 + byte]`: the logarithm of the
-    byte's probability, with leaves counted from 0."""
-
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The logarithm (base 10) of each text's probability."""
-        data, starts = _marked(texts)
-        sizes = np.diff(np.append(starts, len(data))) - DEPTH
-        spots = _coded(data, starts, sizes)
-        node, inner = np.zeros(len(spots), np.int32), len(self.child) // 256
-        below = np.arange(len(spots))
-        for back in range(1, DEPTH + 1):
-            below = below[node[below] < inner]
-            node[below] = self.child[node[below] * 256 + data[spots[below] - back]]
-        own = self.log10[(node - inner) * 256 + data[spots]].astype(np.float64)
-        return np.add.reduceat(own, np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])) if len(sizes) else np.zeros(0)
-
-
-def weighted_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ContextTree:
-    """`levels[d]`: the kept contexts of depth d (latest byte highest), next bytes and counts."""
-    contexts = [np.unique(c) for c, _, _ in levels]
-    contexts[0] = np.zeros(1, np.uint64)
-    first = np.concatenate([[0], np.cumsum([len(c) for c in contexts])])
-    kept = int(first[-1])
-    parent = np.full(kept, -1)
-    for d in range(1, len(levels)):
-        parent[first[d]:first[d + 1]] = first[d - 1] + np.searchsorted(contexts[d - 1], contexts[d] >> np.uint64(8))
-    inner = np.unique(parent[1:])
-    nodes = kept + len(inner)  # each inner node also has a leaf for all that its kept children leave
-    counts = np.zeros((nodes, 256), np.float32)
-    for d, (c, byte, n) in enumerate(levels):
-        counts[first[d] + np.searchsorted(contexts[d], c), byte] = n
-    counts[kept:] = counts[inner]
-    np.subtract.at(counts, kept + np.searchsorted(inner, parent[1:]), counts[1:kept])
-    np.maximum(counts, 0, out=counts)
-    depth = np.repeat(np.arange(len(levels)), np.diff(first))
-    depth, parent = np.concatenate([depth, depth[inner] + 1]), np.concatenate([parent, inner])
-    leaf = np.ones(nodes, bool)
-    leaf[inner] = False
-
-    place = np.zeros(nodes, np.int32)
-    place[inner], place[leaf] = np.arange(len(inner)), np.arange(len(inner), nodes)
-    child = np.repeat(place[kept:, None], 256, 1)
-    for d in range(1, len(levels)):
-        child[place[parent[first[d]:first[d + 1]]], (contexts[d] & np.uint64(255)).astype(int)] = place[first[d]:first[d + 1]]
-
-    log10 = np.zeros((nodes - len(inner), 256), np.float32)
-    order = [np.flatnonzero(depth == d) for d in range(depth.max() + 1)]
-    for bit in range(8):
-        for start in range(0, 1 << bit, 32):  # decisions handled at once, to bound the memory
-            width = 256 >> bit
-            block = slice(start * width, min(start + 32, 1 << bit) * width)
-            zero, one = np.moveaxis(counts[:, block].reshape(nodes, -1, 2, width // 2).sum(3, dtype=np.float64), 2, 0)
-            found = _mixed_estimates(zero, one, parent, leaf, order)
-            split = log10[:, block].reshape(len(log10), -1, 2, width // 2)
-            split[:, :, 0] += np.log10(1 - found[leaf])[:, :, None]
-            split[:, :, 1] += np.log10(found[leaf])[:, :, None]
-            log10[:, block] = split.reshape(len(log10), -1)
-    return ContextTree(child.ravel(), log10.ravel())
-
-
-def _mixed_estimates(zero: np.ndarray, one: np.ndarray, parent: np.ndarray, leaf: np.ndarray,
-                     order: list[np.ndarray]) -> np.ndarray:
-    """At each leaf, the probability of a one: the estimates on the way from the root, each
-    weighted by how well it told the training texts. A column is one decision; `order` has
-    the nodes by depth."""
-    estimate = _log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1) - np.log(np.pi)
-    below, weighted, share = np.zeros_like(estimate), estimate.copy(), np.ones_like(estimate)
-    for d in range(len(order) - 1, -1, -1):
-        inner = order[d][~leaf[order[d]]]
-        weighted[inner] = np.logaddexp(estimate[inner], below[inner]) - np.log(2)
-        share[inner] = np.exp(estimate[inner] - np.log(2) - weighted[inner])
-        if d:
-            np.add.at(below, parent[order[d]], weighted[order[d]])
-    p = (one + 0.5) / (zero + one + 1)
-    found, left = p * share, 1 - share
-    for here in order[1:]:
-        up = parent[here]
-        found[here] = found[up] + left[up] * share[here] * p[here]
-        left[here] *= left[up]
-    return found
-
-
-def _tree(work: WorkTables, grams: DataFrame) -> ContextTree:
-    """The tree of the counted byte runs. What comes to the driver is bounded by SHARE
-    contexts a depth."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels, context = [], F.shiftright("key", 8)
-    for d in range(DEPTH, -1, -1):
-        # Most contexts are rare; their byte counts stay where they are.
-        kept = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") * SHARE >= total)
-        rows = grams.join(F.broadcast(kept), context == F.col("context")).select("key", "n").toArrow()
-        keys = rows["key"].to_numpy().astype(np.uint64)
-        levels.insert(0, (keys >> np.uint64(8), (keys & np.uint64(255)).astype(int), rows["n"].to_numpy()))
-        if d:
-            shorter = F.shiftleft(F.shiftright("key", 16), 8).bitwiseOR(F.col("key").bitwiseAND(255))
-            grams = work.save(grams.groupBy(shorter.alias("key")).agg(F.sum("n").alias("n")))
-    return weighted_tree(levels)
-
-
-_SCORED = "struct<n_bytes:long,n_tokens:long,n_known:long,score:double,usual:double,rare:array<long>>"
+def _levels(keys: np.ndarray, n: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Sorted byte runs and their counts, then the same with one context byte less each time,
+    and the place of each run's shorter form in the next level."""
+    keys, n, out = keys.astype(np.int64), n.astype(np.float64), []
+    for _ in range(count - 1):
+        shorter, up = np.unique(keys >> 16 << 8 | keys & 255, return_inverse=True)
+        out.append((keys, n, up))
+        keys, n = shorter, np.bincount(up, n)
+    return [*out, (keys, n, None)]
+
+
+def _weighed(levels: list, bit: int, below: np.ndarray | None = None) -> list[dict[str, np.ndarray]]:
+    """The nodes that decide on `bit`, level by level from the longest contexts: the bits
+    before it, with a context. `below`: what the first level's longer contexts told."""
+    out: list[dict[str, np.ndarray]] = []
+    for level, (keys, n, _) in enumerate(levels):
+        names = keys >> (8 - bit)
+        new = np.concatenate([[True], names[1:] != names[:-1]])
+        first, own = np.flatnonzero(new), np.cumsum(new) - 1
+        every = np.add.reduceat(n, first)
+        one = np.add.reduceat(n * (keys >> (7 - bit) & 1), first)
+        if out:
+            out[-1]["up"] = own[levels[level - 1][2][out[-1]["first"]]]
+            below = np.bincount(out[-1]["up"], out[-1]["weighted"], len(first))
+        estimate = _log_gamma(every - one + 0.5) + _log_gamma(one + 0.5) - _log_gamma(every + 1) - np.log(np.pi)
+        weighted, share = estimate, np.ones(len(first))
+        if below is not None:
+            weighted = np.logaddexp(estimate, below) - np.log(2)
+            share = np.exp(estimate - np.log(2) - weighted)
+        out.append({"names": names[first], "first": first, "own": own, "weighted": weighted, "share": share, "p": (one + 0.5) / (every + 1)})
+    return out
+
+
+def _mixed(nodes: list[dict[str, np.ndarray]], found: np.ndarray | float, left: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+    """At each node of the longest contexts, the probability of a one as far as mixed and the
+    weight that is left for longer contexts; `found` and `left` are the same above the
+    shortest ones."""
+    for level in reversed(nodes):
+        if "up" in level:
+            found, left = found[level["up"]], left[level["up"]]
+        found, left = found + left * level["share"] * level["p"], left * (1 - level["share"])
+    return found, left
+
+
+def _shorter_names(names: np.ndarray, bit: int) -> np.ndarray:
+    return names >> (8 + bit) << bit | names & ((1 << bit) - 1)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted byte runs as rows of whole subtrees."""
+    held, size = [], 0
+
+    def out(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([keys.tobytes()], pa.binary()), pa.array([n.tobytes()], pa.binary())], ["keys", "n"])
+
+    for batch in batches:
+        held.append((batch.column("key").to_numpy(), batch.column("n").to_numpy()))
+        size += batch.num_rows
+        if size > _WEIGHED_RUNS:
+            keys, n = (np.concatenate(x) for x in zip(*held))
+            tree = keys >> 8 * (DEPTH + 1 - SUBTREE)
+            cut = np.searchsorted(tree, tree[-1])
+            if cut:
+                yield out(keys[:cut], n[:cut])
+            held, size = [(keys[cut:], n[cut:])], len(keys) - cut if cut else 0
+    if held:
+        keys, n = (np.concatenate(x) for x in zip(*held))
+        if len(keys):
+            yield out(keys, n)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
+    for batch in batches:
+        for keys, n in zip(batch.column("keys"), batch.column("n")):
+            keys, n = (np.frombuffer(x.as_buffer(), np.int64) for x in (keys, n))
+            yield keys, _levels(keys, n, DEPTH - SUBTREE + 1)
+
+
+def _told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the subtrees told the nodes right above them."""
+    for _, levels in _unpacked(batches):
+        for bit in range(8):
+            top = _weighed(levels, bit)[-1]
+            names, up = np.unique(_shorter_names(top["names"], bit), return_inverse=True)
+            yield pa.record_batch([pa.array(np.full(len(names), bit, np.int32)), pa.array(names), pa.array(np.bincount(up, top["weighted"]))],
+                                  ["bit", "name", "told"])
+
+
+def _probabilities(work: WorkTables, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The work table that the result reads, and `key` and `log10`, the logarithm of its last byte's probability, for all byte runs
+    (`key`, `n`); runs that no training text holds have n = 0."""
+    tree = F.shiftright("key", 8 * (DEPTH + 1 - SUBTREE))
+    packed = work.save(runs.groupBy("key").agg(F.sum("n").alias("n")).repartition(tree).sortWithinPartitions("key")
+                       .mapInArrow(_packed, "keys binary, n binary"))
+    told = packed.mapInArrow(_told, "bit int, name long, told double").groupBy("bit", "name").agg(F.sum("told").alias("told")).toArrow()
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, levels in _unpacked(batches):
+            last, n, _ = levels[-1]
+            found, up = np.unique(last >> 16 << 8 | last & 255, return_inverse=True)
+            yield pa.record_batch([pa.array(found), pa.array(np.bincount(up, n))], ["key", "n"])
+
+    top = packed.mapInArrow(short, "key long, n double").groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    above = []
+    if top.num_rows:
+        levels = _levels(top["key"].to_numpy(), top["n"].to_numpy(), SUBTREE)
+        for bit in range(8):
+            own = told.filter(pc.equal(told["bit"], bit)).sort_by("name")
+            nodes = _weighed(levels, bit, own["told"].to_numpy())
+            above.append((nodes[0]["names"], *_mixed(nodes, 0.0, 1.0)))
+    shared = work.spark.sparkContext.broadcast(above)
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, levels in _unpacked(batches):
+            log10 = np.zeros(len(keys))
+            for bit, (names, found, left) in enumerate(shared.value):
+                nodes = _weighed(levels, bit)
+                up = np.searchsorted(names, _shorter_names(nodes[-1]["names"], bit))
+                one = _mixed(nodes, found[up], left[up])[0][nodes[0]["own"]]
+                log10 += np.log10(np.where(keys >> (7 - bit) & 1, one, 1 - one))
+            for start in range(0, len(keys), 100_000):
+                part = slice(start, start + 100_000)
+                yield pa.record_batch([pa.array(keys[part]), pa.array(log10[part].astype(np.float32))], ["key", "log10"])
+
+    return packed, packed.mapInArrow(finished, "key long, log10 float")
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct byte runs of each block of texts."""
+    held, last = [], None
+
+    def out() -> Iterator[pa.RecordBatch]:
+        keys = np.unique(np.concatenate(held)).view(np.int64)
+        for start in range(0, len(keys), 100_000):
+            part = keys[start:start + 100_000]
+            yield pa.record_batch([pa.array(np.full(len(part), last)), pa.array(part)], ["block", "key"])
+
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and blocks[a] != last:
+                yield from out()
+                held = []
+            last = blocks[a]
+            for part in sliced(batch.slice(a, b - a), "text", _SLICE_BYTES):
+                held.append(np.unique(_runs(part.column("text"))[0]))
+                if len(held) > 4:
+                    held = [np.unique(np.concatenate(held))]
+    if held:
+        yield from out()
+
+
+def _summed(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """The scores of a block's texts from the probabilities of its byte runs."""
+    keys = known["key"].to_numpy()
+    order = np.argsort(keys)
+    keys, log10 = keys[order].view(np.uint64), known["log10"].to_numpy()[order].astype(np.float64)
+    rows, scores = [], []
+    for batch in texts.select(["_row", "text"]).combine_chunks().to_batches():
+        for part in sliced(batch, "text", _SLICE_BYTES):
+            runs, n = _runs(part.column("text"))
+            rows.append(part.column("_row").to_numpy())
+            scores.append(np.add.reduceat(log10[np.searchsorted(keys, runs)], np.cumsum(n) - n))
+    return pa.table({"_row": np.concatenate(rows), "score": np.concatenate(scores)})
+
+
+_SCORED = "struct<block:long,n_bytes:long,n_tokens:long,n_known:long,usual:double,rare:array<long>>"
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """`docs` with what the model learned from `training` (both have a `text`) says:
     `n_tokens`, `n_known`, `train_tokens`, `base_score` (word frequencies with one added),
-    `score` (the tree's log10 probability) and `bits_per_byte`. Columns of these names in
+    `score` (the byte model's log10 probability) and `bits_per_byte`. Columns of these names in
     `docs` are replaced."""
     spark = docs.sparkSession
     work = WorkTables(spark, "context-tree")
@@ -225,17 +302,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     usual = words.where(F.col("n") * WORD_SHARE >= tokens).toArrow()
     order = np.argsort(usual["key"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast((
-        _tree(work, counts.where("not word").select("key", "n")), usual["key"].to_numpy().view(np.uint64)[order], np.log10(usual["n"].to_numpy()[order] + 1.0)))
+        usual["key"].to_numpy().view(np.uint64)[order], np.log10(usual["n"].to_numpy()[order] + 1.0)))
 
     @F.arrow_udf(_SCORED)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree, known, weight = shared.value
+        known, weight = shared.value
+        seen = 0
         for batch in batches:
             parts = []
             for part in sliced(pa.record_batch([batch], ["text"]), "text", _SLICE_BYTES):
                 texts = part.column(0)
                 hashes, at = word_hashes(texts, NOT_SPACE)
                 n = np.diff(at)
+                sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
+                block = np.full(len(texts), seen // _BLOCK_BYTES)
+                seen += pc.sum(sizes).as_py() + len(texts)
                 at = at + np.arange(len(at))
                 hashes = np.insert(hashes, np.cumsum(n), _END_WORD)
                 place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
@@ -243,23 +324,32 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 value = np.where(found, weight[place], 0.0) if len(known) else np.zeros(len(hashes))
                 rare = np.flatnonzero(~found)
                 parts.append(pa.StructArray.from_arrays([
-                    pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()), pa.array(n + 1), pa.array(np.add.reduceat(found, at[:-1], dtype=np.int64)),
-                    pa.array(tree.score(texts)), pa.array(np.add.reduceat(value, at[:-1])),
+                    pa.array(block), sizes, pa.array(n + 1), pa.array(np.add.reduceat(found, at[:-1], dtype=np.int64)),
+                    pa.array(np.add.reduceat(value, at[:-1])),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, at).astype(np.int32)), pa.array(hashes[rare].view(np.int64)))],
-                    ["n_bytes", "n_tokens", "n_known", "score", "usual", "rare"]))
+                    ["block", "n_bytes", "n_tokens", "n_known", "usual", "rare"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([
-                ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("score", pa.float64()),
+                ("block", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                 ("usual", pa.float64()), ("rare", pa.list_(pa.int64()))]))
 
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-    rows = work.save(docs.drop(*names).withColumn("_s", scored.asNondeterministic()(text)).drop("text")
-                     .withColumn("_row", F.monotonically_increasing_id()))
+    rows = work.save(docs.drop(*names).withColumn("_s", scored.asNondeterministic()(text))
+                     .withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()))
+    block = F.shiftleft(F.col("_part").cast("long"), 32).bitwiseOR(F.col("_s.block")).alias("block")
+    blocks = rows.select(block, "_row", text.alias("text"))
+    asked = work.save(blocks.select("block", "text").mapInArrow(_asked, "block long, key long"))
+    runs = counts.where("not word").select("key", "n").unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+    packed, probabilities = _probabilities(work, runs)
+    known = work.save(asked.join(probabilities, "key").select("block", "key", "log10"))
+    work.drop(asked, packed)
+    scores = work.save(blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_summed, "_row long, score double"))
+    work.drop(known)
     rare = (rows.select("_row", F.explode("_s.rare").alias("key")).join(words, "key")
             .groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_rare")))
-    known = F.coalesce("_known", F.lit(0))
+    n_known = F.coalesce("_known", F.lit(0))
     every = float(np.log10(tokens + distinct + 1))
-    return rows.join(rare, "_row", "left").select(
-        *[c for c in rows.columns if c not in ("_row", "_s")], "_s.n_tokens", (F.col("_s.n_known") + known).alias("n_known"),
+    return rows.join(scores, "_row").join(rare, "_row", "left").select(
+        *[c for c in rows.columns if c not in ("_row", "_part", "_s", "text", "score")], "_s.n_tokens", (F.col("_s.n_known") + n_known).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("_s.usual") + F.coalesce("_rare", F.lit(0.0)) - F.col("_s.n_tokens") * every).alias("base_score"), "_s.score",
-        (-F.col("_s.score") * float(np.log2(10)) / F.greatest("_s.n_bytes", F.lit(1))).alias("bits_per_byte"))
+        (F.col("_s.usual") + F.coalesce("_rare", F.lit(0.0)) - F.col("_s.n_tokens") * every).alias("base_score"), "score",
+        (-F.col("score") * float(np.log2(10)) / F.greatest("_s.n_bytes", F.lit(1))).alias("bits_per_byte"))

@@ -80,6 +80,14 @@ def test_scores_equal_plain_computation(spark):
         assert r.score == pytest.approx(plain(r.copy), rel=1e-4)
 
 
+def test_contexts_that_are_rare_in_a_large_corpus_count(spark):
+    texts = ["a" * 140_000, "quick brown foxes", "quick brown foxes", "quick brown boxes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = _plain_scorer(texts[:3])
+    for r in score_texts(docs.where("doc_id > 0").withColumn("copy", F.col("text")), docs.where("doc_id < 3")).collect():
+        assert r.score == pytest.approx(plain(r.copy), rel=1e-4)
+
+
 def test_model_beats_word_frequencies_on_new_text(spark):
     make = lambda i: prose(i, 120, 90).replace("w", "the wor").replace("5", "five")
     docs = spark.createDataFrame([(i, make(i)) for i in range(400)], "doc_id long, text string")
