@@ -5,7 +5,9 @@ hash. Equal strings have equal landmarks, so strings meet only where their landm
 and text whose landmarks occur once is never moved. All strings with the same landmark
 occurrence form one stretch of text. Equal stretches are kept once with their count. The
 others are put into suffix order by the difference-cover method, landmark by landmark, and
-neighbours in that order are compared byte by byte.
+neighbours in that order are compared byte by byte. Where the stretches of one landmark are
+too many to be sorted together, their strings are counted by 128-bit hashes instead, which
+spreads them over all tasks.
 
 Null texts count as empty. Texts shorter than LENGTH hold no such string and stay whole.
 """
@@ -29,7 +31,8 @@ LENGTH, GRAM = 400, 48
 #: Repeated landmarks that tasks keep at hand to leave other text out; if there are more,
 #: all stretches go to the sort.
 _KNOWN_LANDMARKS = 4_000_000
-#: Bytes that are put into suffix order at once; a landmark's stretches stay together.
+#: Bytes that are put into suffix order at once. A landmark's stretches stay together; if they
+#: alone are more than this, their strings are counted by hash.
 _SORT_BYTES = 2_000_000
 
 
@@ -48,13 +51,13 @@ def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
     return smaller(best[:len(best) - rest], best[rest:]) if rest else best
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of GRAM bytes, built by doubling."""
-    h, span = mixed(data.astype(np.uint64) + np.uint64(1)), 1
-    while span * 2 <= GRAM:
+def _gram_hashes(data: np.ndarray, width: int = GRAM, seed: int = 1) -> np.ndarray:
+    """Hashes of all runs of `width` bytes, built by doubling."""
+    h, span = mixed(data.astype(np.uint64) + np.uint64(seed)), 1
+    while span * 2 <= width:
         h = mixed(h[:-span] * np.uint64(3) + h[span:])
         span *= 2
-    rest = GRAM - span
+    rest = width - span
     return mixed(h[:len(h) - rest] * np.uint64(5) + h[rest:]) if rest else h
 
 
@@ -135,6 +138,38 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield out()
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of every string of the stretches."""
+    for batch in batches:
+        for stretch, starts, n, data in zip(*(batch.column(c).to_pylist() for c in ("stretch", "starts", "n", "bytes"))):
+            text = np.frombuffer(data, np.uint8)
+            a, b = (_gram_hashes(text, LENGTH, seed).view(np.int64) for seed in (1, 1 << 40))
+            yield pa.record_batch([pa.array(a), pa.array(b), pa.array(np.full(starts, stretch)), pa.array(np.arange(starts, dtype=np.int32)),
+                                   pa.array(np.full(starts, starts, np.int32)), pa.array(np.full(starts, n))], ["a", "b", "stretch", "start", "starts", "n"])
+
+
+def _masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = []
+        for starts, found in zip(batch.column("starts").to_pylist(), batch.column("found").to_pylist()):
+            mask = np.zeros(starts, bool)
+            mask[found] = True
+            packed.append(np.packbits(mask).tobytes())
+        yield pa.record_batch([batch.column("stretch"), pa.array(packed, pa.binary())], ["stretch", "mask"])
+
+
+def _counted(work: WorkTables, once: DataFrame) -> DataFrame:
+    """Masks of stretches with a repeated string, without bringing a landmark's stretches together."""
+    strings = work.save(once.select("stretch", "starts", "n", "bytes")
+                        .mapInArrow(_strings, "a long, b long, stretch long, start int, starts int, n long"))
+    repeated = strings.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 1").select("a", "b")
+    masks = work.save(strings.join(repeated, ["a", "b"], "left_semi").groupBy("stretch")
+                      .agg(F.first("starts").alias("starts"), F.collect_list("start").alias("found"))
+                      .mapInArrow(_masks, "stretch long, mask binary"))
+    work.drop(strings)
+    return masks
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with `repeats`: `n_bytes`, `removed` (starts and ends of the removed runs, in
     bytes, one after the other) and `kept` (the remaining bytes). A byte is removed if a
@@ -173,9 +208,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield out()
 
     found = work.save(texts.mapInArrow(cut, "key long, place int, landmark long, stretch long, starts int, bytes binary"))
-    once = found.groupBy("landmark", "stretch").agg(F.count("*").alias("n"), F.first("starts").alias("starts"), F.first("bytes").alias("bytes"))
-    masks = work.save(once.repartition("landmark").sortWithinPartitions("landmark")
+    large = work.save(found.select("landmark", "stretch", "starts").distinct().groupBy("landmark")
+                      .agg(F.sum(F.col("starts") + LENGTH - 1).alias("size")).where(F.col("size") > _SORT_BYTES).select("landmark"))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("landmark", "stretch").agg(F.count("*").alias("n"), F.first("starts").alias("starts"), F.first("bytes").alias("bytes"))
+
+    # Every large landmark has more than _SORT_BYTES of text, so they are few.
+    small = found.join(F.broadcast(large), "landmark", "left_anti")
+    masks = work.save(once(small).repartition("landmark").sortWithinPartitions("landmark")
                       .select("landmark", "stretch", "starts", "n", "bytes").mapInArrow(_sorted_stretches, "stretch long, mask binary"))
+    if not large.isEmpty():
+        masks = masks.unionByName(_counted(work, once(found.join(F.broadcast(large), "landmark"))))
     runs = (found.select("key", "place", "starts", "stretch").distinct().join(masks, "stretch")
             .groupBy("key").agg(F.collect_list(F.struct("place", "starts", "mask")).alias("_runs")))
 

@@ -31,9 +31,10 @@ def _plain(texts):
         yield len(d), bytes(gone), bytes(c for c, g in zip(d, gone) if not g)
 
 
-@pytest.mark.parametrize("known", [4_000_000, 1])
-def test_removed_bytes_equal_direct_search(spark, monkeypatch, known):
+@pytest.mark.parametrize("known, together", [(4_000_000, 2_000_000), (1, 2_000_000), (4_000_000, 3_000)])
+def test_removed_bytes_equal_direct_search(spark, monkeypatch, known, together):
     monkeypatch.setattr(repeats, "_KNOWN_LANDMARKS", known)
+    monkeypatch.setattr(repeats, "_SORT_BYTES", together)
     long = prose(1, 500, 10**6)
     texts = [t for t in odd_texts() if len(t or "") < 10_000]
     texts += [long, long, long[:400], long[5:404], "é" + long[100:499] + "x", "é" + long[100:500] + "y", "ab" * 350, "z" * 401]
@@ -51,6 +52,24 @@ def test_removed_bytes_equal_direct_search(spark, monkeypatch, known):
     assert sum(1 for k in want if k[2]) > 30
 
 
+def test_no_task_sorts_a_large_landmark(spark, monkeypatch):
+    limit, sort = 20_000, repeats._sorted_stretches
+
+    def bounded(batches):
+        sizes = Counter()
+        for batch in batches:
+            for landmark, data in zip(batch.column("landmark").to_pylist(), batch.column("bytes").to_pylist()):
+                sizes[landmark] += len(data)
+            assert max(sizes.values()) <= limit
+            yield from sort(iter([batch]))
+
+    monkeypatch.setattr(repeats, "_SORT_BYTES", limit)
+    monkeypatch.setattr(repeats, "_sorted_stretches", bounded)
+    passage = prose(1, 120, 10**6)[:450]
+    docs = documents(spark, [prose(i + 2, 60, 10**6) + passage + prose(-i - 2, 60, 10**6) for i in range(200)])
+    assert repeats.remove_repeats(docs.where("doc_id > 2")).where("repeats.removed[1] - repeats.removed[0] >= 450").count() == 197
+
+
 def test_nothing_repeated(spark):
     docs = documents(spark, [prose(9, 300), "a"])
     assert repeats.remove_repeats(docs.where("doc_id = 0").limit(1)).where("size(repeats.removed) = 0").count() == 1
