@@ -59,7 +59,8 @@ class Lexicon:
         return self.__dict__ | {"_automaton": None}
 
     def matches(self, text: str) -> Iterator[tuple[int, str]]:
-        """Ends and entries found in a folded text, the longest at each place."""
+        """Ends and entries found in a folded text, the longest at each place. Entries share
+        no letters, but the space that ends one may begin the next."""
         if self._automaton is None:
             import ahocorasick
 
@@ -67,7 +68,15 @@ class Lexicon:
             for entry in self.weights:
                 self._automaton.add_word(entry, entry)
             self._automaton.make_automaton()
-        return self._automaton.iter_long(text) if self.weights else iter(())
+        longest: dict[int, tuple[int, str]] = {}
+        for end, entry in self._automaton.iter(text) if self.weights else ():
+            start = end + 1 - len(entry)
+            longest[start] = max(longest.get(start, (end, entry)), (end, entry))
+        free = 0
+        for start in sorted(longest):
+            if start >= free:
+                yield longest[start]
+                free = longest[start][0]
 
     def features(self, text: str | None) -> tuple[float, float]:
         text = folded(text)

@@ -19,6 +19,13 @@ def test_longest_entry_and_exceptions_win():
     assert found("a grumble cake") == found("an old grumble") == found("agrumble") == found("") == 0.0
 
 
+def test_neighbouring_words_all_count():
+    lexicon = Lexicon({" grumb ": 3.0, " snarl ": 2.0, " snarl cake ": 0.0})
+    found = lambda t: [e for _, e in lexicon.matches(folded(t))]
+    assert found("you grumb snarl grumb here") == [" grumb ", " snarl ", " grumb "]
+    assert found("grumb snarl cake") == [" grumb ", " snarl cake "]
+
+
 def test_learned_scores_on_held_out_documents(spark):
     def text(i):
         if i % 5 == 0:
