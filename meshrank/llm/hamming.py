@@ -6,7 +6,7 @@ looks up its own segment values, then those one bit off, then two, and so on. Af
 r, all codes within segments * (r + 1) - 1 bits have been seen and compared; a query is
 done once its k-th neighbour lies within that distance.
 
-Rows without a vector or id are left out. Equal codes are one index entry per row up to
+Rows without a vector or id are left out, and repeated rows count once. Equal codes are one index entry per row up to
 the k + 1 smallest ids, which is all that a list of k neighbours can hold.
 """
 
@@ -34,7 +34,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     """For every query (`id`, `code`), its `k` nearest other rows of `codes` (`id`, `code`)
     by Hamming distance, then id: `id`, `rank` from 1, `neighbor`, `distance`."""
     work = WorkTables(codes.sparkSession, "hamming")
-    codes = codes.where("id is not null and code is not null")
+    codes = codes.where("id is not null and code is not null").select("id", "code").distinct()
     by_code = Window.partitionBy("code").orderBy("id")
     kept = work.save(codes.withColumn("_n", F.row_number().over(by_code)).where(F.col("_n") <= k + 1).drop("_n"))
     queries = queries.where("id is not null and code is not null")

@@ -128,6 +128,12 @@ def test_nearest_codes_equal_a_full_comparison(spark):
     assert not got
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    codes = spark.createDataFrame([(1, 0)] + [(2, 3)] * 5 + [(3, 3), (4, 7)], "id long, code long")
+    got = nearest_codes(codes.where("id = 1"), codes, 3).orderBy("rank").collect()
+    assert [(r.neighbor, r.distance) for r in got] == [(2, 2), (3, 2), (4, 3)]
+
+
 def test_few_codes_and_sign_codes(spark):
     few = spark.createDataFrame([(1, 0), (2, 3)], "id long, code long")
     assert [(r.neighbor, r.distance) for r in nearest_codes(few.where("id = 1"), few).collect()] == [(2, 2)]
