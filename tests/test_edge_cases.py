@@ -10,7 +10,7 @@ from meshrank.plans.network import load_network
 from meshrank.plans.rank_jobs import rank_tables_with_global_ids
 from meshrank.plans.ranking import attach_scores, run_rounds
 
-from conftest import GOLDEN_ROWS, make_tables
+from golden import GOLDEN_ROWS, make_tables
 
 
 def _rows(**changes):
@@ -99,7 +99,7 @@ def _snapshot(spark, items):
 
 def _golden_keys():
     codes = {"author": 1, "paper": 2, "org": 3, "venue": 4}
-    from conftest import GOLDEN_KEYS
+    from golden import GOLDEN_KEYS
     return [(codes[t], i) for t, i in GOLDEN_KEYS]
 
 

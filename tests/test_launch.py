@@ -8,7 +8,7 @@ from meshrank.plans.rank_jobs import rank_text_folder
 from meshrank.sources.snapshots import read_scores
 from meshrank.sources.tsv import FILE_OF_TABLE, export_text_layout, tsv_lines
 
-from conftest import GOLDEN_KEYS, GOLDEN_SCORES
+from golden import GOLDEN_KEYS, GOLDEN_SCORES
 
 
 def test_two_launches_reproduce_two_rounds(spark, golden, scratch):

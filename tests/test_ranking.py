@@ -5,7 +5,7 @@ from meshrank.operators.graph import with_type_name
 from meshrank.plans.network import load_network
 from meshrank.plans.ranking import run_rounds
 
-from conftest import GOLDEN_KEYS, GOLDEN_SCORES
+from golden import GOLDEN_KEYS, GOLDEN_SCORES
 
 
 def _scores(spark, result):
