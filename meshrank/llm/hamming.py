@@ -1,85 +1,111 @@
 """Exact nearest neighbours among binary codes by multi-index hashing.
 
-A 64-bit code is cut into segments, and every segment's value is an index key. Two codes
-at distance d agree to within d / segments bits in at least one segment. So a query first
-looks up its own segment values, then those one bit off, then two, and so on. After radius
-r, all codes within segments * (r + 1) - 1 bits have been seen and compared; a query is
-done once its k-th neighbour lies within that distance.
-
-Rows without a vector or id are left out, and repeated rows count once. Equal codes are one index entry per row up to
-the k + 1 smallest ids, which is all that a list of k neighbours can hold.
+A code is an array of 64-bit words, cut into segments; every segment's value is an index
+key. Two codes at distance d agree to within d / segments bits in at least one segment. So
+a query first looks up its own segment values, then those one bit off, then two, and so on.
+After radius r, all codes within segments * (r + 1) - 1 bits have been seen and compared; a
+query is done once its k-th neighbour lies within that distance.
+
+Rows without a vector or id are left out, and repeated rows count once. Of codes with fewer
+words than others, the missing words count as zero. Equal codes are one index entry per row
+up to the k + 1 smallest ids, which is all that a list of k neighbours can hold. Up to
+`FEW_CODES` codes are compared with every query directly.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshrank.llm.common import WorkTables
 
-BITS = 64
+WORD_BITS = 64
+FEW_CODES = 128
 
 
 def sign_code(vector: str) -> Column:
-    """A vector's signs as bits; dimensions beyond 64 are folded onto the first ones."""
-    bits = F.transform(vector, lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
-    return F.aggregate(F.transform(bits, lambda b, i: F.call_function("shiftleft", b, (i % BITS).cast("int"))),
-                       F.expr("0L"), lambda a, b: a.bitwiseXOR(b))
+    """A vector's signs as bits, one for each dimension, in words of 64."""
+    bit = F.transform(vector, lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.expr("1L"), (i % WORD_BITS).cast("int")))
+                      .otherwise(F.expr("0L")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(vector), F.lit(1)), F.lit(WORD_BITS))
+    return F.when(F.col(vector).isNotNull(), F.transform(starts, lambda at: F.aggregate(
+        F.slice(bit, at, F.lit(WORD_BITS)), F.expr("0L"), lambda a, b: a.bitwiseOR(b))))
 
 
 def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """For every query (`id`, `code`), its `k` nearest other rows of `codes` (`id`, `code`)
     by Hamming distance, then id: `id`, `rank` from 1, `neighbor`, `distance`."""
     work = WorkTables(codes.sparkSession, "hamming")
-    codes = codes.where("id is not null and code is not null").select("id", "code").distinct()
+    codes = codes.where("id is not null and code is not null").select("id", "code")
+    queries = queries.where("id is not null and code is not null").select("id", "code")
+    words = codes.union(queries).agg(F.max(F.size("code"))).first()[0] or 1
+    even = F.concat("code", F.array_repeat(F.expr("0L"), F.lit(words) - F.size("code")))
+    codes, queries = (df.withColumn("code", even).distinct() for df in (codes, queries))
     by_code = Window.partitionBy("code").orderBy("id")
     kept = work.save(codes.withColumn("_n", F.row_number().over(by_code)).where(F.col("_n") <= k + 1).drop("_n"))
-    queries = queries.where("id is not null and code is not null")
     asked = work.save(queries.select(F.col("code").alias("query")).distinct())
     rows = kept.count()
-    segments = max(1, round(BITS / max(1.0, math.log2(max(rows, 2)))))
-    cuts = [round(BITS * s / segments) for s in range(segments + 1)]
-    widths = [b - a for a, b in zip(cuts, cuts[1:])]
+    best = _compared(asked, kept, words) if rows <= FEW_CODES else _searched(work, asked, kept, words, rows, k)
+    own = Window.partitionBy("_row").orderBy("distance", "neighbor")
+    found = best.select(F.col("query").alias("code"), F.col("id").alias("neighbor"), "distance")
+    return (queries.withColumn("_row", F.struct("id", "code")).join(found, "code").where(F.col("neighbor") != F.col("id"))
+            .withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= k)
+            .select("id", "rank", "neighbor", "distance"))
+
+
+def _off(words: int) -> list[Column]:
+    """The bits in which `query` and `code` differ, word by word."""
+    return [F.col("query")[w].bitwiseXOR(F.col("code")[w]) for w in range(words)]
+
 
-    def part(code: Column, s: int) -> Column:
-        mask = (1 << widths[s]) - 1 if widths[s] < 64 else -1
-        return F.shiftrightunsigned(code, cuts[s]).bitwiseAND(F.lit(mask))
+def _compared(asked: DataFrame, kept: DataFrame, words: int) -> DataFrame:
+    """Every query with every one of a few codes: `query`, `id`, `distance`."""
+    distance = reduce(add, [F.bit_count(x) for x in _off(words)])
+    return asked.join(F.broadcast(kept)).select("query", "id", distance.alias("distance"))
+
+
+def _searched(work: WorkTables, asked: DataFrame, kept: DataFrame, words: int, rows: int, k: int) -> DataFrame:
+    """The k + 1 nearest codes of every query: `query`, `id`, `distance`."""
+    per_word = max(1, round(WORD_BITS / math.log2(rows)))
+    cuts = [round(WORD_BITS * s / per_word) for s in range(per_word + 1)]
+    spans = [(w, a, b - a) for w in range(words) for a, b in zip(cuts, cuts[1:])]
+
+    def part(word: Column, at: int, width: int) -> Column:
+        mask = (1 << width) - 1 if width < WORD_BITS else -1
+        return F.shiftrightunsigned(word, at).bitwiseAND(F.lit(mask))
 
     def keyed(df: DataFrame, code: str) -> DataFrame:
         return df.withColumn("_k", F.explode(F.array(*[
-            F.struct(F.lit(s).alias("s"), part(F.col(code), s).alias("v")) for s in range(segments)]))).select(
-            "*", "_k.s", "_k.v").drop("_k")
+            F.struct(F.lit(s).alias("s"), part(F.col(code)[w], at, width).alias("v")) for s, (w, at, width) in enumerate(spans)]))
+        ).select("*", "_k.s", "_k.v").drop("_k")
 
     index = work.save(keyed(kept, "code"))
     closest = Window.partitionBy("query").orderBy("distance", "id")
     best = open_ = None
-    for radius in range(max(widths) + 1):
-        masks = codes.sparkSession.createDataFrame(
-            [(s, sum(1 << b for b in on)) for s, w in enumerate(widths) for on in itertools.combinations(range(w), radius)],
+    for radius in range(max(width for _, _, width in spans) + 1):
+        masks = kept.sparkSession.createDataFrame(
+            [(s, sum(1 << b for b in on)) for s, (_, _, width) in enumerate(spans) for on in itertools.combinations(range(width), radius)],
             "s int, flip long")
         probes = (keyed(asked if open_ is None else open_, "query").join(F.broadcast(masks), "s")
                   .select("query", "s", F.col("v").bitwiseXOR(F.col("flip")).alias("v")))
-        off = F.col("query").bitwiseXOR(F.col("code"))
-        gaps = [F.bit_count(part(off, s)) for s in range(segments)]
+        off = _off(words)
+        gaps = [F.bit_count(part(off[w], at, width)) for w, at, width in spans]
         # A code is compared only where it is first met: the first of its nearest segments.
-        nearest = F.least(*gaps) if segments > 1 else gaps[0]
+        nearest = F.least(*gaps) if len(gaps) > 1 else gaps[0]
         first = F.coalesce(*[F.when(g == nearest, F.lit(s)) for s, g in enumerate(gaps)])
         new = (probes.join(index, ["s", "v"]).where((nearest == radius) & (first == F.col("s")))
-               .select("query", "id", F.bit_count(off).alias("distance")))
+               .select("query", "id", reduce(add, [F.bit_count(x) for x in off]).alias("distance")))
         new = new if best is None else best.unionByName(new)
         best = work.save(new.withColumn("_n", F.row_number().over(closest)).where(F.col("_n") <= k + 1).drop("_n"))
-        covered = segments * (radius + 1) - 1
+        covered = len(spans) * (radius + 1) - 1
         done = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("far")).where(
             (F.col("n") > k) & (F.col("far") <= covered))
         open_ = work.save((asked if open_ is None else open_).join(done, "query", "left_anti"))
-        if covered >= BITS or open_.isEmpty():
+        if covered >= WORD_BITS * words or open_.isEmpty():
             break
-    own = Window.partitionBy("_row").orderBy("distance", "neighbor")
-    found = best.select(F.col("query").alias("code"), F.col("id").alias("neighbor"), "distance")
-    rows = queries.select("id", "code").distinct().withColumn("_row", F.struct("id", "code"))
-    return (rows.join(found, "code").where(F.col("neighbor") != F.col("id"))
-            .withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= k)
-            .select("id", "rank", "neighbor", "distance"))
+    return best

@@ -1,6 +1,7 @@
 """Mixing, placement on shards, benchmark search and nearest codes against plain versions."""
 
 import hashlib
+import itertools
 import re
 from collections import Counter, defaultdict
 
@@ -112,31 +113,44 @@ def test_benchmark_search_equals_direct_search(spark, monkeypatch, passes):
     assert decontamination.find_benchmark(docs, none).where("size(leak.hit_words) > 0").count() == 0
 
 
-def test_nearest_codes_equal_a_full_comparison(spark):
-    code = lambda i: int.from_bytes(hashlib.sha256(str(i).encode()).digest()[:8], "little", signed=True)
-    rows = [(i, code(i)) for i in range(400)] + [(1000 + i, code(7)) for i in range(30)]
-    rows += [(2000 + i, code(3) ^ (1 << i)) for i in range(60)] + [(None, 5), (9999, None), (5, code(5))]
-    codes = spark.createDataFrame(rows, "id long, code long")
+def _nearest(rows, queries, k):
+    """Every query's k nearest other rows by a full comparison."""
+    gap = lambda a, b: sum(bin((x ^ y) & (2**64 - 1)).count("1") for x, y in itertools.zip_longest(a, b, fillvalue=0))
+    known = {(i, tuple(c)) for i, c in rows if i is not None and c is not None}
+    return {i: sorted((gap(c, d), j) for j, d in known if j != i)[:k] for i, c in known if queries(i)}
+
+
+def _found(spark, rows, queries, k):
+    codes = spark.createDataFrame(rows, "id long, code array<long>")
     got = defaultdict(list)
-    for r in nearest_codes(codes.where("id % 20 = 0"), codes, 5).orderBy("id", "rank").collect():
+    for r in nearest_codes(codes.where(queries), codes, k).orderBy("id", "rank").collect():
         got[r.id].append((r.distance, r.neighbor))
-    known = {(i, c) for i, c in rows if i is not None and c is not None}
-    for i, c in known:
-        if i % 20 == 0:
-            want = sorted((bin((c ^ d) & (2**64 - 1)).count("1"), j) for j, d in known if j != i)[:5]
-            assert got.pop(i) == want
-    assert not got
+    return got
+
+
+def _code(i):
+    return int.from_bytes(hashlib.sha256(str(i).encode()).digest()[:8], "little", signed=True)
+
+
+def test_nearest_codes_equal_a_full_comparison(spark):
+    rows = [(i, [_code(i)]) for i in range(400)] + [(1000 + i, [_code(7)]) for i in range(30)]
+    rows += [(2000 + i, [_code(3) ^ (1 << i)]) for i in range(60)] + [(None, [5]), (9999, None), (5, [_code(5)])]
+    assert _found(spark, rows, "id % 20 = 0", 5) == _nearest(rows, lambda i: i % 20 == 0, 5)
+
+
+def test_codes_of_several_words(spark):
+    rows = [(i, [_code(i), _code(i % 50), 1]) for i in range(200)] + [(300, [_code(1)]), (301, [])]
+    assert _found(spark, rows, "id % 50 = 0", 4) == _nearest(rows, lambda i: i % 50 == 0, 4)
 
 
 def test_repeated_rows_leave_room_for_other_neighbours(spark):
-    codes = spark.createDataFrame([(1, 0)] + [(2, 3)] * 5 + [(3, 3), (4, 7)], "id long, code long")
-    got = nearest_codes(codes.where("id = 1"), codes, 3).orderBy("rank").collect()
-    assert [(r.neighbor, r.distance) for r in got] == [(2, 2), (3, 2), (4, 3)]
+    rows = [(1, [0])] + [(2, [3])] * 5 + [(3, [3]), (4, [7])]
+    assert _found(spark, rows, "id = 1", 3) == {1: [(2, 2), (2, 3), (3, 4)]}
 
 
 def test_few_codes_and_sign_codes(spark):
-    few = spark.createDataFrame([(1, 0), (2, 3)], "id long, code long")
-    assert [(r.neighbor, r.distance) for r in nearest_codes(few.where("id = 1"), few).collect()] == [(2, 2)]
-    assert nearest_codes(few.limit(0), few.limit(0)).count() == 0
-    v = spark.createDataFrame([([1.0, -1.0, 0.5],), (None,)], "v array<float>")
-    assert [r[0] for r in v.select(sign_code("v")).collect()] == [5, None]
+    assert _found(spark, [(1, [0]), (2, [3])], "id = 1", 10) == {1: [(2, 2)]}
+    few = spark.createDataFrame([], "id long, code array<long>")
+    assert nearest_codes(few, few).count() == 0
+    v = spark.createDataFrame([([1.0, -1.0, 0.5],), (None,), ([],), ([0.0] * 64 + [2.0, 1.0],), ([-1.0] * 63 + [1.0],)], "v array<float>")
+    assert [r[0] for r in v.select(sign_code("v")).collect()] == [[5], None, [0], [0, 3], [-2**63]]
