@@ -12,8 +12,10 @@ from meshrank.llm.common import read_table
 from meshrank.llm.context_tree import score_texts
 from meshrank.llm.decontamination import find_benchmark
 from meshrank.llm.hamming import nearest_codes, sign_code
+from meshrank.llm.lexical_search import search
 from meshrank.llm.mixing import mix_sources
 from meshrank.llm.near_copies import near_copy_groups
+from meshrank.llm.packing import read_sequences, write_sequences
 from meshrank.llm.repeats import remove_repeats
 from meshrank.llm.sharding import place
 from meshrank.llm.token_store import read_tokens, write_tokens
@@ -62,6 +64,20 @@ def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that suit each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 50)
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs the token ids of all documents into sequences of at most 2048 in a new store in
+    the shared folder and returns where each piece of a document lies, with its checksum."""
+    store = fs.fresh_dir(spark, "sequences")
+    write_sequences(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), store)
+    return read_sequences(spark, store).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, learned from the labels of three
     quarters of the documents."""

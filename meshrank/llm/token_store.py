@@ -9,12 +9,13 @@ A store is a Parquet folder. Each row is a block: a run of whole documents in as
 order (ties by text, rows without an id first), with the documents' ids, the ends of their
 tokens in the block, the codes, and how many ids stand before the block in its partition.
 
-A null text counts as empty. Every document ends with END_ID. The tokenizer's control
-strings inside a text are ordinary text.
+A null text counts as empty. Every document ends with END_ID. A control string of the
+tokenizer inside a text becomes its id, as the tokenizers library does by itself.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import re
@@ -32,8 +33,8 @@ END_ID = 0
 _STEP = 64
 #: Text that goes into one block.
 _BLOCK_BYTES = 2 << 20
-#: Words of which a task keeps the ids at hand.
-_HELD_WORDS = 600_000
+#: Words whose ids are at hand; as many again are held from before, until room is needed.
+_HELD_WORDS = 400_000
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
@@ -102,22 +103,25 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self._controls = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Only the first token of a word that follows a space holds that space.
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.words: dict[str, bytes | None] = {}  # None: the piece touches white space
+        self.older: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
+        if len(self.words) > _HELD_WORDS:
+            self.words, self.older = {}, self.words
         new = words - self.words.keys()
-        if len(self.words) + len(new) > _HELD_WORDS:
-            self.words.clear()
-            new = words
+        known = new & self.older.keys()
+        self.words.update((w, self.older[w]) for w in known)
+        new -= known
         # Next to other white space, a space is no place to cut: such pieces have no ids.
         clean = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         self.words.update(dict.fromkeys(new))
@@ -130,6 +134,11 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        whole = [i for i, t in enumerate(texts) if any(c in t for c in self._controls)]
+        if whole:
+            found = iter(self.encode([t for i, t in enumerate(texts) if i not in set(whole)]))
+            apart = dict(zip(whole, self._ids([texts[i] for i in whole])))
+            return [apart[i] if i in apart else next(found) for i in range(len(texts))]
         cut = [t.split(" ") for t in texts]
         self._learn(set().union(*(words[1:] for words in cut)))
         firsts, found = self._ids([words[0] for words in cut]), []
@@ -144,6 +153,13 @@ class _Encoder:
         return found
 
 
+@functools.cache
+def text_encoder(path: str) -> _Encoder:
+    """The encoder of a tokenizer file. A worker process keeps it, with the words it
+    knows, for all of its tasks."""
+    return _Encoder(path)
+
+
 _BLOCK = "part int, before long, doc_ids array<long>, ends array<long>, codes binary"
 
 
@@ -154,7 +170,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, before = _Encoder(tokenizer), 0
+        encoder, before = text_encoder(tokenizer), 0
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for part in sliced(batch, "text", _BLOCK_BYTES):

@@ -27,7 +27,6 @@ def test_codes_round_trip_and_random_access(ids):
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return lambda t: tokenizer.encode(t, add_special_tokens=False).ids
 
 
