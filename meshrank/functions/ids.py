@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meshrank.schema import TYPE_CODE, VERTEX_TYPES
+from meshrank.schema import VERTEX_TYPES
 
 
-def type_name(code: Column | str) -> Column:
-    """Type code (1..4) to type name; anything else, null included, to null."""
+def type_name(code: Column | str, types: tuple[str, ...] = VERTEX_TYPES) -> Column:
+    """Type code (from 1) to type name; anything else, null included, to null."""
     code = F.col(code) if isinstance(code, str) else code
     expr = None
-    for n, c in TYPE_CODE.items():
+    for c, n in enumerate(types, 1):
         expr = F.when(code == c, F.lit(n)) if expr is None else expr.when(code == c, F.lit(n))
     return expr
 
 
-def type_code(name: Column | str) -> Column:
+def type_code(name: Column | str, types: tuple[str, ...] = VERTEX_TYPES) -> Column:
     """Type name to type code; unknown names to null."""
     name = F.col(name) if isinstance(name, str) else name
     expr = None
-    for n, c in TYPE_CODE.items():
+    for c, n in enumerate(types, 1):
         expr = (F.when(name == n, F.lit(c)) if expr is None else expr.when(name == n, F.lit(c)))
     return expr
 

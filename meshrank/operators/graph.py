@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import global_id, outside_block, type_name
-from meshrank.schema import RELATIONS, TYPE_CODE, VERTEX_TABLES, Relation
+from meshrank.schema import RELATIONS, SCHOLARLY, TYPE_CODE, VERTEX_TABLES, VERTEX_TYPES, NetworkDescription, Relation
 from meshrank.sources.tables import NetworkTables
 
 
@@ -36,6 +36,15 @@ def _checked(rel: Relation, col: Column) -> Column:
     return F.when(problem.isNotNull(), F.raise_error(message)).otherwise(col)
 
 
+def _relation_rows(tables: NetworkTables, rel: Relation, checked: bool = True) -> tuple[DataFrame, Column, Column]:
+    """A relation's rows that give edges, with their two ends as columns."""
+    df, src, dst = tables.table(rel.table), F.col(rel.src_col).cast("long"), F.col(rel.dst_col).cast("long")
+    if rel.lenient:
+        usable = _problem(rel).isNull()
+        return df.where(usable & (F.col(rel.weight_col) > 0) if rel.weight_col else usable), src, dst
+    return df, _checked(rel, src) if checked else src, dst
+
+
 def _weight(rel: Relation) -> Column:
     return F.col(rel.weight_col).cast("double") if rel.weight_col else F.lit(1.0)
 
@@ -112,73 +121,71 @@ def reversed_edges(tables: NetworkTables) -> DataFrame:
     return _union(parts)
 
 
-def ranking_edges(tables: NetworkTables, relations=RELATIONS) -> DataFrame:
+def ranking_edges(tables: NetworkTables, network: NetworkDescription = SCHOLARLY) -> DataFrame:
     """Edges as the ranking round uses them, validated.
 
-    Columns ``src_vt, src, dst_vt, dst, weight, divide``: the message along an edge
+    Columns ``src_vt, src, dst_vt, dst, weight, divide, kind``: the message along an edge
     is ``score(src) / weight`` where ``divide`` is set and ``score(src) * weight``
-    otherwise (weight 1.0 for relations without weights).
+    otherwise (weight 1.0 for relations without weights). ``kind`` is twice the relation's
+    position in the description, plus one for reversed edges.
     """
     parts = []
-    for rel in relations:
-        df = tables.table(rel.table)
-        s_vt, d_vt = F.lit(TYPE_CODE[rel.src_type]), F.lit(TYPE_CODE[rel.dst_type])
-        src, dst, w = _checked(rel, F.col(rel.src_col)), F.col(rel.dst_col), _weight(rel)
+    for i, rel in enumerate(network.relations):
+        df, src, dst = _relation_rows(tables, rel)
+        s_vt, d_vt, w = F.lit(network.code(rel.src_type)), F.lit(network.code(rel.dst_type)), _weight(rel)
         divide = F.lit(rel.rule == "divide")
 
-        def edge(a_vt, a, b_vt, b):
+        def edge(a_vt, a, b_vt, b, kind):
             return F.struct(a_vt.alias("src_vt"), a.alias("src"), b_vt.alias("dst_vt"), b.alias("dst"),
-                            w.alias("weight"), divide.alias("divide"))
+                            w.alias("weight"), divide.alias("divide"), F.lit(kind).alias("kind"))
 
         if rel.both_ways:
-            parts.append(df.select(F.inline(F.array(edge(s_vt, src, d_vt, dst), edge(d_vt, dst, s_vt, src)))))
+            parts.append(df.select(F.inline(F.array(edge(s_vt, src, d_vt, dst, 2 * i), edge(d_vt, dst, s_vt, src, 2 * i + 1)))))
         else:
-            parts.append(df.select(edge(s_vt, src, d_vt, dst).alias("e")).select("e.*"))
+            parts.append(df.select(edge(s_vt, src, d_vt, dst, 2 * i).alias("e")).select("e.*"))
     return _union(parts)
 
 
-def end_counts(tables: NetworkTables, relations=RELATIONS, checked: bool = True) -> DataFrame:
+def end_counts(tables: NetworkTables, network: NetworkDescription = SCHOLARLY, checked: bool = True) -> DataFrame:
     """One row per relation end: ``vt, local_id, in_edges, out_edges`` contributions.
 
     A relation row adds one out-edge to its first end and one in-edge to its second;
     if it flows both ways, also the reverse. Rows that cannot be ranked fail the job.
     """
     parts = []
-    for rel in relations:
-        df = tables.table(rel.table)
-        src = _checked(rel, F.col(rel.src_col)) if checked else F.col(rel.src_col)
+    for rel in network.relations:
+        df, src, dst = _relation_rows(tables, rel, checked)
         back = 1 if rel.both_ways else 0
-        a = F.struct(F.lit(TYPE_CODE[rel.src_type]).alias("vt"), src.alias("local_id"),
+        a = F.struct(F.lit(network.code(rel.src_type)).alias("vt"), src.alias("local_id"),
                      F.lit(back).alias("in_edges"), F.lit(1).alias("out_edges"))
-        b = F.struct(F.lit(TYPE_CODE[rel.dst_type]).alias("vt"), F.col(rel.dst_col).alias("local_id"),
+        b = F.struct(F.lit(network.code(rel.dst_type)).alias("vt"), dst.alias("local_id"),
                      F.lit(1).alias("in_edges"), F.lit(back).alias("out_edges"))
         parts.append(df.select(F.inline(F.array(a, b))))
     return _union(parts)
 
 
-def listed_counts(tables: NetworkTables, vertex_types=None) -> DataFrame:
+def listed_counts(tables: NetworkTables, network: NetworkDescription = SCHOLARLY) -> DataFrame:
     """One row per vertex table row: ``vt, local_id, rows = 1``."""
     return _union([
-        tables.table(v.table).select(F.lit(TYPE_CODE[v.vtype]).alias("vt"), "local_id", F.lit(1).alias("rows"))
-        for v in VERTEX_TABLES if vertex_types is None or v.vtype in vertex_types
+        tables.table(v.table).select(F.lit(network.code(v.vtype)).alias("vt"), F.col(v.key).cast("long").alias("local_id"),
+                                     F.lit(1).alias("rows"))
+        for v in network.vertices
     ])
 
 
-def vertex_stats(tables: NetworkTables, relations=RELATIONS, checked: bool = True,
-                 vertex_types=None) -> DataFrame:
+def vertex_stats(tables: NetworkTables, network: NetworkDescription = SCHOLARLY, checked: bool = True) -> DataFrame:
     """The complete vertex set with its counts, in one aggregation.
 
     One row per distinct ``(vt, local_id)`` among the vertex tables and the relation
     ends: ``rows`` (rows in its vertex table, 0 if it is known only from relations),
     ``in_edges`` and ``out_edges`` (directed edges, repeats and self-loops counted).
-    ``vertex_types`` limits the vertex tables read (default: all four).
     The aggregation is partial before the shuffle, so a hot id costs one row per task.
     """
-    listed = listed_counts(tables, vertex_types).select("vt", "local_id", "rows", F.lit(0).alias("in_edges"),
-                                          F.lit(0).alias("out_edges"))
-    ends = end_counts(tables, relations, checked).select("vt", "local_id", F.lit(0).alias("rows"),
-                                                         "in_edges", "out_edges")
-    return (listed.unionByName(ends)
+    rows = end_counts(tables, network, checked).select("vt", "local_id", F.lit(0).alias("rows"), "in_edges", "out_edges")
+    if network.vertices:
+        rows = listed_counts(tables, network).select("vt", "local_id", "rows", F.lit(0).alias("in_edges"),
+                                                     F.lit(0).alias("out_edges")).unionByName(rows)
+    return (rows
             .groupBy("vt", "local_id")
             .agg(F.sum("rows").cast("long").alias("rows"),
                  F.sum("in_edges").cast("long").alias("in_edges"),
@@ -194,10 +201,10 @@ def vertex_labels(tables: NetworkTables) -> DataFrame:
     ])
 
 
-def with_type_name(df: DataFrame, code: str = "vt") -> DataFrame:
+def with_type_name(df: DataFrame, code: str = "vt", types: tuple[str, ...] = VERTEX_TYPES) -> DataFrame:
     """Replace the type code column by the ``vtype`` name column, in first place."""
     rest = [c for c in df.columns if c != code]
-    return df.select(type_name(code).alias("vtype"), *rest)
+    return df.select(type_name(code, types).alias("vtype"), *rest)
 
 
 def with_global_ids(df: DataFrame, block: int) -> DataFrame:

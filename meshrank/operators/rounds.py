@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import type_name
-from meshrank.schema import RELATIONS, TYPE_CODE
+from meshrank.functions.skew import join_by_key
+from meshrank.schema import RELATIONS, TYPE_CODE, VERTEX_TYPES
 
 
 def message(score: Column, weight: Column, divide: Column) -> Column:
@@ -45,14 +46,15 @@ def edge_messages(edges: DataFrame, scores: DataFrame) -> DataFrame:
 
     ``edges``: ``rel, is_reverse, src, dst, weight``; ``scores``: ``vt, local_id,
     score``. Returns ``rel, is_reverse, src, dst, msg``; an authorship edge of
-    weight 0 fails the job. Edges whose source has no score are dropped.
+    weight 0 fails the job. Edges whose source has no score are dropped. Edges of a
+    source that sends very many are not gathered in one task.
     """
     typed = typed_directed_edges(edges)
     s = scores.select(F.col("vt").alias("src_vt"), F.col("local_id").alias("src"), "score")
     zero = F.col("divide") & (F.col("weight") == 0)
     msg = F.when(zero, F.raise_error(F.lit("authorship edge with position 0"))) \
         .otherwise(message(F.col("score"), F.col("weight"), F.col("divide")))
-    return typed.join(s, ["src_vt", "src"]).select("rel", "is_reverse", "src", "dst", "dst_vt", msg.alias("msg"))
+    return join_by_key(typed, s, ["src_vt", "src"]).select("rel", "is_reverse", "src", "dst", "dst_vt", msg.alias("msg"))
 
 
 def sum_messages(messages: DataFrame) -> DataFrame:
@@ -76,25 +78,26 @@ def type_totals(raw: DataFrame, value: str = "raw") -> DataFrame:
     return raw.groupBy("vt").agg(F.sum(value).alias("total"), F.count(F.lit(1)).alias("vertices"))
 
 
-def divide_by_total(value: Column, total: Column, vt: Column) -> Column:
+def divide_by_total(value: Column, total: Column, vt: Column, types: tuple[str, ...] = VERTEX_TYPES) -> Column:
     """``value / total``, failing the job if the type's total is 0 or not finite."""
     bad = total.isNull() | (total == 0) | F.isnan(total) | (F.abs(total) == float("inf"))
-    msg = F.concat(F.lit("cannot rescale: the score total of type "), type_name(vt),
+    msg = F.concat(F.lit("cannot rescale: the score total of type "), type_name(vt, types),
                    F.lit(" is "), total.cast("string"))
     return F.when(bad, F.raise_error(msg)).otherwise(value / total)
 
 
-def normalize_by_type(scores: DataFrame, value: str = "score", keep: Column | None = None) -> DataFrame:
+def normalize_by_type(scores: DataFrame, value: str = "score", keep: Column | None = None,
+                      types: tuple[str, ...] = VERTEX_TYPES) -> DataFrame:
     """Divide each value by the sum of its type's values.
 
-    The per-type totals form a table of at most four rows (one per vertex type), so
+    The per-type totals form a table of one row per vertex type, named by ``types``, so
     it is broadcast to the scores instead of shuffling them. Rows where ``keep`` is
     false are left out of the totals and keep their value unscaled.
     """
     counted = F.col(value) if keep is None else F.when(keep, F.col(value))
     totals = scores.groupBy("vt").agg(F.sum(counted).alias("_total"))
     joined = scores.join(F.broadcast(totals), "vt")
-    scaled = divide_by_total(F.col(value), F.col("_total"), F.col("vt"))
+    scaled = divide_by_total(F.col(value), F.col("_total"), F.col("vt"), types)
     if keep is not None:
         scaled = F.when(keep, scaled).otherwise(F.col(value))
     return joined.withColumn(value, scaled).drop("_total")

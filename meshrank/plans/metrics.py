@@ -20,16 +20,22 @@ def author_papers(tables: NetworkTables) -> DataFrame:
 
 
 def derive_coauthorships_of(tables: NetworkTables) -> DataFrame:
-    """``author_a < author_b, joint_papers``: the number of distinct shared papers.
+    """``author_a < author_b, joint_papers``: the number of distinct shared papers."""
+    return shared_papers(author_papers(tables))
+
+
+def shared_papers(ap: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs ``author_a < author_b`` with the number of papers they share in ``ap`` (distinct
+    ``author, paper``), counted apart for each value of a paper's ``kept`` columns.
 
     The pairs of a paper come from a self-join on paper; the pair count of a paper
     with n authors is n(n-1)/2 by definition of the result. A paper with a very long
     byline makes a skewed join key, which adaptive execution splits on both sides.
     """
-    ap = author_papers(tables)
     x, y = ap.alias("x"), ap.alias("y")
     pairs = x.join(y, (F.col("x.paper") == F.col("y.paper")) & (F.col("x.author") < F.col("y.author")))
-    return (pairs.groupBy(F.col("x.author").alias("author_a"), F.col("y.author").alias("author_b"))
+    return (pairs.groupBy(F.col("x.author").alias("author_a"), F.col("y.author").alias("author_b"),
+                          *[F.col(f"x.{c}").alias(c) for c in kept])
             .agg(F.count(F.lit(1)).cast("double").alias("joint_papers")))
 
 

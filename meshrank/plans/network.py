@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.operators.graph import ranking_edges, vertex_stats
-from meshrank.schema import RELATIONS
+from meshrank.schema import SCHOLARLY, NetworkDescription
 from meshrank.sources import fs
 from meshrank.sources.buckets import open_bucketed, write_bucketed
 from meshrank.sources.tables import NetworkTables
@@ -34,7 +34,7 @@ MIN_HOT_EDGES = 100_000
 # same types as the edges' source keys, so both hash alike.
 VERTEX_KEYS = ["vt", "local_id"]
 VERTEX_DDL = "vt INT, local_id BIGINT, rows BIGINT, in_edges BIGINT, out_edges BIGINT"
-EDGE_DDL = "src_vt INT, src BIGINT, salt INT, dst_vt INT, dst BIGINT, weight DOUBLE, divide BOOLEAN"
+EDGE_DDL = "src_vt INT, src BIGINT, salt INT, dst_vt INT, dst BIGINT, weight DOUBLE, divide BOOLEAN, kind INT"
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,9 @@ class Network:
     """A loaded ranking network.
 
     ``vertices``: ``vt, local_id, rows, in_edges, out_edges``, one row per vertex.
-    ``edges``: ``src_vt, src, salt, dst_vt, dst, weight, divide``, bucketed by
+    ``edges``: ``src_vt, src, salt, dst_vt, dst, weight, divide, kind``, bucketed by
     ``join_keys``. ``hot``: ``vt, local_id, fanout`` for split sources, or None.
+    ``description`` gives the codes in ``vt`` and ``kind`` their meaning.
     """
 
     spark: SparkSession
@@ -52,24 +53,34 @@ class Network:
     hot: DataFrame | None
     buckets: int
     folder: str
+    description: NetworkDescription = SCHOLARLY
 
     @property
     def join_keys(self) -> list[str]:
         return ["src_vt", "src", "salt"] if self.hot is not None else ["src_vt", "src"]
 
 
+def open_network(spark: SparkSession, folder: str, buckets: int, network: NetworkDescription = SCHOLARLY) -> Network:
+    """Opens the vertex and edge tables that :func:`load_network` left in ``folder``."""
+    folder = folder.rstrip("/")
+    hot = spark.read.parquet(f"{folder}/hot") if fs.exists(spark, f"{folder}/hot") else None
+    keys = ["src_vt", "src", "salt"] if hot is not None else ["src_vt", "src"]
+    return Network(spark, open_bucketed(spark, f"{folder}/vertices", VERTEX_DDL, VERTEX_KEYS, buckets),
+                   open_bucketed(spark, f"{folder}/edges", EDGE_DDL, keys, buckets), hot, buckets, folder, network)
+
+
 # Directed edges per bucket that a bucket count aims for.
 EDGES_PER_BUCKET = 2_000_000
 
 
-def default_buckets(spark: SparkSession, tables: NetworkTables, relations=RELATIONS) -> int:
+def default_buckets(spark: SparkSession, tables: NetworkTables, network: NetworkDescription = SCHOLARLY) -> int:
     """Buckets for a network: about EDGES_PER_BUCKET directed edges each, at least
     the default parallelism and at most ``spark.sql.shuffle.partitions``.
 
     The edge count comes from the relation tables' row counts (one job that reads
     no column data).
     """
-    parts = [tables.table(r.table).select(F.lit(2 if r.both_ways else 1).alias("d")) for r in relations]
+    parts = [tables.table(r.table).select(F.lit(2 if r.both_ways else 1).alias("d")) for r in network.relations]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -80,32 +91,31 @@ def default_buckets(spark: SparkSession, tables: NetworkTables, relations=RELATI
 
 
 def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None = None,
-                 buckets: int | None = None, relations=RELATIONS,
-                 min_hot_edges: int = MIN_HOT_EDGES, vertex_types=None) -> Network:
+                 buckets: int | None = None, network: NetworkDescription = SCHOLARLY,
+                 min_hot_edges: int = MIN_HOT_EDGES) -> Network:
     """Validate the tables and store the vertex and edge tables of the network.
 
     ``folder`` must not exist yet; by default a new folder under the shared
     checkpoint folder. A relation row with a null end, a null, NaN or infinite
     weight, or an authorship position of 0 fails the load before anything is
-    written there.
+    written there; lenient relations leave such rows out.
     """
     folder = (folder or fs.fresh_dir(spark, "network")).rstrip("/")
     if fs.exists(spark, folder):
         raise FileExistsError(f"network folder {folder} already exists")
-    buckets = buckets or default_buckets(spark, tables, relations)
+    buckets = buckets or default_buckets(spark, tables, network)
 
     # Vertex set and degrees; relation rows are validated in this first pass. The
     # vertices are bucketed like the scores of every round, so the first round's
     # scores need no shuffle either.
-    write_bucketed(vertex_stats(tables, relations, vertex_types=vertex_types), f"{folder}/vertices",
-                   VERTEX_KEYS, buckets)
+    write_bucketed(vertex_stats(tables, network), f"{folder}/vertices", VERTEX_KEYS, buckets)
     vertices = open_bucketed(spark, f"{folder}/vertices", VERTEX_DDL, VERTEX_KEYS, buckets)
 
     stats = vertices.agg(F.sum("out_edges").alias("edges"), F.max("out_edges").alias("max_out")).first()
     total_edges, max_out = int(stats["edges"] or 0), int(stats["max_out"] or 0)
     threshold = max(min_hot_edges, math.ceil(total_edges / buckets))
 
-    edges = ranking_edges(tables, relations)
+    edges = ranking_edges(tables, network)
     hot = None
     if max_out > threshold:
         # At most total_edges / threshold <= buckets rows: safe to broadcast. The
@@ -123,7 +133,6 @@ def load_network(spark: SparkSession, tables: NetworkTables, folder: str | None
         edges = edges.withColumn("salt", F.lit(0))
 
     keys = ["src_vt", "src", "salt"] if hot is not None else ["src_vt", "src"]
-    write_bucketed(edges.select("src_vt", "src", "salt", "dst_vt", "dst", "weight", "divide"),
+    write_bucketed(edges.select("src_vt", "src", "salt", "dst_vt", "dst", "weight", "divide", "kind"),
                    f"{folder}/edges", keys, buckets)
-    edge_table = open_bucketed(spark, f"{folder}/edges", EDGE_DDL, keys, buckets)
-    return Network(spark, vertices, edge_table, hot, buckets, folder)
+    return open_network(spark, folder, buckets, network)

@@ -15,10 +15,10 @@ from meshrank.operators.graph import with_type_name
 from meshrank.plans.network import Network, load_network
 from meshrank.plans.ranking import (RunResult, attach_scores, read_snapshot, restart_rounds, round_path,
                                     round_scores, initial_scores, run_rounds, run_until_converged)
-from meshrank.schema import ID_BLOCK, RELATION
+from meshrank.schema import ID_BLOCK, SCHOLARLY, NetworkDescription
 from meshrank.sources import fs
 from meshrank.sources.snapshots import publish_scores
-from meshrank.sources.tables import NetworkTables, load_tables
+from meshrank.sources.tables import FolderTables, NetworkTables, load_tables
 from meshrank.sources.tsv import read_ranking_tables
 
 FLAGSHIP_ROUNDS = 3
@@ -111,12 +111,39 @@ def rank_until_converged(spark: SparkSession, folder: str, tol: float = 1e-6, ca
 
 def rank_citations_only(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
     """Papers ranked on the citation relation alone with the same round rule."""
-    net = load_network(spark, load_tables(spark, folder), relations=(RELATION["cites"],),
-                       vertex_types=("paper",))
+    net = load_network(spark, load_tables(spark, folder), network=SCHOLARLY.only("cites"))
     result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds)
     return result.scores(spark).select("local_id", "score")
 
 
+def rank_described(spark: SparkSession, tables, network: NetworkDescription, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
+    """Chained rounds from 1.0 over any described network: ``vtype, local_id, score``.
+
+    ``tables.table(name)`` gives the tables that the description names."""
+    net = load_network(spark, tables, network=network)
+    result = run_rounds(net, fs.fresh_dir(spark, "run"), rounds)
+    return with_type_name(result.scores(spark), types=network.types).select("vtype", "local_id", "score")
+
+
+#: A trade network: customers, orders, parts and suppliers, linked by order lines. More of a
+#: part in an order counts more; a supplier of a later line counts less.
+TRADE = NetworkDescription.from_dict({
+    "vertices": {"customer": ["customer", "c_custkey"], "order": ["orders", "o_orderkey"], "part": ["part", "p_partkey"],
+                 "supplier": ["supplier", "s_suppkey"]},
+    "relations": {
+        "placed": {"table": "orders", "from": ["customer", "o_custkey"], "to": ["order", "o_orderkey"],
+                   "both_ways": True, "lenient": True},
+        "contains": {"table": "lineitem", "from": ["order", "l_orderkey"], "to": ["part", "l_partkey"],
+                     "weight": "l_quantity", "rule": "multiply", "both_ways": True, "lenient": True},
+        "supplied": {"table": "lineitem", "from": ["supplier", "l_suppkey"], "to": ["part", "l_partkey"],
+                     "weight": "l_linenumber", "rule": "divide", "both_ways": True, "lenient": True}}})
+
+
+def rank_trade_network(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers, orders, parts and suppliers lift one another, from the order tables."""
+    return rank_described(spark, FolderTables(spark, folder), TRADE)
+
+
 def rank_distinct_deliveries(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
     """The flagship ranking with every delivered relation line (row_id) counted once."""
     _, result = flagship_run(spark, load_tables(spark, folder).distinct_deliveries(), rounds)

@@ -22,7 +22,7 @@ from meshrank.functions.ids import type_code
 from meshrank.operators.graph import with_type_name
 from meshrank.operators.rounds import message, normalize_by_type
 from meshrank.plans.network import Network
-from meshrank.schema import ID_BLOCK, TYPE_CODE
+from meshrank.schema import ID_BLOCK, TYPE_CODE, VERTEX_TYPES
 from meshrank.sources import fs
 from meshrank.sources.snapshots import publish_bucketed_scores, publish_scores, read_scores
 
@@ -40,12 +40,8 @@ def _boundary_keep():
     return ~((F.col("local_id") == 0) & (F.col("vt") != F.lit(TYPE_CODE["author"])))
 
 
-def raw_scores(net: Network, scores: DataFrame) -> DataFrame:
-    """Unscaled result of one round: ``vt, local_id, raw, prev``.
-
-    ``raw`` is the sum of the messages a vertex receives, or its previous score
-    ``prev`` if it receives none.
-    """
+def sent_messages(net: Network, scores: DataFrame) -> DataFrame:
+    """What every edge sends in a round: ``vt, local_id`` of the receiver, ``kind, msg``."""
     src = scores
     if net.hot is not None:
         # Hot sources have their edges spread over `fanout` salts; send their score
@@ -56,12 +52,20 @@ def raw_scores(net: Network, scores: DataFrame) -> DataFrame:
     if net.hot is not None:
         keys.append(F.col("salt").cast("int").alias("salt"))
     src = src.select(*keys, F.col("score").alias("src_score"))
-    messages = (net.edges.join(src.hint("shuffle_hash"), net.join_keys)
-                .select(F.col("dst_vt").alias("vt"), F.col("dst").alias("local_id"),
-                        message(F.col("src_score"), F.col("weight"), F.col("divide")).alias("msg")))
+    return (net.edges.join(src.hint("shuffle_hash"), net.join_keys)
+            .select(F.col("dst_vt").alias("vt"), F.col("dst").alias("local_id"), "kind",
+                    message(F.col("src_score"), F.col("weight"), F.col("divide")).alias("msg")))
+
+
+def raw_scores(net: Network, scores: DataFrame) -> DataFrame:
+    """Unscaled result of one round: ``vt, local_id, raw, prev``.
+
+    ``raw`` is the sum of the messages a vertex receives, or its previous score
+    ``prev`` if it receives none.
+    """
     # Partial sums before the shuffle: a vertex receiving from many edges costs
     # one row per task.
-    sums = messages.groupBy("vt", "local_id").agg(F.sum("msg").alias("received"))
+    sums = sent_messages(net, scores).groupBy("vt", "local_id").agg(F.sum("msg").alias("received"))
     # Scores are bucketed by vertex and the sums are shuffled by vertex, so this
     # join reads both in place.
     return (scores.join(sums.hint("shuffle_hash"), ["vt", "local_id"], "left")
@@ -77,7 +81,24 @@ def round_scores(net: Network, scores: DataFrame, skip_boundary_ids: bool = Fals
     """
     raw = raw_scores(net, scores)
     keep = _boundary_keep() if skip_boundary_ids else None
-    return normalize_by_type(raw, "raw", keep).select("vt", "local_id", F.col("raw").alias("score"))
+    return normalize_by_type(raw, "raw", keep, net.description.types).select("vt", "local_id", F.col("raw").alias("score"))
+
+
+def score_parts(net: Network, scores: DataFrame) -> DataFrame:
+    """Where the scores after one round come from: ``vt, local_id, kind, edges, score_part``.
+
+    One row per vertex and kind of edge ending at it: how many there are, and what they
+    brought, rescaled like the score. A vertex that receives nothing has one row without a
+    kind, for the score it keeps.
+    """
+    sums = sent_messages(net, scores).groupBy("vt", "local_id", "kind").agg(
+        F.count(F.lit(1)).alias("edges"), F.sum("msg").alias("score_part"))
+    kept = (net.vertices.where(F.col("in_edges") == 0).join(scores, ["vt", "local_id"])
+            .select("vt", "local_id", F.lit(None).cast("int").alias("kind"), F.lit(0).cast("long").alias("edges"),
+                    F.col("score").alias("score_part")))
+    # The parts of a type add up to its raw total, so they are rescaled by the same divisor.
+    return normalize_by_type(sums.unionByName(kept), "score_part", types=net.description.types).select(
+        "vt", "local_id", "kind", "edges", "score_part")
 
 
 def round_path(run_dir: str, r: int) -> str:
@@ -94,9 +115,10 @@ def completed_rounds(spark: SparkSession, run_dir: str) -> list[int]:
     return sorted(rounds)
 
 
-def read_snapshot(spark: SparkSession, path: str, block: int = ID_BLOCK) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, block: int = ID_BLOCK,
+                  types: tuple[str, ...] = VERTEX_TYPES) -> DataFrame:
     """A snapshot folder as ``vt, local_id, score``."""
-    return read_scores(spark, path, block).select(type_code("vtype").alias("vt"), "local_id", "score")
+    return read_scores(spark, path, block).select(type_code("vtype", types).alias("vt"), "local_id", "score")
 
 
 def attach_scores(net: Network, snapshot: DataFrame) -> DataFrame:
@@ -156,7 +178,7 @@ def run_rounds(net: Network, run_dir: str, rounds: int, start: DataFrame | None
         _set_aside_incomplete(spark, run_dir, path)
         new = round_scores(net, scores, skip_boundary_ids)
         if layout == "parquet":
-            scores = publish_bucketed_scores(spark, new, path, net.buckets).select("vt", "local_id", "score")
+            scores = publish_bucketed_scores(spark, new, path, net.buckets, net.description.types).select("vt", "local_id", "score")
         else:
             publish_scores(spark, with_type_name(new), path, layout)
             scores = read_snapshot(spark, path)
@@ -179,7 +201,7 @@ def restart_rounds(net: Network, run_dir: str, rounds: int, skip_boundary_ids: b
         last += 1
     if last == rounds:
         return RunResult(run_dir, rounds)
-    start = attach_scores(net, read_snapshot(net.spark, round_path(run_dir, last))) if last else None
+    start = attach_scores(net, read_snapshot(net.spark, round_path(run_dir, last), types=net.description.types)) if last else None
     return run_rounds(net, run_dir, rounds - last, start=start, first_round=last + 1,
                       skip_boundary_ids=skip_boundary_ids)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meshrank.functions.ids import type_code
 from meshrank.operators import graph, rounds
 from meshrank.plans.structure import build_graph_of
-from meshrank.schema import RELATION
+from meshrank.schema import RELATION, SCHOLARLY
 from meshrank.sources.tables import NetworkTables
 
 
@@ -37,10 +37,9 @@ def sum_messages_of(tables: NetworkTables, scores: DataFrame) -> DataFrame:
 def apply_citation_messages(tables: NetworkTables, scores: DataFrame) -> DataFrame:
     """On the citation relation alone: each paper's raw value under ``scores``,
     the sum of its citing papers' scores or, if nothing cites it, its own score."""
-    cites = (RELATION["cites"],)
-    papers = graph.vertex_stats(tables, cites, checked=False, vertex_types=("paper",)).select("vt", "local_id")
+    papers = graph.vertex_stats(tables, SCHOLARLY.only("cites"), checked=False).select("vt", "local_id")
     start = papers.join(_coded(scores), ["vt", "local_id"], "left")
-    msgs = rounds.edge_messages(graph.directed_edges(tables, cites), start)
+    msgs = rounds.edge_messages(graph.directed_edges(tables, (RELATION["cites"],)), start)
     return rounds.apply_messages(start, rounds.sum_messages(msgs)).select("local_id", "raw")
 
 

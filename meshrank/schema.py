@@ -1,4 +1,7 @@
-"""The graph schema of a scholarly network: vertex types, relations and table layouts.
+"""Network descriptions, and the scholarly network as the built-in one.
+
+A description names the vertex types with their tables, and the relations between them
+with the rule by which score flows. The table layouts of the scholarly network follow.
 
 A vertex is named by its type and its per-type ``local_id``. Inside the ranking
 plans the type travels as a small integer code (``vt``) so that shuffle keys stay
@@ -7,7 +10,7 @@ fixed-width; the public outputs carry the type name (``vtype``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -25,8 +28,9 @@ ID_BLOCK = 10_000_000
 class VertexTable:
     vtype: str
     table: str  # name of the delivered table
-    file: str  # name of the tab-separated file in the classic input layout
-    label: str  # the name column shown in reports
+    file: str = ""  # name of the tab-separated file in the classic input layout
+    label: str = ""  # the name column shown in reports
+    key: str = "local_id"
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class Relation:
     weight_col: str | None  # None: every edge has weight 1.0
     both_ways: bool  # also sends score from the second end to the first
     rule: str  # "multiply", "divide" or "pass": how a message uses the weight
+    lenient: bool = False  # rows without both ends and a finite weight above 0 are left out, not an error
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -70,6 +75,53 @@ RELATIONS = (
              "author", "paper", "position", True, "divide"),
 )
 RELATION = {r.name: r for r in RELATIONS}
+
+
+@dataclass(frozen=True)
+class NetworkDescription:
+    """A typed network to rank: what its vertices are and how score flows between them.
+
+    ``types`` orders the vertex types; a type's code is its position plus one. A type needs no
+    vertex table: the ends of relations are vertices too.
+    """
+
+    types: tuple[str, ...]
+    vertices: tuple[VertexTable, ...]
+    relations: tuple[Relation, ...]
+
+    def __post_init__(self):
+        named = {v.vtype for v in self.vertices} | {t for r in self.relations for t in (r.src_type, r.dst_type)}
+        if len(set(self.types)) < len(self.types) or not named <= set(self.types):
+            raise ValueError(f"vertex types must be listed once each: {sorted(named)}")
+        for r in self.relations:
+            if r.rule not in ("multiply", "divide", "pass") or (r.rule == "pass") != (r.weight_col is None):
+                raise ValueError(f"{r.name}: rule {r.rule!r} with weight column {r.weight_col!r}")
+
+    @classmethod
+    def from_dict(cls, description: dict) -> "NetworkDescription":
+        """Reads a description as it may stand in a JSON file.
+
+        ``{"vertices": {type: [table, key]}, "relations": {name: {"table", "from": [type, column], "to":
+        [type, column], "weight", "rule", "both_ways", "lenient"}}}``; all after ``to`` may be missing.
+        """
+        relations = tuple(Relation(
+            name, r["table"], "", r["from"][0], r["to"][0], r["from"][1], r["to"][1], r.get("weight"), r.get("both_ways", False),
+            r.get("rule", "pass"), r.get("lenient", False)) for name, r in description["relations"].items())
+        vertices = tuple(VertexTable(vtype, table, key=key) for vtype, (table, key) in description["vertices"].items())
+        ends = [t for r in relations for t in (r.src_type, r.dst_type)]
+        return cls(tuple(dict.fromkeys([v.vtype for v in vertices] + ends)), vertices, relations)
+
+    def code(self, vtype: str) -> int:
+        return self.types.index(vtype) + 1
+
+    def only(self, *relations: str) -> "NetworkDescription":
+        """The part with these relations and the vertex types at their ends; codes stay."""
+        kept = tuple(r for r in self.relations if r.name in relations)
+        ends = {t for r in kept for t in (r.src_type, r.dst_type)}
+        return replace(self, vertices=tuple(v for v in self.vertices if v.vtype in ends), relations=kept)
+
+
+SCHOLARLY = NetworkDescription(VERTEX_TYPES, VERTEX_TABLES, RELATIONS)
 RELATION_BY_TABLE = {r.table: r for r in RELATIONS}
 
 _S, _L, _I, _F, _D = T.StringType(), T.LongType(), T.IntegerType(), T.FloatType(), T.DoubleType()

@@ -37,4 +37,6 @@ def open_bucketed(spark: SparkSession, path: str, schema_ddl: str, keys: list[st
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING parquet "
               f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS LOCATION '{location}'")
-    return spark.table(name)
+    opened = spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # external too; the opened table keeps its bucketing
+    return opened

@@ -32,6 +32,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Creates an empty file; fails if it exists, also when two runs try at once."""
+    fs, p = _fs(spark, path)
+    if not fs.createNewFile(p):
+        raise FileExistsError(f"{path} already exists")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Publish ``src`` under the name ``dst``; fails if ``dst`` exists."""
     fs, s = _fs(spark, src)
@@ -45,6 +52,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not publish {src} as {dst}")
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling run made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.functions.ids import code_of_global_id, global_id, outside_block, type_code, type_name
-from meshrank.schema import ID_BLOCK
+from meshrank.schema import ID_BLOCK, VERTEX_TYPES
 from meshrank.sources import fs
 from meshrank.sources.buckets import open_bucketed, write_bucketed
 
@@ -79,7 +79,8 @@ SCORE_DDL = "vt INT, vtype STRING, local_id BIGINT, score DOUBLE"
 SCORE_KEYS = ["vt", "local_id"]
 
 
-def publish_bucketed_scores(spark: SparkSession, scores: DataFrame, path: str, buckets: int) -> DataFrame:
+def publish_bucketed_scores(spark: SparkSession, scores: DataFrame, path: str, buckets: int,
+                            types: tuple[str, ...] = VERTEX_TYPES) -> DataFrame:
     """Publish round scores (``vt, local_id, score``) as a Parquet snapshot bucketed
     by vertex, and return it opened with its bucketing known.
 
@@ -90,7 +91,7 @@ def publish_bucketed_scores(spark: SparkSession, scores: DataFrame, path: str, b
         raise FileExistsError(f"snapshot folder {path} already exists")
     parent, name = path.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    rows = scores.select("vt", type_name("vt").alias("vtype"), "local_id", "score")
+    rows = scores.select("vt", type_name("vt", types).alias("vtype"), "local_id", "score")
     write_bucketed(rows, staging, SCORE_KEYS, buckets)
     fs.rename(spark, staging, path)
     return open_bucketed(spark, path, SCORE_DDL, SCORE_KEYS, buckets)

@@ -68,6 +68,16 @@ class NetworkTables:
         return self.with_tables(**{t: self.table(t).dropDuplicates(["row_id"]) for t in RELATION_TABLE_NAMES})
 
 
+class FolderTables:
+    """The Parquet tables of a folder with whatever columns they have."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder.rstrip("/")
+
+    def table(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+
+
 def load_tables(spark: SparkSession, folder: str, layout: str = "parquet") -> NetworkTables:
     """Read the nine tables from ``folder``; ``layout`` is ``parquet`` or ``tsv``."""
     if layout == "parquet":

@@ -15,12 +15,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meshrank.functions.text import tsv_field
 from meshrank.schema import RELATION_BY_TABLE, RELATIONS, TABLE_SCHEMAS, VERTEX_TABLES
 from meshrank.sources import fs
 from meshrank.sources.tables import NetworkTables
 
+#: How integers and finite numbers are written.
+INTEGER = r"^-?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 FILE_OF_TABLE = {v.table: v.file for v in VERTEX_TABLES} | {r.table: r.file for r in RELATIONS}
 
 
@@ -37,13 +42,13 @@ def _fail(reason: str) -> Column:
 
 
 def _strict_long(field: Column, reason: str) -> Column:
-    ok = field.rlike(r"^-?[0-9]+$")
+    ok = field.rlike(INTEGER)
     return F.when(ok, field).otherwise(_fail(reason)).cast("long")
 
 
 def _number(field: Column, reason: str) -> Column:
     """A finite number in decimal or exponent form; anything else fails the job."""
-    ok = field.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    ok = field.rlike(DECIMAL)
     return F.when(ok, field).otherwise(_fail(reason)).cast("double")
 
 
@@ -87,13 +92,12 @@ def scan_unweighted_edges(spark: SparkSession, folder: str) -> DataFrame:
     return _edges(spark, folder, [r for r in RELATIONS if not r.weight_col])
 
 
-def read_typed(spark: SparkSession, path: str, table: str, extra_fields_allowed: bool = False) -> DataFrame:
-    """A tab-separated file as a typed table with the schema of ``table``.
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, extra_fields_allowed: bool = False) -> DataFrame:
+    """A tab-separated file as a typed table with the given columns, in order.
 
     An empty field is null. The field count must match the schema (or exceed it
     where ``extra_fields_allowed``); numbers must parse; otherwise the job fails.
     """
-    schema = TABLE_SCHEMAS[table]
     n = len(schema.fields)
     df = _fields(path, spark)
     wrong = (F.size("f") < n) if extra_fields_allowed else (F.size("f") != n)
@@ -104,35 +108,39 @@ def read_typed(spark: SparkSession, path: str, table: str, extra_fields_allowed:
         value = F.when(raw == "", F.lit(None)).otherwise(raw)
         kind = field.dataType.typeName()
         if kind in ("long", "integer"):
-            ok = value.isNull() | value.rlike(r"^-?[0-9]+$")
+            ok = value.isNull() | value.rlike(INTEGER)
             value = F.when(ok, value).otherwise(_fail(f"{path}: {field.name} is not an integer"))
         elif kind in ("float", "double"):
-            ok = value.isNull() | value.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$|^-?Infinity$")
+            ok = value.isNull() | value.rlike(DECIMAL) | value.isin("NaN", "Infinity", "-Infinity")
             value = F.when(ok, value).otherwise(_fail(f"{path}: {field.name} is not a number"))
         cols.append(value.cast(field.dataType).alias(field.name))
     return checked.select(*cols)
 
 
-def scan_authors(spark: SparkSession, folder: str) -> DataFrame:
-    return read_typed(spark, _path(folder, "author"), "authors")
+def scan_authors(spark: SparkSession, folder: str, schema: T.StructType = TABLE_SCHEMAS["authors"]) -> DataFrame:
+    """The ``author`` file as a typed table; ``schema`` gives its columns in order."""
+    return read_typed(spark, _path(folder, "author"), schema)
 
 
-def scan_papers(spark: SparkSession, folder: str) -> DataFrame:
-    return read_typed(spark, _path(folder, "paper"), "papers")
+def scan_papers(spark: SparkSession, folder: str, schema: T.StructType = TABLE_SCHEMAS["papers"]) -> DataFrame:
+    """The ``paper`` file as a typed table; ``schema`` gives its columns in order."""
+    return read_typed(spark, _path(folder, "paper"), schema)
 
 
-def scan_orgs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_typed(spark, _path(folder, "org"), "orgs")
+def scan_orgs(spark: SparkSession, folder: str, schema: T.StructType = TABLE_SCHEMAS["orgs"]) -> DataFrame:
+    """The ``org`` file as a typed table; ``schema`` gives its columns in order."""
+    return read_typed(spark, _path(folder, "org"), schema)
 
 
-def scan_venues(spark: SparkSession, folder: str) -> DataFrame:
-    return read_typed(spark, _path(folder, "venue"), "venues")
+def scan_venues(spark: SparkSession, folder: str, schema: T.StructType = TABLE_SCHEMAS["venues"]) -> DataFrame:
+    """The ``venue`` file as a typed table; ``schema`` gives its columns in order."""
+    return read_typed(spark, _path(folder, "venue"), schema)
 
 
 def read_tsv_tables(spark: SparkSession, folder: str) -> NetworkTables:
     """All nine tables from a folder in the classic layout."""
     relation_tables = {r.table for r in RELATIONS}
-    return NetworkTables(lambda t: read_typed(spark, _path(folder, FILE_OF_TABLE[t]), t,
+    return NetworkTables(lambda t: read_typed(spark, _path(folder, FILE_OF_TABLE[t]), TABLE_SCHEMAS[t],
                                               extra_fields_allowed=t in relation_tables))
 
 

@@ -19,8 +19,7 @@ def _data(spark):
 
 def test_top_k_matches_sorting(spark):
     rows, df = _data(spark)
-    got = {(r.g, r.rank): r.id for r in top_k(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 5, "rank",
-                                               subgroups=16).collect()}
+    got = {(r.g, r.rank): r.id for r in top_k(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 5, "rank").collect()}
     for g in ("hot", "cold", "tiny"):
         want = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         assert [got[(g, i + 1)] for i in range(len(want))] == [r[1] for r in want]
