@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("authors", "papers", "orgs", "venues", "coauthorships", "citations", "publications", "affiliations",
-          "authorships", "supplier", "orders", "nation", "customer", "lineitem")
+          "authorships", "supplier", "orders", "nation", "customer", "lineitem", "part")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
