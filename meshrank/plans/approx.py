@@ -27,9 +27,9 @@ def _quantiles(df: DataFrame, group: str, value: str, qs: tuple[float, ...]) ->
         group, F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"), value)
 
 
-def approx_score_quantiles(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS, run=None) -> DataFrame:
     """Approximate 0.5, 0.9, 0.99 and 0.999 score quantiles per vertex type."""
-    _, result = flagship_run(spark, load_tables(spark, folder), rounds)
+    _, result = run or flagship_run(spark, load_tables(spark, folder), rounds)
     scores = graph.with_type_name(result.scores(spark))
     return _quantiles(scores, "vtype", "score", SCORE_QUANTILES)
 
