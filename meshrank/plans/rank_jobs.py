@@ -146,7 +146,7 @@ def rank_trade_network(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_distinct_deliveries(spark: SparkSession, folder: str, rounds: int = FLAGSHIP_ROUNDS) -> DataFrame:
     """The flagship ranking with every delivered relation line (row_id) counted once."""
-    _, result = flagship_run(spark, load_tables(spark, folder).distinct_deliveries(), rounds)
+    _, result = flagship_run(spark, load_tables(spark, folder).distinct_deliveries().saved(spark), rounds)
     return _named(result.scores(spark))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.schema import ALL_TABLE_NAMES, RELATION_TABLE_NAMES, TABLE_SCHEMAS
+from meshrank.sources.work import WorkTables
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,6 +59,12 @@ class NetworkTables:
     def with_tables(self, **tables: DataFrame) -> "NetworkTables":
         return NetworkTables(self._loader, **{**self._tables, **tables})
 
+    def saved(self, spark: SparkSession) -> "NetworkTables":
+        """The tables written to the shared folder, so that tables which are derived from others
+        are computed once, although a network load reads them several times."""
+        work = WorkTables(spark, "tables")
+        return NetworkTables(**{t: work.save(self.table(t)) for t in ALL_TABLE_NAMES})
+
     def distinct_deliveries(self) -> "NetworkTables":
         """Keep one row per row_id in every relation table.
 
