@@ -7,55 +7,37 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshrank.sources import fs
+from meshrank.sources import work
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-class WorkTables:
-    """Intermediate tables of one run, written as Parquet to the shared folder.
+class WorkTables(work.WorkTables):
+    """Work tables whose Python stages take small batches, as one text can be very long."""
 
-    A table cuts the plan: what follows reads files that survive the loss of an
-    executor, and nothing upstream runs twice. `drop` removes a table of this run
-    that no later step reads. What a write shuffled goes with it, as nobody reads it again.
-    """
-
-    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-    def __init__(self, spark: SparkSession, purpose: str):
-        self.spark = spark
-        self.folder = fs.fresh_dir(spark, purpose)
-        self._n = itertools.count()
+    _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    _ROWS = 1000
 
     def save(self, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{next(self._n)}"
-        before = self.spark.conf.get(self._CLEANUP)
-        self.spark.conf.set(self._CLEANUP, "true")
+        before = self.spark.conf.get(self._BATCH)
+        self.spark.conf.set(self._BATCH, str(min(int(before), self._ROWS) if int(before) > 0 else self._ROWS))
         try:
-            df.write.parquet(path)
+            return super().save(df)
         finally:
-            self.spark.conf.set(self._CLEANUP, before)
-        saved = self.spark.read.schema(df.schema).parquet(path)
-        saved.work_path = path
-        return saved
-
-    def drop(self, *tables: DataFrame) -> None:
-        for table in tables:
-            files, path = fs._fs(self.spark, table.work_path)
-            files.delete(path, True)
+            self.spark.conf.set(self._BATCH, before)
 
 
-def numbered(work: WorkTables, df: DataFrame, order: list[Column], name: str) -> DataFrame:
+def numbered(tables: WorkTables, df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """`df` with its rows numbered from 0 in the given order, without bringing them
     into one task: ranges are sorted side by side, then shifted by the sizes of the
     ranges before them (one number per partition)."""
-    sorted_ = work.save(df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_ = tables.save(df.repartitionByRange(*order).sortWithinPartitions(*order)
                         .select("*", F.spark_partition_id().alias("_part"),
                                 F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row")))
     sizes = sorted_.groupBy("_part").count().orderBy("_part").collect()
     before = itertools.accumulate((r["count"] for r in sizes), initial=0)
-    shifts = work.spark.createDataFrame([(r["_part"], b) for r, b in zip(sizes, before)], "_part int, _before long")
+    shifts = tables.spark.createDataFrame([(r["_part"], b) for r, b in zip(sizes, before)], "_part int, _before long")
     return (sorted_.join(F.broadcast(shifts), "_part")
             .withColumn(name, F.col("_row") + F.col("_before")).drop("_part", "_row", "_before"))

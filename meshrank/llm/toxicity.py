@@ -7,7 +7,8 @@ At each place the longest entry counts, so an exception phrase (weight 0) that c
 an entry silences it. The weights found, as a sum and relative to the text's length, give
 the probability of the label.
 
-A null text counts as empty. Rows with a null id or label teach nothing.
+A null text counts as empty. Rows with a null id or label teach nothing. Without toxic
+examples, no text is found toxic.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +162,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
                                    batch.column("toxic")], ["a", "b", "toxic"])
 
     rows = second.select("text", "toxic").mapInArrow(measured, "a double, b double, toxic int").toArrow()
+    if not pc.any(pc.equal(rows["toxic"], 1)).as_py():
+        return lexicon  # nothing to calibrate with; a text without entries is then hardly toxic
     return Lexicon(lexicon.weights, _fitted(*(rows[c].to_numpy() for c in ("a", "b", "toxic"))))
 
 

@@ -40,10 +40,11 @@ def test_learned_scores_on_held_out_documents(spark):
     assert scored.where((F.col("toxicity") >= 0.3) != F.col("toxic")).count() == 0
 
 
-def test_odd_texts_and_no_labels(spark):
+@pytest.mark.parametrize("labels", [[], [(i, 0) for i in range(9)], [(None, 1), (2, None)]])
+def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     docs = documents(spark, odd_texts(), extra=True)
-    lexicon = learn_lexicon(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    lexicon = learn_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     scored = score_toxicity(docs, lexicon)
     assert sorted(scored.columns) == sorted(docs.columns)
-    assert scored.where("toxicity between 0 and 1").count() == docs.count()
+    assert scored.where("toxicity between 0 and 0.2").count() == docs.count()
     assert score_toxicity(docs.limit(0), lexicon).count() == 0
