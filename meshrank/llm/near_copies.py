@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -33,8 +33,9 @@ from meshrank.llm.words import NOT_SPACE, mixed, shingle_hashes, sliced, word_ha
 SIMILAR, WORDS = 75, 5
 #: Least length of the parities that are compared before whole sets; a power of two.
 PARITY_BITS = 1 << 11
-#: 64-bit integers of the shorter parities that rule pairs out where they meet.
-_SHORT = 8
+#: 64-bit integers of the shorter parities that rule pairs out where they meet. Of sets with
+#: more than _WIDE tokens, which would all look alike there, wider ones meet too.
+_SHORT, _WIDE = 8, 700
 #: Tokens in at least one of so many texts count as common.
 COMMON_SHARE = 1 << 14
 #: Tokens that a task counts at once to find common ones.
@@ -139,6 +140,19 @@ def _folded(parities: bytes, size: int) -> bytes:
     return np.bitwise_xor.reduce(np.frombuffer(parities, np.uint64).reshape(-1, size // 8)).tobytes()
 
 
+def _wide_bytes(size: int) -> int:
+    """Bytes of the wider parities: a place for each token, up to the next power of two."""
+    return max(_SHORT * 8, (1 << (size - 1).bit_length()) // 8)
+
+
+def _bits_apart(x: str, y: str) -> Column:
+    """In how many bits two `wide` parities differ. The sizes of similar sets are so close
+    that one has at most twice the places of the other; then its halves are put together."""
+    places = F.least(F.size(x), F.size(y))
+    at = lambda c, i: F.when(F.size(c) > places, F.get(c, i).bitwiseXOR(F.get(c, i + places))).otherwise(F.get(c, i))
+    return F.aggregate(F.sequence(F.lit(0), places - 1), F.lit(0), lambda n, i: n + F.bit_count(at(x, i).bitwiseXOR(at(y, i))))
+
+
 @F.arrow_udf(BooleanType())
 def _may_be_similar(left: pa.Array, right: pa.Array, size_left: pa.Array, size_right: pa.Array) -> pa.Array:
     if not len(left):
@@ -154,10 +168,10 @@ def _may_be_similar(left: pa.Array, right: pa.Array, size_left: pa.Array, size_r
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     """`node`, all `tokens` of its set (sorted), their number (`size`), `parities` and
-    the parities of fewer, larger places (`short`) for `nodes` (`node`, `key`: the hash of one row whose text has the
+    the parities of fewer, larger places (`short`, and `wide` for large sets) for `nodes` (`node`, `key`: the hash of one row whose text has the
     set, `rows`: how often that row occurs)."""
 
-    @F.arrow_udf("struct<size:long,parities:binary,short:array<long>,tokens:binary>")
+    @F.arrow_udf("struct<size:long,parities:binary,short:array<long>,wide:array<long>,tokens:binary>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = []
@@ -166,10 +180,11 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                 for a, b in zip(at.tolist(), at[1:].tolist()):
                     parities = _parities(flat[a:b])
                     short = np.bitwise_xor.reduce(np.frombuffer(parities, np.int64).reshape(-1, _SHORT))
-                    found.append((b - a, parities, short, flat[a:b].tobytes()))
+                    wide = np.frombuffer(_folded(parities, _wide_bytes(b - a)), np.int64) if b - a > _WIDE else None
+                    found.append((b - a, parities, short, wide, flat[a:b].tobytes()))
             yield pa.StructArray.from_arrays([
-                pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()))],
-                ["size", "parities", "short", "tokens"])
+                pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))],
+                ["size", "parities", "short", "wide", "tokens"])
 
     texts = docs.select(_row_key().alias("key"), "text")
     found = texts.join(F.broadcast(nodes) if n <= _BROADCAST_KEYS else nodes, "key").select("node", "rows", "text")
@@ -221,8 +236,12 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
     same for all texts of a group and null for texts without words."""
     rows = work.save(_digests(docs.select("doc_id", "text")).select("doc_id", _row_key().alias("key"), "_s.*"))
     firsts = rows.select("node", F.explode("firsts").alias("token"))
-    shared = firsts.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    lists = work.save(firsts.join(shared.select("token"), "token").distinct())
+    # Saved apart, so that the files of two large shuffles never lie on disk together.
+    shared = work.save(firsts.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                       .where("low != high").select("token"))
+    lists = work.save(firsts.join(shared, "token").distinct())
+    digests, rows = rows, work.save(rows.drop("firsts"))
+    work.drop(digests, shared)
     nodes = work.save(rows.join(lists.select("node").distinct(), "node").groupBy("node", "key").agg(F.count("*").alias("rows"))
                       .groupBy("node").agg(F.min(F.struct("key", "rows")).alias("_first")).select("node", "_first.*"))
     sets = work.save(_whole_sets(docs, nodes, nodes.count()))
@@ -243,11 +262,13 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
             pairs = met.groupBy(F.col("node").alias("a"), "seed").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select("a", "b").distinct()
         else:
             short = [F.get("short", F.lit(i)).alias(f"q{i}") for i in range(_SHORT)]
-            open_ = work.save(member.join(ends.select("token"), "token").join(sets.select("node", "size", *short), "node"))
+            open_ = work.save(member.join(ends.select("token"), "token").join(sets.select("node", "size", "wide", *short), "node"))
             other = open_.select("token", *[F.col(c).alias(f"_{c}") for c in open_.columns if c != "token"])
             apart = sum(F.bit_count(F.col(f"q{i}").bitwiseXOR(F.col(f"_q{i}"))).cast("long") for i in range(_SHORT))
+            most = (100 - SIMILAR) * (F.col("size") + F.col("_size"))
             near = ((F.col("root") < F.col("_root")) & (SIMILAR * F.greatest("size", "_size") <= 100 * F.least("size", "_size"))
-                    & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col("size") + F.col("_size"))))
+                    & ((100 + SIMILAR) * apart <= most)
+                    & (F.col("wide").isNull() | F.col("_wide").isNull() | ((100 + SIMILAR) * _bits_apart("wide", "_wide") <= most)))
             pairs = open_.join(other, (open_.token == other.token) & near).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
         new = _links(work, pairs, sets, one_each=turn < _PIVOT_ROUNDS)
         work.drop(member)

@@ -64,6 +64,16 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").where("doc_id is not null").collect()) == sorted((groups | empty) - {None})
 
 
+def test_long_texts_with_a_common_passage(spark):
+    """Large sets that share first tokens but not enough of them, beside some that do."""
+    passage = prose(5, 80)
+    texts = [prose(4000 + i, 900 + 60 * i, 9000) + " " + passage for i in range(40)]
+    texts += [_edited(t, 4 + 9 * (i % 9), i) for i, t in enumerate(texts[::2])]
+    docs = documents(spark, texts)
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in near_copy_groups(docs).collect()]
+    assert sorted(got, key=str) == sorted(_groups([(r.doc_id, r.text) for r in docs.collect()]), key=str)
+
+
 def test_nothing_to_join(spark):
     docs = documents(spark, [prose(i, 30, 9000) for i in range(5)])
     assert near_copy_groups(docs.limit(0)).count() == 0
