@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("authors", "papers", "orgs", "venues", "coauthorships", "citations", "publications", "affiliations",
@@ -69,3 +70,14 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None,
     bad = [(g, e) for g, e in zip(rows(got), rows(expected))
            if not all(_close(a, b, rel, abs_) for a, b in zip(g, e))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_places(rows: pd.DataFrame, groups: list[str], rel: float = 1e-12) -> None:
+    """Each ``place`` is one plus the number of higher scores in its group. Scores that only
+    rounding noise sets apart may count as higher or as equal."""
+    for _, group in rows.groupby(groups) if groups else [(None, rows)]:
+        scores, place = group["score"].to_numpy(), group["place"].to_numpy()
+        ordered = np.sort(scores)
+        above = lambda limit: len(ordered) - np.searchsorted(ordered, limit, side="right")
+        least, most = 1 + above(scores * (1 + rel)), above(scores * (1 - rel)) + (scores == 0)
+        assert ((least <= place) & (place <= most)).all(), group[(place < least) | (place > most)].head()
