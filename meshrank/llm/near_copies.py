@@ -141,8 +141,9 @@ def _folded(parities: bytes, size: int) -> bytes:
 
 
 def _wide_bytes(size: int) -> int:
-    """Bytes of the wider parities: a place for each token, up to the next power of two."""
-    return max(_SHORT * 8, (1 << (size - 1).bit_length()) // 8)
+    """Bytes of the wider parities: a place for three in four tokens or more, a power of two.
+    Unlike sets then still differ in more places than similar ones may."""
+    return max(_SHORT * 8, (1 << (3 * size // 4 - 1).bit_length()) // 8)
 
 
 def _bits_apart(x: str, y: str) -> Column:
