@@ -16,7 +16,7 @@ from meshrank.schema import RELATIONS, SCHOLARLY, TYPE_CODE, VERTEX_TABLES, VERT
 from meshrank.sources.tables import NetworkTables
 
 
-def _problem(rel: Relation) -> Column:
+def row_problem(rel: Relation) -> Column:
     """Why a relation row cannot be ranked, or null if it can."""
     a, b = F.col(rel.src_col), F.col(rel.dst_col)
     expr = F.when(a.isNull() | b.isNull(), F.lit("null_end"))
@@ -30,7 +30,7 @@ def _problem(rel: Relation) -> Column:
 
 def _checked(rel: Relation, col: Column) -> Column:
     """``col``, or a job failure naming the table and row if the row cannot be ranked."""
-    problem = _problem(rel)
+    problem = row_problem(rel)
     message = F.concat(F.lit(f"{rel.table}: "), problem, F.lit(" in row_id "),
                        F.coalesce(F.col("row_id").cast("string"), F.lit("null")))
     return F.when(problem.isNotNull(), F.raise_error(message)).otherwise(col)
@@ -40,7 +40,7 @@ def _relation_rows(tables: NetworkTables, rel: Relation, checked: bool = True) -
     """A relation's rows that give edges, with their two ends as columns."""
     df, src, dst = tables.table(rel.table), F.col(rel.src_col).cast("long"), F.col(rel.dst_col).cast("long")
     if rel.lenient:
-        usable = _problem(rel).isNull()
+        usable = row_problem(rel).isNull()
         return df.where(usable & (F.col(rel.weight_col) > 0) if rel.weight_col else usable), src, dst
     return df, _checked(rel, src) if checked else src, dst
 
