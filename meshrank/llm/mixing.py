@@ -12,7 +12,7 @@ its own. Rows with the same id and text share a hash and are taken together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshrank.llm.common import WorkTables, numbered
@@ -84,17 +84,24 @@ def _thresholds(work: WorkTables, sized: DataFrame, targets: DataFrame) -> DataF
     return state
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3) -> DataFrame:
-    """One row per document: `doc_id`, `draw` (its hash), `source`, `size`,
-    `source_size`, `target` (of its source) and `copies`, how often the mix takes it."""
-    work = WorkTables(docs.sparkSession, "mixing")
+def _limits(work: WorkTables, docs: DataFrame, weights: tuple[float, ...], most: float) -> tuple[DataFrame, DataFrame]:
+    """The short columns of all documents, and per source how much of it the mix takes."""
     sized = work.save(docs.select("doc_id", "source", word_count().alias("size"), draw().alias("draw")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     limits = _thresholds(work, sized, source_targets(work, sizes, weights, most))
-    limits = limits.select(F.col("source").alias("_source"), "source_size", "target", F.col("copies").alias("_whole"), "low")
-    copies = F.when(F.col("size") > 0, F.col("_whole") + F.when(F.col("draw") < F.col("low"), 1).otherwise(0)).otherwise(0)
+    return sized, limits.select(F.col("source").alias("_source"), "source_size", "target", F.col("copies").alias("whole"), "low")
+
+
+def _copies() -> Column:
+    return F.when(F.col("size") > 0, F.col("whole") + F.when(F.col("draw") < F.col("low"), 1).otherwise(0)).otherwise(0).cast("long")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3) -> DataFrame:
+    """One row per document: `doc_id`, `draw` (its hash), `source`, `size`,
+    `source_size`, `target` (of its source) and `copies`, how often the mix takes it."""
+    sized, limits = _limits(WorkTables(docs.sparkSession, "mixing"), docs, weights, most)
     return (sized.join(limits, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", copies.cast("long")).drop("_source", "_whole", "low"))
+            .withColumn("copies", _copies()).drop("_source", "whole", "low"))
 
 
 def draw():
@@ -103,8 +110,11 @@ def draw():
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as it is taken."""
-    limits = (mix_sources(docs, weights, most).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("_id"), F.col("draw").alias("_draw")).agg(F.max("copies").alias("_copies")))
-    taken = docs.join(limits, F.col("doc_id").eqNullSafe(F.col("_id")) & (draw() == F.col("_draw")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """The documents of the mix with all their columns, each as often as it is taken.
+
+    How often follows from a document's source and hash, so texts only meet the limits of
+    their source."""
+    _, limits = _limits(WorkTables(docs.sparkSession, "mixing"), docs, weights, most)
+    rows = docs.select(F.struct("*").alias("doc"), "source", word_count().alias("size"), draw().alias("draw")).where("size > 0")
+    taken = rows.join(limits, F.col("source").eqNullSafe(F.col("_source"))).select("doc", _copies().alias("copies")).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

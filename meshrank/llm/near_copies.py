@@ -286,15 +286,20 @@ def _row_key():
     return F.xxhash64("doc_id", "text")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Whole rows as `doc` beside their `key`, so that no column name can clash."""
+    return docs.select(F.struct("*").alias("doc"), _row_key().alias("key"))
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """`docs` with `n_shingles`, the size of its set, and `component_id`, the smallest
     `doc_id` that links lead to, its own included. Columns of these names are replaced."""
     docs = docs.drop("n_shingles", "component_id")
     found = _grouped(WorkTables(docs.sparkSession, "near-copies"), docs)
     least = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    found = (found.join(least, "root", "left").groupBy(F.col("key").alias("_key"))
+    found = (found.join(least, "root", "left").groupBy("key")
              .agg(F.max("size").cast("long").alias("n_shingles"), F.max(F.coalesce("least", "doc_id")).alias("component_id")))
-    return docs.withColumn("_key", _row_key()).join(found, "_key").drop("_key")
+    return _keyed(docs).join(found, "key").select("doc.*", "n_shingles", "component_id")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -302,6 +307,6 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     Texts without words belong to no group; of their rows, only repeated ones go."""
     found = _grouped(WorkTables(docs.sparkSession, "near-copies"), docs)
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    kept = found.where("root is not null").groupBy("root").agg(F.min(first).alias("first")).select(F.col("first.key").alias("_key"))
-    kept = kept.unionByName(found.where("root is null").select(F.col("key").alias("_key"))).distinct()
-    return docs.withColumn("_key", _row_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = found.where("root is not null").groupBy("root").agg(F.min(first).alias("first")).select("first.key")
+    kept = kept.unionByName(found.where("root is null").select("key")).distinct()
+    return _keyed(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

@@ -47,6 +47,6 @@ def place(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> DataFrame:
     spread = [c for c in ("lang", "source", "n_chars") if c in docs.columns]
     key = F.xxhash64("doc_id", *[F.when(F.col("doc_id").isNull(), F.col(c)) for c in spread])
     table = docs.sparkSession.createDataFrame(
-        [(slot, shards[s]) for slot, s in enumerate(lookup_table(shards, slots))], "_slot long, shard string")
-    return (docs.drop("shard").withColumn("_slot", F.pmod(key, F.lit(slots)))
-            .join(F.broadcast(table), "_slot").drop("_slot"))
+        [(slot, shards[s]) for slot, s in enumerate(lookup_table(shards, slots))], "slot long, shard string")
+    return (docs.drop("shard").select(F.struct("*").alias("doc"), F.pmod(key, F.lit(slots)).alias("slot"))
+            .join(F.broadcast(table), "slot").select("doc.*", "shard"))

@@ -24,7 +24,7 @@ def documents(spark, texts, extra: bool = False):
     rows += rows[:3] + [(None, "no id at all", None, "s0", None)]
     frame = spark.createDataFrame(rows, SCHEMA)
     if extra:
-        for name in ("shard", "leak", "size", "draw", "copies", "id", "count", "toxicity"):
+        for name in ("shard", "leak", "size", "draw", "copies", "id", "count", "toxicity", "_key", "_slot", "_copy", "_source", "doc", "key", "slot", "low"):
             frame = frame.selectExpr("*", f"'own' as {name}")
     return frame
 
