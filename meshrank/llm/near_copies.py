@@ -167,13 +167,13 @@ def _may_be_similar(left: pa.Array, right: pa.Array, size_left: pa.Array, size_r
     return pa.array(((100 + SIMILAR) * apart <= (100 - SIMILAR) * (m + n)) & (100 * np.minimum(m, n) >= SIMILAR * np.maximum(m, n)))
 
 
-def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """`node`, all `tokens` of its set (sorted), their number (`size`), `parities` and
-    the parities of fewer, larger places (`short`, and `wide` for large sets) for `nodes` (`node`, `key`: the hash of one row whose text has the
-    set, `rows`: how often that row occurs)."""
+def _summaries(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+    """`node`, the `size` of its set, its `parities` and the parities of fewer, larger places
+    (`short`, and `wide` for large sets) for `nodes` (`node`, `key`: the hash of one row whose
+    text has the set, `rows`: how often that row occurs)."""
 
-    @F.arrow_udf("struct<size:long,parities:binary,short:array<long>,wide:array<long>,tokens:binary>")
-    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<size:long,parities:binary,short:array<long>,wide:array<long>>")
+    def summary(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = []
             for part in sliced(pa.record_batch([batch], ["text"]), "text"):
@@ -182,53 +182,69 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
                     parities = _parities(flat[a:b])
                     short = np.bitwise_xor.reduce(np.frombuffer(parities, np.int64).reshape(-1, _SHORT))
                     wide = np.frombuffer(_folded(parities, _wide_bytes(b - a)), np.int64) if b - a > _WIDE else None
-                    found.append((b - a, parities, short, wide, flat[a:b].tobytes()))
+                    found.append((b - a, parities, short, wide))
             yield pa.StructArray.from_arrays([
-                pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()))],
-                ["size", "parities", "short", "wide", "tokens"])
+                pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
+                ["size", "parities", "short", "wide"])
 
     texts = docs.select(_row_key().alias("key"), "text")
     found = texts.join(F.broadcast(nodes) if n <= _BROADCAST_KEYS else nodes, "key").select("node", "rows", "text")
     # Only repeated rows have to meet before one of them is taken; all others stay where they are.
     found = found.where("rows = 1").unionByName(found.where("rows > 1").dropDuplicates(["node"]))
-    return found.select("node", tokens.asNondeterministic()(F.col("text").cast("binary")).alias("_t")).select("node", "_t.*")
+    return found.select("node", summary.asNondeterministic()(F.col("text").cast("binary")).alias("_t")).select("node", "_t.*")
 
 
 @F.arrow_udf(BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    out = []
-    for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-        most, least = max(len(a), len(b)), min(len(a), len(b))
-        if 100 * least < SIMILAR * most or not all(_meet(a, b, seed) for seed in _ORDERS):
-            out.append(False)
-            continue
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * both >= SIMILAR * (len(a) + len(b) - both))
+    """Whether the sets of two texts are similar. Many texts of a batch have the same partner,
+    whose set is built once."""
+    if not len(left):
+        return pa.array([], pa.bool_())
+    partners = right.dictionary_encode()
+    sets = []
+    for part in sliced(pa.record_batch([partners.dictionary], ["text"]), "text"):
+        flat, at = _sets(part.column(0))
+        sets += [flat[a:b] for a, b in zip(at.tolist(), at[1:].tolist())]
+    out, partner = [], iter(partners.indices.to_pylist())
+    for part in sliced(pa.record_batch([left], ["text"]), "text"):
+        flat, at = _sets(part.column(0))
+        out += [_close(flat[a:b], sets[next(partner)]) for a, b in zip(at.tolist(), at[1:].tolist())]
     return pa.array(out, pa.bool_())
 
 
+def _close(a: np.ndarray, b: np.ndarray) -> bool:
+    most, least = max(len(a), len(b)), min(len(a), len(b))
+    if 100 * least < SIMILAR * most or not all(_meet(a, b, seed) for seed in _ORDERS):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= SIMILAR * (len(a) + len(b) - both)
+
+
 def _meet(a: np.ndarray, b: np.ndarray, seed: np.uint64) -> bool:
     """Whether the sets share a first token under the order that the seed gives."""
     firsts = [np.partition(mixed(x ^ seed), first_tokens(len(x)) - 1)[:first_tokens(len(x))] for x in (a, b)]
     return len(np.intersect1d(*firsts, assume_unique=True)) > 0
 
 
-def _links(work: WorkTables, pairs: DataFrame, sets: DataFrame, one_each: bool) -> DataFrame:
+def _links(work: WorkTables, docs: DataFrame, nodes: DataFrame, pairs: DataFrame, sets: DataFrame, one_each: bool) -> DataFrame:
     """The similar ones among `pairs` (`a`, `b`). Parities rule most others out before
-    whole sets move. `one_each`: of the partners that parities leave a node, only the
+    any text moves. `one_each`: of the partners that parities leave a node, only the
     smallest is looked at; nodes of a group then agree on it."""
-    side = lambda c, *names: sets.select(F.col("node").alias(c), *[F.col(n).alias(f"{n}_{c}") for n in names])
-    near = (pairs.join(side("a", "size", "parities"), "a").join(side("b", "size", "parities"), "b")
+    side = lambda c: sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("parities").alias(f"parities_{c}"))
+    near = (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(_may_be_similar("parities_a", "parities_b", "size_a", "size_b")).select("a", "b"))
     near = work.save(near.groupBy("a").agg(F.min("b").alias("b")) if one_each else near)
-    asked, met = near, near.select("b").distinct()
-    if near.count() <= _BROADCAST_KEYS:
-        asked, met = F.broadcast(asked), F.broadcast(met)
-    # Many nodes meet the same few pivots, so only the sets of those move.
-    partners = side("b", "tokens").join(met, "b", "left_semi")
-    links = work.save(side("a", "tokens").join(asked, "a").join(partners, "b").where(_similar("tokens_a", "tokens_b")).select("a", "b"))
-    work.drop(near)
+    few = near.count() <= _BROADCAST_KEYS
+
+    def texts(asked: DataFrame, of: str) -> DataFrame:
+        keys = asked.join(nodes.select(F.col("node").alias(of), "key"), of)
+        rows = docs.select(_row_key().alias("key"), F.col("text").cast("binary").alias(f"text_{of}"))
+        return rows.join(F.broadcast(keys) if few else keys, "key").drop("key")
+
+    # Many nodes meet the same few pivots, whose texts are read once each.
+    partners = work.save(texts(near.select("b").distinct(), "b").dropDuplicates(["b"]))
+    links = work.save(texts(near, "a").join(partners, "b").where(_similar("text_a", "text_b")).select("a", "b").distinct())
+    work.drop(near, partners)
     return links
 
 
@@ -245,7 +261,7 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
     work.drop(digests, shared)
     nodes = work.save(rows.join(lists.select("node").distinct(), "node").groupBy("node", "key").agg(F.count("*").alias("rows"))
                       .groupBy("node").agg(F.min(F.struct("key", "rows")).alias("_first")).select("node", "_first.*"))
-    sets = work.save(_whole_sets(docs, nodes, nodes.count()))
+    sets = work.save(_summaries(docs, nodes, nodes.count()))
 
     links, groups = None, None
     for turn in range(_PIVOT_ROUNDS + 1):
@@ -271,7 +287,7 @@ def _grouped(work: WorkTables, docs: DataFrame) -> DataFrame:
                     & ((100 + SIMILAR) * apart <= most)
                     & (F.col("wide").isNull() | F.col("_wide").isNull() | ((100 + SIMILAR) * _bits_apart("wide", "_wide") <= most)))
             pairs = open_.join(other, (open_.token == other.token) & near).select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
-        new = _links(work, pairs, sets, one_each=turn < _PIVOT_ROUNDS)
+        new = _links(work, docs, nodes, pairs, sets, one_each=turn < _PIVOT_ROUNDS)
         work.drop(member)
         if new.isEmpty():
             continue
