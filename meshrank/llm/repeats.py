@@ -243,5 +243,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((len(text), edges.astype(np.int32), np.frombuffer(text, np.uint8)[~gone].tobytes()))
             yield pa.array([dict(zip(("n_bytes", "removed", "kept"), r)) for r in rows], kind)
 
-    return (docs.drop("repeats").withColumn("_key", key).join(runs.withColumnRenamed("key", "_key"), "_key", "left")
-            .withColumn("repeats", apart.asNondeterministic()(F.col("text").cast("binary"), F.col("_runs"))).drop("_key", "_runs"))
+    # Whole rows travel as one column, so that no name in `docs` can clash.
+    return (docs.drop("repeats").select(F.struct("*").alias("doc"), key.alias("key")).join(runs, "key", "left")
+            .select("doc.*", apart.asNondeterministic()(F.col("doc.text").cast("binary"), F.col("_runs")).alias("repeats")))
