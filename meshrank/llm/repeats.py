@@ -5,7 +5,8 @@ hash. Equal strings have equal landmarks, so strings meet only where their landm
 and text whose landmarks occur once is never moved. All strings with the same landmark
 occurrence form one stretch of text. Equal stretches are kept once with their count. The
 others are put into suffix order by the difference-cover method, landmark by landmark, and
-neighbours in that order are compared byte by byte. Where the stretches of one landmark are
+neighbours in that order are compared byte by byte. Stretches that agree with no other around
+their landmark are left out of the sort. Where the stretches of one landmark are
 too many to be sorted together, their strings are counted by 128-bit hashes instead, which
 spreads them over all tasks.
 
@@ -34,6 +35,8 @@ _KNOWN_LANDMARKS = 4_000_000
 #: Bytes that are put into suffix order at once. A landmark's stretches stay together; if they
 #: alone are more than this, their strings are counted by hash.
 _SORT_BYTES = 2_000_000
+#: Step between the runs of text around a landmark that are compared before the sort.
+_STEP = (LENGTH - GRAM) // 8
 
 
 def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
@@ -61,13 +64,13 @@ def _gram_hashes(data: np.ndarray, width: int = GRAM, seed: int = 1) -> np.ndarr
     return mixed(h[:len(h) - rest] * np.uint64(5) + h[rest:]) if rest else h
 
 
-def _stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's landmarks (hashes), and the first and one past the last start of the
-    strings that have each."""
+def _stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's landmarks (hashes), the first and one past the last start of the strings
+    that have each, and the landmarks' places."""
     hashes = _gram_hashes(text)
     place = _least_in_windows(hashes, LENGTH - GRAM + 1)
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    return hashes[place[first]], first, np.append(first[1:], len(place))
+    return hashes[place[first]], first, np.append(first[1:], len(place)), place[first]
 
 
 def _each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -108,16 +111,23 @@ def _repeated_starts(stretches: list[bytes], starts: list[int]) -> list[np.ndarr
     return np.split(found, np.cumsum(n)[:-1])
 
 
+def _around(landmark: int, data: bytes, mark: int) -> list[int]:
+    """Hashes of the runs around the landmark, one of which lies in each string of the
+    stretch. Equal strings have their landmark in the same place, so they share that run."""
+    begins = [mark - k * _STEP for k in range((LENGTH - GRAM) // _STEP)]
+    return [hash((landmark, k, data[a:a + LENGTH - _STEP])) for k, a in enumerate(begins) if 0 <= a <= len(data) - LENGTH + _STEP]
+
+
 def _sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come landmark by landmark. Landmarks are gathered until there is enough to sort."""
-    held: list[tuple[int, int, int, bytes, int]] = []
+    held: list[tuple[int, int, int, bytes, list[int]]] = []
     size, last = 0, None
 
     def out() -> pa.RecordBatch:
         # Strings of one stretch differ (their landmark lies elsewhere in each), so a
-        # landmark with a single stretch needs no sort.
-        alike = Counter(h[4] for h in held)
-        several = [i for i, h in enumerate(held) if alike[h[4]] > 1]
+        # stretch that shares no run with another needs no sort.
+        alike = Counter(run for h in held for run in h[4])
+        several = [i for i, h in enumerate(held) if any(alike[run] > 1 for run in h[4])]
         masks = [np.zeros(h[1], bool) for h in held]
         if several:
             found = _repeated_starts([held[i][3] for i in several], [held[i][1] for i in several])
@@ -127,12 +137,12 @@ def _sorted_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         return pa.record_batch([pa.array([h[0] for h in held], pa.int64()), pa.array(packed, pa.binary())], ["stretch", "mask"])
 
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("landmark", "stretch", "starts", "n", "bytes")]
-        for landmark, stretch, starts, n, data in zip(*columns):
+        columns = [batch.column(c).to_pylist() for c in ("landmark", "stretch", "starts", "n", "bytes", "mark")]
+        for landmark, stretch, starts, n, data, mark in zip(*columns):
             if landmark != last and size > _SORT_BYTES:
                 yield out()
                 held, size = [], 0
-            held.append((stretch, starts, n, data, landmark))
+            held.append((stretch, starts, n, data, _around(landmark, data, mark)))
             size, last = size + len(data), landmark
     if held:
         yield out()
@@ -184,40 +194,40 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(np.sort(known.toArrow()["landmark"].to_numpy().view(np.uint64)) if few else None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "place", "landmark", "stretch", "starts", "bytes"]
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        names = ["key", "place", "landmark", "stretch", "starts", "bytes", "mark"]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()]
         rows, repeated = [], shared.value
 
         def out() -> pa.RecordBatch:
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
         for text_key, text in _each_text(batches):
-            marks, first, end = _stretches(text)
+            marks, first, end, place = _stretches(text)
             if repeated is not None:
                 spot = np.minimum(np.searchsorted(repeated, marks), max(len(repeated) - 1, 0))
                 own = repeated[spot] == marks if len(repeated) else np.zeros(len(marks), bool)
-                marks, first, end = marks[own], first[own], end[own]
-            for mark, a, b in zip(marks.view(np.int64).tolist(), first.tolist(), end.tolist()):
+                marks, first, end, place = marks[own], first[own], end[own], place[own]
+            for mark, a, b, at in zip(marks.view(np.int64).tolist(), first.tolist(), end.tolist(), place.tolist()):
                 data = text[a:b + LENGTH - 1].tobytes()
                 name = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
-                rows.append((text_key, a, mark, name, b - a, data))
+                rows.append((text_key, a, mark, name, b - a, data, at - a))
             if len(rows) > 10_000:
                 yield out()
                 rows = []
         if rows:
             yield out()
 
-    found = work.save(texts.mapInArrow(cut, "key long, place int, landmark long, stretch long, starts int, bytes binary"))
+    found = work.save(texts.mapInArrow(cut, "key long, place int, landmark long, stretch long, starts int, bytes binary, mark int"))
     large = work.save(found.select("landmark", "stretch", "starts").distinct().groupBy("landmark")
                       .agg(F.sum(F.col("starts") + LENGTH - 1).alias("size")).where(F.col("size") > _SORT_BYTES).select("landmark"))
 
     def once(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("landmark", "stretch").agg(F.count("*").alias("n"), F.first("starts").alias("starts"), F.first("bytes").alias("bytes"))
+        return rows.groupBy("landmark", "stretch").agg(F.count("*").alias("n"), F.first("starts").alias("starts"), F.first("bytes").alias("bytes"), F.first("mark").alias("mark"))
 
     # Every large landmark has more than _SORT_BYTES of text, so they are few.
     small = found.join(F.broadcast(large), "landmark", "left_anti")
     masks = work.save(once(small).repartition("landmark").sortWithinPartitions("landmark")
-                      .select("landmark", "stretch", "starts", "n", "bytes").mapInArrow(_sorted_stretches, "stretch long, mask binary"))
+                      .select("landmark", "stretch", "starts", "n", "bytes", "mark").mapInArrow(_sorted_stretches, "stretch long, mask binary"))
     if not large.isEmpty():
         masks = masks.unionByName(_counted(work, once(found.join(F.broadcast(large), "landmark"))))
     runs = (found.select("key", "place", "starts", "stretch").distinct().join(masks, "stretch")
