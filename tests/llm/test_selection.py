@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from meshrank.llm import decontamination, mixing, sharding
+from meshrank.llm import decontamination, hamming, mixing, sharding
 from meshrank.llm.hamming import nearest_codes, sign_code
 from rows import SCHEMA, documents, odd_texts, prose, words
 
@@ -138,6 +138,13 @@ def test_nearest_codes_equal_a_full_comparison(spark):
     assert _found(spark, rows, "id % 20 = 0", 5) == _nearest(rows, lambda i: i % 20 == 0, 5)
 
 
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "PART_CODES", 7)
+    monkeypatch.setattr(hamming, "COMPARED_AT_ONCE", 10)
+    rows = [(i, [_code(i) & 0xFFFF]) for i in range(300)]
+    assert _found(spark, rows, "id % 60 = 0", 3) == _nearest(rows, lambda i: i % 60 == 0, 3)
+
+
 def test_codes_of_several_words(spark):
     rows = [(i, [_code(i), _code(i % 50), 1]) for i in range(200)] + [(300, [_code(1)]), (301, [])]
     assert _found(spark, rows, "id % 50 = 0", 4) == _nearest(rows, lambda i: i % 50 == 0, 4)
