@@ -1,6 +1,9 @@
 """Plan checks: no Python in the hot path, no cartesian products, and a round that
 moves only message sums: edges and scores are read from their buckets in place."""
 
+import re
+
+from meshrank.plans import suggestions
 from meshrank.plans.network import load_network
 from meshrank.plans.ranking import initial_scores, round_scores
 
@@ -29,3 +32,11 @@ def test_salted_round_keeps_edges_in_place(spark, golden, scratch):
     # The expanded scores go to the salted edge buckets; the edges themselves never move.
     assert any("src_vt" in s and "salt" in s for s in shuffles), shuffles
     assert not any("dst_vt" in s or "dst#" in s for s in shuffles), shuffles
+
+
+def test_conflict_lookup_gets_more_tasks_for_more_candidates(spark, sf001, monkeypatch):
+    monkeypatch.setattr(suggestions, "CANDIDATES_PER_TASK", 100)
+    plan = suggestions.suggest_reviewers(spark, sf001)._jdf.queryExecution().toString()
+    for keys in (r"author#\d+L, writer#\d+L", r"paper#\d+L, org#\d+L"):
+        tasks = [int(n) for n in re.findall(rf"hashpartitioning\({keys}, (\d+)\), REPARTITION_BY_NUM", plan)]
+        assert len(tasks) >= 2 and min(tasks) > 8
