@@ -1,8 +1,8 @@
 """Ranking the network as it stood at the end of several years, in one run.
 
-The year is part of a vertex's type: author 7 of 2006 and author 7 of 2016 are different
-vertices, each in a network of its own. So all years are loaded together, every round is
-one job for all of them, and each type's scores still sum to 1 per year.
+Each year is a stage of one growing network. An edge is stored once, with the first year that
+has it, and every vertex has a score for each year. So all years are loaded together, every
+round is one job for all of them, and each type's scores still sum to 1 per year.
 """
 
 from __future__ import annotations
@@ -26,30 +26,29 @@ YEARS = (2006, 2016, 2026)
 
 
 class _YearTables:
-    """The tables of each year's network, named ``<table>@<year>``."""
+    """The rows that each year adds to the network, in tables named ``<table>@<year>``."""
 
     def __init__(self, dated: dict[str, DataFrame]):
         self._dated = dated
 
     def table(self, name: str) -> DataFrame:
         name, year = name.split("@")
-        rows = self._dated[name].where(F.col("since") <= int(year))
-        if name == "coauthorships":
-            rows = (rows.groupBy("author_a", "author_b").agg(F.sum("joint_papers").alias("joint_papers"))
-                    .withColumn("row_id", F.lit(None).cast("long")))
-        return rows
+        return self._dated[name].where(F.col("since") == int(year))
 
 
-def dated_tables(work: WorkTables, tables: NetworkTables) -> dict[str, DataFrame]:
-    """Papers and relation rows with ``since``, the year from which the network holds them.
+def dated_tables(work: WorkTables, tables: NetworkTables, years: tuple[int, ...]) -> dict[str, DataFrame]:
+    """Papers and relation rows with ``since``, the first of the ``years`` (ascending) whose
+    network holds them. Rows of no such network are left out.
 
     A paper's year is the least one above 0 that any of its rows gives; papers without one
-    are left out. Co-authorships are derived from the authorships, one row per pair and year."""
-    papers = work.save(tables.papers.groupBy("local_id").agg(F.min(F.when(F.col("year") > 0, F.col("year"))).alias("since"))
-                       .where("since is not null"))
+    are left out. Co-authorships are derived from the authorships: a row counts the papers that
+    a pair shares and that a year adds, so a pair's rows up to a year sum to its weight then."""
+    first = F.coalesce(*[F.when(F.col("year") <= y, F.lit(y)) for y in years])
+    papers = work.save(tables.papers.groupBy("local_id").agg(F.min(F.when(F.col("year") > 0, F.col("year"))).alias("year"))
+                       .select("local_id", first.alias("since")).where("since is not null"))
     by_paper = papers.withColumnRenamed("local_id", "paper")
     wrote = work.save(tables.authorships.join(by_paper, "paper"))
-    pairs = shared_papers(wrote.select("author", "paper", "since").distinct(), ("since",))
+    pairs = shared_papers(wrote.select("author", "paper", "since").distinct(), ("since",)).withColumn("row_id", F.lit(None).cast("long"))
     ends = [papers.select(F.col("local_id").alias(c), F.col("since").alias(f"{c}_since")) for c in ("citing_paper", "cited_paper")]
     cited = tables.citations.join(ends[0], "citing_paper").join(ends[1], "cited_paper").withColumn(
         "since", F.greatest("citing_paper_since", "cited_paper_since"))
@@ -60,29 +59,30 @@ def dated_tables(work: WorkTables, tables: NetworkTables) -> dict[str, DataFrame
 
 
 def yearly_description(years: tuple[int, ...]) -> NetworkDescription:
-    """One copy of the scholarly network per year; only papers come from a vertex table."""
-    types = tuple(f"{t}@{y}" for y in years for t in SCHOLARLY.types)
+    """The scholarly network with a stage per year; only papers come from a vertex table."""
     papers = next(v for v in SCHOLARLY.vertices if v.vtype == "paper")
     return NetworkDescription(
-        types, tuple(replace(papers, vtype=f"paper@{y}", table=f"papers@{y}") for y in years),
-        tuple(replace(r, name=f"{r.name}@{y}", table=f"{r.table}@{y}", src_type=f"{r.src_type}@{y}", dst_type=f"{r.dst_type}@{y}")
-              for y in years for r in SCHOLARLY.relations))
+        SCHOLARLY.types, tuple(replace(papers, table=f"papers@{y}", stage=i) for i, y in enumerate(years)),
+        tuple(replace(r, name=f"{r.name}@{y}", table=f"{r.table}@{y}", stage=i)
+              for i, y in enumerate(years) for r in SCHOLARLY.relations))
 
 
 def influence_by_year_of(spark: SparkSession, tables: NetworkTables, years: tuple[int, ...] = YEARS, rounds: int = 3) -> DataFrame:
     """``year, author, score, papers`` for every author of each year's network: the score
     after ``rounds`` rounds and the number of the author's papers by then."""
-    dated = dated_tables(WorkTables(spark, "years"), tables)
+    years = tuple(sorted(set(years)))
+    dated = dated_tables(WorkTables(spark, "years"), tables, years)
     network = yearly_description(years)
     net = load_network(spark, _YearTables(dated), network=network)
     scores = run_rounds(net, fs.fresh_dir(spark, "run"), rounds).scores(spark)
-    kind = F.split(type_name("vt", network.types), "@")
-    authors = scores.select(kind[0].alias("kind"), kind[1].cast("int").alias("year"), F.col("local_id").alias("author"), "score")
+    by_year = F.array(*[F.struct(F.lit(y).alias("year"), F.col(c).alias("score")) for y, c in zip(years, network.score_columns)])
+    authors = (scores.where(type_name("vt") == "author").select(F.col("local_id").alias("author"), F.inline(by_year))
+               .where("score is not null"))
     written = dated["authorships"].select("author", "paper", "since").distinct()
     counts = reduce(DataFrame.unionByName, [
         written.where(F.col("since") <= y).groupBy("author").agg(F.count(F.lit(1)).alias("papers")).withColumn("year", F.lit(y))
         for y in years])
-    return (authors.where("kind = 'author'").join(counts, ["year", "author"], "left")
+    return (authors.join(counts, ["year", "author"], "left")
             .select("year", "author", "score", F.coalesce("papers", F.lit(0)).cast("long").alias("papers")))
 
 
