@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meshrank.plans import yearly
+from meshrank.plans import rank_jobs, yearly
 from meshrank.plans.network import load_network
 from meshrank.plans.ranking import initial_scores, round_scores
 from meshrank.sources.tables import load_tables
@@ -30,3 +30,11 @@ def test_each_edge_is_stored_once_for_all_years(spark, sf001, scratch):
     assert net.edges.count() == 2 * both + dated["citations"].count()
     assert net.edges.groupBy("stage").count().count() > 1
     assert net.vertices.groupBy("vt", "local_id").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_chained_launches_load_their_folder_once(spark, sf001, scratch, monkeypatch):
+    loads = []
+    monkeypatch.setattr(rank_jobs, "load_network", lambda *a, **k: loads.append(1) or load_network(*a, **k))
+    rank_jobs.export_reference_layout(spark, sf001, f"{scratch}/text")
+    rank_jobs.rank_text_folder(spark, f"{scratch}/text", rounds=2, run_dir=f"{scratch}/runs")
+    assert len(loads) == 1
