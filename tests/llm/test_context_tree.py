@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from meshrank.llm import context_tree
 from meshrank.llm.context_tree import DEPTH, score_texts
 from rows import documents, odd_texts, prose, words
 
@@ -101,3 +102,16 @@ def test_long_and_odd_texts_and_no_training_rows(spark):
     untrained = score_texts(docs, docs.limit(0))
     assert untrained.where("score < 0 and train_tokens = 0").count() == docs.count()
     assert score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_only_rare_runs_are_joined(spark, monkeypatch):
+    """Tasks hold the frequent runs; however few those are, scores stay the same."""
+    docs = spark.createDataFrame([(i, prose(i, 60, 40)) for i in range(60)], "doc_id long, text string").cache()
+    saved = []
+    save = context_tree.WorkTables.save
+    monkeypatch.setattr(context_tree.WorkTables, "save", lambda *a: saved.append(save(*a)) or saved[-1])
+    scores = {r.doc_id: r.score for r in score_texts(docs, docs).collect()}
+    assert sum(t.count() for t in saved[2:] if "_s" in t.columns or "key" in t.columns) == docs.count()
+    monkeypatch.setattr(context_tree, "HELD_RUNS", 50)
+    for r in score_texts(docs, docs).collect():
+        assert r.score == pytest.approx(scores[r.doc_id], rel=1e-6)
