@@ -5,6 +5,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from meshrank.llm import near_copies
 from meshrank.llm.near_copies import first_tokens, near_copy_groups, without_near_copies
 from rows import documents, odd_texts, prose, words
 
@@ -86,3 +87,22 @@ def test_similar_sets_share_a_first_token(a, b, both):
     both = min(a, b, both)
     if 100 * both >= 75 * (a + b - both):
         assert first_tokens(a) > a - both and first_tokens(b) > b - both
+
+
+def test_copies_of_one_text_meet_it_first(spark, monkeypatch):
+    """Edited copies that are similar to their original only are no longer compared pair by pair."""
+    compared = []
+    links = near_copies._links
+
+    def counted(work, docs, nodes, pairs, sets, one_each):
+        if not one_each:
+            compared.append(pairs.count())
+        return links(work, docs, nodes, pairs, sets, one_each)
+
+    monkeypatch.setattr(near_copies, "_links", counted)
+    original = prose(77, 400, 9000)
+    texts = [original] + [_edited(original, 9, i) for i in range(60)]
+    docs = documents(spark, texts)
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in near_copy_groups(docs).collect()]
+    assert sorted(got, key=str) == sorted(_groups([(r.doc_id, r.text) for r in docs.collect()]), key=str)
+    assert compared == [0]
