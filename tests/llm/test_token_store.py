@@ -1,6 +1,7 @@
 """Codes, random access, and whole stores against the tokenizer itself."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -60,3 +61,13 @@ def test_store_gives_every_document_in_order(spark, scratch, plain):
 def test_empty_store(spark, scratch):
     write_tokens(documents(spark, []).limit(0), PATH, f"{scratch}/none")
     assert read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_known_words_cost_nothing_to_hold():
+    """Looking up one word doesn't walk through all others."""
+    encoder = _Encoder(PATH)
+    encoder.words = {f"word{i}": b"" for i in range(390_000)}
+    start = time.process_time()
+    for _ in range(300):
+        encoder._learn({"word7"})
+    assert time.process_time() - start < 0.5
