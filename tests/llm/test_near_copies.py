@@ -1,7 +1,9 @@
 """Groups of near copies against a comparison of all pairs."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -106,3 +108,13 @@ def test_copies_of_one_text_meet_it_first(spark, monkeypatch):
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in near_copy_groups(docs).collect()]
     assert sorted(got, key=str) == sorted(_groups([(r.doc_id, r.text) for r in docs.collect()]), key=str)
     assert compared == [0]
+
+
+def test_comparing_long_batches_takes_little_memory():
+    texts = pa.array([prose(i, 300, 9000).encode() for i in range(1000)])
+    tracemalloc.start()
+    try:
+        assert near_copies._similar.func(texts, texts.take(pa.array([0] * len(texts)))).to_pylist() == [True] + [False] * 999
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
