@@ -71,3 +71,12 @@ def test_known_words_cost_nothing_to_hold():
     for _ in range(300):
         encoder._learn({"word7"})
     assert time.process_time() - start < 0.5
+
+
+def test_an_interrupted_batch_leaves_no_gaps(plain, monkeypatch):
+    encoder, texts = _Encoder(PATH), ["some new words", "and new words again"]
+    with monkeypatch.context() as patch:
+        patch.setattr(encoder, "_learn", lambda new: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            encoder.encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [plain(t) for t in texts]
