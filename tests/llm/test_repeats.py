@@ -19,6 +19,26 @@ def test_suffix_ranks_order_all_suffixes(s):
     assert sorted(range(len(s)), key=lambda i: ranks[i]) == sorted(range(len(s)), key=lambda i: s[i:])
 
 
+@given(st.lists(st.integers(0, 5), min_size=8, max_size=60), st.integers(1, 8))
+def test_least_in_windows_equal_direct_search(values, width):
+    runs = [values[i:i + width] for i in range(len(values) - width + 1)]
+    places = [max(i + k for k, v in enumerate(run) if v == min(run)) for i, run in enumerate(runs)]
+    want = [(i, p) for i, p in enumerate(places) if i == 0 or p != places[i - 1]]
+    first, place = repeats._least_in_windows(np.array(values, np.uint64), width)
+    assert list(zip(first.tolist(), place.tolist())) == want
+
+
+def test_texts_searched_together_keep_their_own_landmarks():
+    texts = [t.encode() for t in ("", prose(1, 300), "ab" * 600, "short", prose(2, 90), "", prose(1, 300), "z" * 400, "z" * 399)]
+    at = np.cumsum([0, *map(len, texts)])
+    together = list(zip(*repeats._stretches(np.frombuffer(b"".join(texts), np.uint8), at)))
+    alone = [(i, mark, *(at[i] + x for x in rest)) for i, t in enumerate(texts)
+             for _, mark, *rest in zip(*repeats._stretches(np.frombuffer(t, np.uint8), np.array([0, len(t)])))]
+    assert together == alone and {r[0] for r in together} == {i for i, t in enumerate(texts) if len(t) >= repeats.LENGTH}
+    for i, t in enumerate(texts):
+        assert sum(r[3] - r[2] for r in together if r[0] == i) == max(len(t) - repeats.LENGTH + 1, 0)
+
+
 def _plain(texts):
     data = [(t or "").encode() for t in texts]
     size = repeats.LENGTH
