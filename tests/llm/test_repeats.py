@@ -19,6 +19,16 @@ def test_suffix_ranks_order_all_suffixes(s):
     assert sorted(range(len(s)), key=lambda i: ranks[i]) == sorted(range(len(s)), key=lambda i: s[i:])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 3), min_size=1, max_size=40), st.integers(1, 3), st.integers(1, 40))
+def test_suffix_ranks_order_suffixes_up_to_a_depth(s, times, depth):
+    s = s * times
+    ranks = suffix_ranks(np.array(s), depth).tolist()
+    assert sorted(ranks) == list(range(len(s)))
+    starts = [s[i:i + depth] for i in np.argsort(ranks)]
+    assert starts == sorted(starts)
+
+
 @given(st.lists(st.integers(0, 5), min_size=8, max_size=60), st.integers(1, 8))
 def test_least_in_windows_equal_direct_search(values, width):
     runs = [values[i:i + width] for i in range(len(values) - width + 1)]
