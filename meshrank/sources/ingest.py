@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,9 +68,12 @@ def ingest_folder(spark: SparkSession, folder: str, output: str, columns: dict[s
     broken = []
     for table, file in FILE_OF_TABLE.items():
         schema = (columns or {}).get(table, TABLE_SCHEMAS[table])
-        judged = judged_lines(spark.read.text(f"{folder.rstrip('/')}/{file}"), table, schema)
+        # Broken lines are counted while sound ones are written; a file without any is not read again.
+        seen = Observation()
+        judged = judged_lines(spark.read.text(f"{folder.rstrip('/')}/{file}"), table, schema).observe(seen, F.count("problem").alias("broken"))
         judged.where("problem is null").drop("line", "problem").write.parquet(f"{output}/{table}.parquet")
-        broken.append(judged.where("problem is not null").select(
-            F.lit(file).alias("file"), F.substring_index("line", "\t", 1).alias("first_field"), "problem", "line"))
+        rest = judged.where("problem is not null").select(
+            F.lit(file).alias("file"), F.substring_index("line", "\t", 1).alias("first_field"), "problem", "line")
+        broken.append(rest if seen.get["broken"] else rest.limit(0))
     reduce(DataFrame.unionByName, broken).write.parquet(f"{output}/{QUARANTINE}.parquet")
     return spark.read.parquet(f"{output}/{QUARANTINE}.parquet")

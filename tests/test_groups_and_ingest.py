@@ -80,6 +80,32 @@ def test_every_line_lands_in_one_place(spark, scratch):
         ingest_folder(spark, f"{scratch}/in", f"{scratch}/out")
 
 
+def test_only_files_with_broken_lines_are_read_again(spark, scratch, monkeypatch):
+    for file, lines in LINES.items():
+        kept = lines if file == "citate_vertex" else []
+        spark.createDataFrame([(x,) for x in kept], "value string").coalesce(1).write.text(f"{scratch}/in/{file}")
+    frame, plans = type(spark.range(1)), []
+    write = frame.write.fget
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(frame, "write", property(noted))
+    assert [r.line for r in ingest_folder(spark, f"{scratch}/in", f"{scratch}/out").collect()] == ["2\t1"]
+    assert len(plans) == len(FILE_OF_TABLE) + 1 and all(plan.count("FileScan text") == 1 for plan in plans)
+    assert "citate_vertex" in plans[-1]
+    # Every line is taken apart once, not once per check of a field.
+    assert all(plan.count("split(") == 1 for plan in plans)
+
+
+def test_a_folder_without_broken_lines_gives_an_empty_quarantine(spark, scratch):
+    for file in LINES:
+        spark.createDataFrame([], "value string").write.text(f"{scratch}/in/{file}")
+    broken = ingest_folder(spark, f"{scratch}/in", f"{scratch}/out")
+    assert broken.columns == ["file", "first_field", "problem", "line"] and broken.count() == 0
+
+
 def test_typed_scan_takes_another_column_order(spark, scratch):
     spark.createDataFrame([("2010\t1\t\"T",)], "value string").write.text(f"{scratch}/paper")
     schema = T.StructType().add("year", T.IntegerType()).add("local_id", T.LongType()).add("title", T.StringType())
