@@ -17,7 +17,7 @@ import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meshrank.schema import RELATIONS
@@ -61,9 +61,13 @@ def bucket_folders(spark: SparkSession, store: str, version: int | None = None)
 def line_history(spark: SparkSession, store: str, buckets: list[str] | None = None) -> DataFrame:
     """Every version of every line: its content, ``from_delivery``, which began it, and
     ``to_delivery``, the last one after which it held (null if it still holds)."""
-    folders = bucket_folders(spark, store)
+    return _versions(spark, store, bucket_folders(spark, store), buckets)
+
+
+def _versions(spark: SparkSession, store: str, folders: dict[str, str], buckets: list[str] | None = None) -> DataFrame:
     paths = [f"{store.rstrip('/')}/{f}" for b, f in folders.items() if buckets is None or b in buckets]
-    return spark.read.schema(HISTORY).parquet(*paths) if paths else spark.createDataFrame([], HISTORY)
+    # With the limit, Spark knows before it runs that there is nothing to join with.
+    return spark.read.schema(HISTORY).parquet(*paths) if paths else spark.createDataFrame([], HISTORY).limit(0)
 
 
 def store_lines(spark: SparkSession, store: str, delivery: int | None = None) -> DataFrame:
@@ -100,17 +104,16 @@ def merge_delivery(spark: SparkSession, store: str, rows: DataFrame, withdrawn:
     lines = lines.withColumn("gone", F.lit(False))
     if withdrawn is not None:
         lines = lines.unionByName(withdrawn.select("rel", "row_id").distinct().withColumn("gone", F.lit(True)), allowMissingColumns=True)
-    lines = work.save(_bucketed(lines))
-    touched = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
-    held = line_history(spark, store, touched).where("to_delivery is null").withColumn("held", F.lit(True)).alias("old")
-    differs = reduce(lambda a, b: a | b, [~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("src", "dst", "weight", "copies")])
-    changes = work.save(lines.alias("new").join(held, (F.col("new.rel") == F.col("old.rel")) & (F.col("new.row_id") == F.col("old.row_id")), "left")
-                        .where(F.when(F.col("gone"), F.col("held")).otherwise(F.col("held").isNull() | differs)).select("new.*"))
-    changed = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+    lines, touched = _saved(work, _bucketed(lines))
     folders = bucket_folders(spark, store)
+    held = _versions(spark, store, folders, touched).where("to_delivery is null").withColumn("held", F.lit(True)).alias("old")
+    differs = reduce(lambda a, b: a | b, [~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("src", "dst", "weight", "copies")])
+    changes, changed = _saved(work, lines.alias("new")
+                              .join(held, (F.col("new.rel") == F.col("old.rel")) & (F.col("new.row_id") == F.col("old.row_id")), "left")
+                              .where(F.when(F.col("gone"), F.col("held")).otherwise(F.col("held").isNull() | differs)).select("new.*", "held"))
     if changed:
-        ended = changes.select("rel", "row_id", F.lit(True).alias("ended"))
-        before = line_history(spark, store, changed).join(ended, ["rel", "row_id"], "left").withColumn(
+        ended = changes.where("held").select("rel", "row_id", F.lit(True).alias("ended"))
+        before = _versions(spark, store, folders, changed).join(ended, ["rel", "row_id"], "left").withColumn(
             "to_delivery", F.coalesce("to_delivery", F.when(F.col("ended"), F.lit(number - 1)))).drop("ended")
         begun = changes.where("not gone").select(*LINE_COLUMNS, F.lit(number).alias("from_delivery"), F.lit(None).cast("int").alias("to_delivery"))
         folder = f"lines/{number}-{uuid.uuid4().hex[:12]}"
@@ -124,6 +127,13 @@ def merge_delivery(spark: SparkSession, store: str, rows: DataFrame, withdrawn:
     return number
 
 
+def _saved(work: WorkTables, lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines as a work table, and their buckets, gathered while the table is written."""
+    seen = Observation()
+    saved = work.save(lines.observe(seen, F.collect_set("bucket").alias("buckets")))
+    return saved, seen.get["buckets"]  # one name for a million lines
+
+
 def _bucketed(lines: DataFrame) -> DataFrame:
     """``lines`` with the name of their bucket; a line without a row id fails the job."""
     row_id = F.coalesce("row_id", F.raise_error(F.lit("a relation row without row_id")).cast("long"))

@@ -59,6 +59,32 @@ def test_a_merge_writes_only_buckets_with_changes(spark, scratch, monkeypatch):
         stores.merge_delivery(spark, scratch, small, delivery=9)
 
 
+def test_a_first_delivery_is_joined_with_nothing(spark, scratch, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    write = frame.write.fget
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(frame, "write", property(noted))
+    rows = spark.createDataFrame([("cites", 1, 1, 2, 1.0)], ROWS)
+    stores.merge_delivery(spark, scratch, rows)
+    assert plans and not any("Join" in plan for plan in plans)
+    stores.merge_delivery(spark, scratch, rows)
+    assert any("Join" in plan for plan in plans)
+
+
+def test_lines_with_nulls_and_lines_both_delivered_and_withdrawn(spark, scratch):
+    rows = spark.createDataFrame([("cites", 1, None, 2, None), (None, 1, 1, 1, 1.0), ("wrote", 3, 3, 3, 1.0), ("wrote", 3, 3, 3, 1.0)], ROWS)
+    stores.merge_delivery(spark, scratch, rows)
+    both = spark.createDataFrame([("cites", 1), ("wrote", 4)], "rel string, row_id long")
+    stores.merge_delivery(spark, scratch, rows.unionByName(spark.createDataFrame([("wrote", 4, 4, 4, 1.0)], ROWS)), both)
+    # A line of no named relation equals no earlier one; null contents are equal.
+    assert _set(stores.line_history(spark, scratch).select("rel", "row_id", "copies", "from_delivery", "to_delivery")) == sorted(
+        tuple(repr(x) for x in r) for r in [("cites", 1, 1, 1, 1), (None, 1, 1, 1, None), (None, 1, 1, 2, None), ("wrote", 3, 2, 1, None), ("wrote", 4, 1, 2, None)])
+
+
 def test_empty_deliveries_and_rows_without_id(spark, scratch):
     assert stores.read_store(spark, scratch) is None
     stores.merge_delivery(spark, scratch, spark.createDataFrame([], ROWS))
