@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -82,6 +83,25 @@ def test_removed_bytes_equal_direct_search(spark, monkeypatch, known, together):
     assert sum(1 for k in want if k[2]) > 30
 
 
+def test_covered_bytes_of_many_texts_at_once():
+    def run(place, starts, found):
+        mask = np.zeros(starts, bool)
+        mask[found] = True
+        return {"place": place, "starts": starts, "mask": np.packbits(mask).tobytes()}
+
+    sizes = [0, 900, 10, 400, 1000, 400]
+    runs = [None, [run(0, 3, [2]), run(300, 201, [0, 200])], [], [run(0, 1, [0])], [run(7, 9, [])], None]
+    kind = pa.list_(pa.struct([("place", pa.int32()), ("starts", pa.int32()), ("mask", pa.binary())]))
+    at = np.cumsum([0, *sizes])
+    want = np.zeros(at[-1], bool)
+    want[2:900] = want[910:1310] = True
+    for skipped in range(3):
+        # The runs may be a part of a longer array.
+        part = pa.array([[run(0, 1, [0])]] * skipped + runs, kind)[skipped:]
+        assert (repeats._covered(np.zeros(at[-1], np.uint8), at, part) == want).all()
+    assert not repeats._covered(np.zeros(5, np.uint8), np.array([0, 5]), pa.array([None], kind)).any()
+
+
 def test_no_task_sorts_a_large_landmark(spark, monkeypatch):
     limit, sort = 20_000, repeats._sorted_stretches
 
